@@ -19,3 +19,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def payment_extracts(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """The source extract and the target extract."""
     return read_table(spark, base_dir, SOURCE_TABLE), read_table(spark, base_dir, TARGET_TABLE)
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: folders as they are, a single
+    file as a one-file glob (the source lists folders, not files)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
+def read_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+    """``<base_dir>/<name>.parquet`` as a stream of its files, schema taken
+    from the table as it stands."""
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(stream_path(spark, path)))
