@@ -76,9 +76,9 @@ def sampled_rates(source: DataFrame, target: DataFrame, rules: RuleSet, fraction
     kept = pair(s, t, keys).sample(withReplacement=False, fraction=fraction, seed=seed)
     aggs = []
     for i, r in enumerate(rules):
-        scoped = in_rule(F.col("_scope"), i)
+        scoped = in_rule(i)
         aggs += [F.count_if(scoped).alias(f"n_{i}"),
-                 F.count_if(scoped & _flag(r, F.col(f"_t_{r.field}"))).alias(f"k_{i}")]
+                 F.count_if(scoped & _flag(r, f"_t_{r.field}")).alias(f"k_{i}")]
     rows = _per_rule_rows(kept.agg(*aggs), rules, {"sampled_in_scope": "n", "sampled_flagged": "k"})
     rate = F.when(F.col("sampled_in_scope") > 0,
                   F.col("sampled_flagged") / F.col("sampled_in_scope")).cast("double")

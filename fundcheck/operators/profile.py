@@ -113,7 +113,7 @@ def failures_by_file(source: DataFrame, target: DataFrame, rules: RuleSet,
     """Per delivered target file: rows, paired rows, pairs and flagged pairs."""
     src = source_profile(source.where(key_present(keys)), rules, keys)
     rows = target.select(*keys, "source_file", *[
-        _flag(r, F.col(r.field)).cast("long").alias(f"f_{i}") for i, r in enumerate(rules)])
+        _flag(r, r.field).cast("long").alias(f"f_{i}") for i, r in enumerate(rules)])
     joined = rows.join(src, list(keys), "left")
     flagged = sum((_z(f"s_{i}") * F.col(f"f_{i}") for i in range(len(rules))), F.lit(0).cast("long"))
     return joined.groupBy("source_file").agg(
@@ -131,7 +131,7 @@ def amount_at_risk(source: DataFrame, target: DataFrame, rules: RuleSet,
     amount = parse_amount("PaymentAmount")
     extra = []
     for i in range(len(rules)):
-        scoped = in_rule(F.col("_scope"), i)
+        scoped = in_rule(i)
         extra += [F.sum(F.when(scoped, amount)).alias(f"a_{i}"),
                   F.count_if(scoped & amount.isNull()).alias(f"u_{i}")]
     src = source_profile(source, rules, keys, scoped_only=True, extra_aggs=extra)

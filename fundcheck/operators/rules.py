@@ -30,6 +30,16 @@ CODE_COLUMN = "TransactionCode"
 FUNDING_COLUMN = "AccountFunding"
 
 
+def quote_name(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quote_text(value: str) -> str:
+    """A string as a SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class CatalogError(ValueError):
     """A rule catalog row that cannot be read, or a catalog that cannot run."""
 
@@ -64,6 +74,19 @@ class Condition:
     def attribute(self) -> tuple[str, str, int]:
         return (self.column, self.accessor, self.position)
 
+    def sql(self, name: str | None = None) -> str:
+        """The test as Spark SQL text over column ``name`` (default: its own)."""
+        value = quote_name(name or self.column)
+        if self.trim:
+            value = f"trim({value})"
+        if self.accessor == "char":
+            value = f"substring({value}, {int(self.position)}, 1)"
+        elif self.accessor == "last":
+            value = f"substring({value}, -1, 1)"
+        lits = ", ".join(quote_text(v) for v in self.values)
+        test = f"{value} = {lits}" if len(self.values) == 1 else f"{value} IN ({lits})"
+        return f"(NOT ({test}))" if self.negate else f"({test})"
+
     def accessed(self, resolve: Resolver = F.col) -> Column:
         value = resolve(self.column)
         if self.trim:
@@ -74,7 +97,9 @@ class Condition:
             return last_char(value)
         return value
 
-    def expr(self, resolve: Resolver = F.col) -> Column:
+    def expr(self, resolve: Resolver | None = None) -> Column:
+        if resolve is None:
+            return F.expr(self.sql())
         value = self.accessed(resolve)
         test = value == self.values[0] if len(self.values) == 1 else value.isin(*self.values)
         return ~test if self.negate else test
@@ -98,12 +123,24 @@ class Rule:
     segment: int = 3
     sep: str = "."
 
-    def scope_expr(self, resolve: Resolver = F.col) -> Column:
+    def scope_sql(self) -> str:
+        """The scope as Spark SQL text (conditions ANDed)."""
+        return "(" + " AND ".join(c.sql() for c in self.scope) + ")" if self.scope else "true"
+
+    def scope_expr(self, resolve: Resolver | None = None) -> Column:
+        if resolve is None:
+            return F.expr(self.scope_sql())
         expr = F.lit(True)
         for cond in self.scope:
             expr = expr & cond.expr(resolve)
         return expr
 
+    def violation_sql(self, name: str) -> str:
+        """The code test over column ``name`` as SQL text; NULL for NULL."""
+        found = f"split_part({quote_name(name)}, {quote_text(self.sep)}, {int(self.segment)})"
+        op = "=" if self.flag_equal else "!="
+        return f"({found} {op} {quote_text(self.code)})"
+
     def found(self, value: Column) -> Column:
         """The tested segment of a target value."""
         return segment(value, self.segment, self.sep)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from fundcheck.operators.pairing import KEY, key_present, pair, side
-from fundcheck.operators.rules import Rule, RuleSet
+from fundcheck.operators.rules import Rule, RuleSet, quote_name, quote_text
 
 EVIDENCE = (
     "PaymentID",
@@ -44,20 +44,27 @@ VIOLATION_COLUMNS = ("rule_no", "PayeeID") + EVIDENCE
 # --------------------------------------------------------------------------
 
 
-def _bit(i: int) -> Column:
-    return F.lit(1 << i).cast("long")
+def scope_mask_sql(rules: RuleSet) -> str:
+    """Bitmask (bit ``i`` for the rule at position ``i``) as SQL text."""
+    parts = [f"(CASE WHEN {r.scope_sql()} THEN {1 << i}L ELSE 0L END)" for i, r in enumerate(rules)]
+    return " | ".join(parts) if parts else "0L"
 
 
 def scope_mask(rules: RuleSet) -> Column:
-    """Bitmask of the rules (by position) whose scope the source row meets."""
-    expr = F.lit(0).cast("long")
-    for i, rule in enumerate(rules):
-        expr = expr.bitwiseOR(F.when(rule.scope_expr(), _bit(i)).otherwise(F.lit(0).cast("long")))
-    return expr
+    """Bitmask of the rules (by position) whose scope the source row meets.
 
+    Rendered as one SQL expression, so building it costs one call into the
+    JVM however many rules there are."""
+    return F.expr(scope_mask_sql(rules))
 
-def in_rule(mask: Column, i: int) -> Column:
-    return (mask.bitwiseAND(_bit(i))) != 0
+
+def in_rule_sql(i: int, mask: str = "_scope") -> str:
+    return f"(({quote_name(mask)} & {1 << i}L) != 0)"
+
+
+def in_rule(i: int, mask: str = "_scope") -> Column:
+    """Whether bit ``i`` of the scope bitmask column ``mask`` is set."""
+    return F.expr(in_rule_sql(i, mask))
 
 
 def _rule_no(rule: Rule, rule_type: str) -> Column:
@@ -68,9 +75,14 @@ def _fields(rules: RuleSet) -> list[str]:
     return sorted({r.field for r in rules})
 
 
-def _flag(rule: Rule, value: Column) -> Column:
-    """The code test as a non-NULL boolean (NULL values never fail)."""
-    return F.coalesce(rule.violation_expr(value), F.lit(False))
+def flag_sql(rule: Rule, name: str) -> str:
+    return f"coalesce({rule.violation_sql(name)}, false)"
+
+
+def _flag(rule: Rule, name: str) -> Column:
+    """The code test on column ``name`` as a non-NULL boolean (NULL values
+    never fail)."""
+    return F.expr(flag_sql(rule, name))
 
 
 # --------------------------------------------------------------------------
@@ -106,16 +118,16 @@ def _target_side(target: DataFrame, rules: RuleSet, keys: Sequence[str],
     return side(target, cols, keys, where)
 
 
-def _tested(rule: Rule) -> Column:
-    return F.col("target_funding") if rule.field == "AccountFunding" else F.col(f"_field_{rule.field}")
+def _tested(rule: Rule) -> str:
+    return "target_funding" if rule.field == "AccountFunding" else f"_field_{rule.field}"
 
 
-def rule_hits(rules: RuleSet, rule_type: str = "int") -> Column:
+def rule_hits(rules: RuleSet, rule_type: str = "int", tested=None) -> Column:
     """Array of rule numbers a pair violates (source scope and target code)."""
-    return F.array_compact(F.array(*[
-        F.when(in_rule(F.col("_scope"), i) & _flag(r, _tested(r)), _rule_no(r, rule_type))
-        for i, r in enumerate(rules)
-    ]))
+    tested = tested or _tested
+    cases = [f"CASE WHEN {in_rule_sql(i)} AND {flag_sql(r, tested(r))} THEN CAST({r.number} AS {rule_type}) END"
+             for i, r in enumerate(rules)]
+    return F.expr(f"array_compact(array({', '.join(cases)}))")
 
 
 def violations(source: DataFrame, target: DataFrame, rules: RuleSet,
@@ -156,9 +168,8 @@ def null_funding_in_scope(source: DataFrame, target: DataFrame, rules: RuleSet,
     """Strict mode: (rule, pair) in scope whose target funding is NULL."""
     s = _scoped_source(source, rules, keys)
     t = _target_side(target, rules, keys, flagged_only=False).where(F.col("target_funding").isNull())
-    hits = F.array_compact(F.array(*[
-        F.when(in_rule(F.col("_scope"), i), _rule_no(r, "int")) for i, r in enumerate(rules)
-    ]))
+    hits = F.expr("array_compact(array(" + ", ".join(
+        f"CASE WHEN {in_rule_sql(i)} THEN CAST({r.number} AS INT) END" for i, r in enumerate(rules)) + "))")
     return pair(s, t, keys).select("*", F.explode(hits).alias("rule_no")).select(*VIOLATION_COLUMNS)
 
 
@@ -199,7 +210,7 @@ def source_profile(source: DataFrame, rules: RuleSet, keys: Sequence[str] = KEY,
         df = df.where(key_present(keys) & (F.col("_scope") != 0))
     aggs = [F.count(F.lit(1)).alias("n_src"),
             F.count_if(F.col("_scope") == 0).alias("n_uncovered")]
-    aggs += [F.count_if(in_rule(F.col("_scope"), i)).alias(f"s_{i}") for i in range(len(rules))]
+    aggs += [F.count_if(in_rule(i)).alias(f"s_{i}") for i in range(len(rules))]
     return df.groupBy(*keys, *by.keys()).agg(*aggs, *extra_aggs)
 
 
@@ -212,7 +223,7 @@ def target_profile(target: DataFrame, rules: RuleSet, keys: Sequence[str] = KEY,
         df = df.where(key_present(keys))
     aggs = [F.count(F.lit(1)).alias("n_tgt"),
             F.count_if(F.col("AccountFunding").isNull()).alias("n_null")]
-    aggs += [F.count_if(_flag(r, F.col(r.field))).alias(f"f_{i}") for i, r in enumerate(rules)]
+    aggs += [F.count_if(_flag(r, r.field)).alias(f"f_{i}") for i, r in enumerate(rules)]
     return df.groupBy(*keys).agg(*aggs)
 
 
@@ -229,10 +240,10 @@ def _per_rule_rows(one_row: DataFrame, rules: RuleSet, fields: dict[str, str],
     """Turn a one-row aggregate with ``<prefix>_<i>`` columns into rule rows."""
     structs = []
     for i, r in enumerate(rules):
-        parts = [F.lit(r.number).cast(rule_type).alias("rule_no"), F.lit(r.name).alias("rule_name")]
-        parts += [F.col(f"{prefix}_{i}").alias(name) for name, prefix in fields.items()]
-        structs.append(F.struct(*parts))
-    return one_row.select(F.inline(F.array(*structs)))
+        parts = [f"CAST({r.number} AS {rule_type}) AS rule_no", f"{quote_text(r.name)} AS rule_name"]
+        parts += [f"{quote_name(f'{prefix}_{i}')} AS {quote_name(name)}" for name, prefix in fields.items()]
+        structs.append("struct(" + ", ".join(parts) + ")")
+    return one_row.selectExpr(f"inline(array({', '.join(structs)}))")
 
 
 def rule_totals(source: DataFrame, target: DataFrame, rules: RuleSet,
@@ -339,7 +350,7 @@ def compare_rule_sets(source: DataFrame, target: DataFrame, first: RuleSet, seco
     src_cols, tgt_cols, aggs = [], [], []
     for i, (a, b) in enumerate(zip(first, second)):
         sa, sb = a.scope_expr(), b.scope_expr()
-        fa, fb = _flag(a, F.col(a.field)), _flag(b, F.col(b.field))
+        fa, fb = _flag(a, a.field), _flag(b, b.field)
         src_cols += [F.count_if(sa).alias(f"sa_{i}"), F.count_if(sb).alias(f"sb_{i}"),
                      F.count_if(sa & sb).alias(f"sab_{i}")]
         tgt_cols += [F.count_if(fa).alias(f"fa_{i}"), F.count_if(fb).alias(f"fb_{i}"),

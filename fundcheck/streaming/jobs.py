@@ -32,7 +32,7 @@ from fundcheck.operators.validate import (
     VIOLATION_COLUMNS,
     _flag,
     _rule_no,
-    in_rule,
+    rule_hits,
     scope_mask,
     source_profile,
 )
@@ -54,9 +54,7 @@ def run_available(writer) -> None:
 
 
 def _hits(rules: RuleSet) -> F.Column:
-    return F.array_compact(F.array(*[
-        F.when(in_rule(F.col("_scope"), i) & _flag(r, F.col("target_funding")), _rule_no(r, "int"))
-        for i, r in enumerate(rules)]))
+    return rule_hits(rules, "int", lambda r: "target_funding")
 
 
 def validate_stream(target_stream: DataFrame, source: DataFrame, rules: RuleSet, out: str,
@@ -79,7 +77,7 @@ def _key_profile(source: DataFrame, rules: RuleSet, work: str, keys: Sequence[st
 
 def _failed_terms(rules: RuleSet) -> list:
     return [(F.coalesce(F.col(f"s_{i}"), F.lit(0).cast("long")) *
-             _flag(r, F.col(r.field)).cast("long")).alias(f"failed_{i}")
+             _flag(r, r.field).cast("long")).alias(f"failed_{i}")
             for i, r in enumerate(rules)]
 
 
