@@ -60,16 +60,21 @@ class FundingCodeModel:
         return g.groupBy(*cols).agg(best.alias("code"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """``rows`` (with the signature columns) plus ``predicted_code``."""
+        """``rows`` (with the signature columns) plus ``predicted_code``.
+
+        Each back-off level is one row per coarser signature seen, joined
+        with a size check (broadcast when small) on null-safe equality."""
         out = rows
         levels = [SIGNATURE] + [tuple(b) for b in BACKOFF]
         for depth, cols in enumerate(levels):
-            lv = self._level(cols).withColumnRenamed("code", f"_p{depth}")
+            lv = self._level(cols).select(*[F.col(c).alias(f"_l{depth}_{c}") for c in cols],
+                                          F.col("code").alias(f"_p{depth}"))
             if cols:
                 lv, _ = bounded_broadcast(lv, F.lit(64))
-                out = out.join(lv, _null_safe(out, lv, cols), "left")
+                cond = F.lit(True)
                 for c in cols:
-                    out = out.drop(lv[c])
+                    cond = cond & out[c].eqNullSafe(lv[f"_l{depth}_{c}"])
+                out = out.join(lv, cond, "left").drop(*[f"_l{depth}_{c}" for c in cols])
             else:
                 out = out.crossJoin(F.broadcast(lv))  # one row: the overall majority code
         pred = F.coalesce(*[F.col(f"_p{d}") for d in range(len(levels))])
