@@ -51,6 +51,39 @@ def pair(source: DataFrame, target: DataFrame, keys: Sequence[str] = KEY) -> Dat
     return source.join(target, list(keys), "inner")
 
 
+COPIES = "_copies"
+
+
+def collapse(side_df: DataFrame, name: str = COPIES) -> DataFrame:
+    """Distinct rows of a projected side with their number of copies.
+
+    Partial aggregation collapses copies on every task before the shuffle,
+    so a group of identical rows -- a file loaded many times, or re-sends
+    that agree on every projected column -- travels and pairs as one row."""
+    return side_df.groupBy(*side_df.columns).agg(F.count(F.lit(1)).alias(name))
+
+
+def pair_collapsed(source: DataFrame, target: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
+    """Pairs of distinct projected rows, with ``_copies``: how many raw pairs
+    each stands for (source copies times target copies)."""
+    s, t = collapse(source, "_ns"), collapse(target, "_nt")
+    joined = s.join(t, list(keys), "inner")
+    return joined.withColumn(COPIES, F.col("_ns") * F.col("_nt")).drop("_ns", "_nt")
+
+
+def replicate(df: DataFrame, count: str = COPIES, chunk: int = 1024) -> DataFrame:
+    """Each row repeated ``count`` times, the column then dropped.
+
+    Two-level expansion (chunks, then copies within a chunk) keeps any one
+    generated array at most ``chunk`` long however large the count."""
+    n = F.col(count).cast("long")
+    chunks = F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))
+    outer = df.select("*", F.explode(chunks).alias("_chunk"))
+    size = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk)
+    inner = outer.select("*", F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_copy"))
+    return inner.drop("_chunk", "_copy", count)
+
+
 def join_pairs(source: DataFrame, target: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Every pair with the type, category and funding of both rows, untouched."""
     s = side(source, {

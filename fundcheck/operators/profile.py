@@ -24,7 +24,15 @@ from fundcheck.functions.strings import (
     trim_spaces,
 )
 from fundcheck.functions.values import parse_amount, parse_payment_date
-from fundcheck.operators.pairing import KEY, PAYMENT_COLUMNS, key_present, pair, side, unmatched
+from fundcheck.operators.pairing import (
+    KEY,
+    PAYMENT_COLUMNS,
+    key_present,
+    pair_collapsed,
+    replicate,
+    side,
+    unmatched,
+)
 from fundcheck.operators.rules import CATEGORY_COLUMN, TYPE_COLUMN, RuleSet
 from fundcheck.operators.validate import (
     _flag,
@@ -236,7 +244,8 @@ def column_diffs(source: DataFrame, target: DataFrame, columns: Sequence[str] =
     t = side(target, {f"t_{c}": F.col(c) for c in columns}, keys, key_present(keys))
     diffs = F.array_compact(F.array(*[
         F.when(~F.col(f"s_{c}").eqNullSafe(F.col(f"t_{c}")), F.lit(c)) for c in columns]))
-    return pair(s, t, keys).select(*keys, diffs.alias("diff_columns")).where(F.size("diff_columns") > 0)
+    found = pair_collapsed(s, t, keys).select(*keys, diffs.alias("diff_columns"), "_copies")
+    return replicate(found.where(F.size("diff_columns") > 0))
 
 
 def side_disagreements(source: DataFrame, target: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
@@ -247,8 +256,8 @@ def side_disagreements(source: DataFrame, target: DataFrame, keys: Sequence[str]
              keys, key_present(keys))
     differs = (~trim_spaces("source_type").eqNullSafe(trim_spaces("target_type"))) | (
         ~trim_spaces("source_category").eqNullSafe(trim_spaces("target_category")))
-    return pair(s, t, keys).where(differs).select(
-        *keys, "source_type", "target_type", "source_category", "target_category")
+    return replicate(pair_collapsed(s, t, keys).where(differs).select(
+        *keys, "source_type", "target_type", "source_category", "target_category", "_copies"))
 
 
 def other_segment_changes(source: DataFrame, target: DataFrame, keys: Sequence[str] = KEY,
@@ -263,9 +272,9 @@ def other_segment_changes(source: DataFrame, target: DataFrame, keys: Sequence[s
     def rest(c: str) -> Column:
         return F.filter(segments(c, sep), lambda x, i: i != seg - 1)
 
-    return pair(s, t, keys).where(rest("target_funding") != rest("source_funding")).select(
+    return replicate(pair_collapsed(s, t, keys).where(rest("target_funding") != rest("source_funding")).select(
         "PayeeID", "PaymentID", "TransactionCategory", "TransactionType", "TransactionCode",
-        "target_funding", "source_funding")
+        "target_funding", "source_funding", "_copies"))
 
 
 def near_matches(source: DataFrame, target: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:

@@ -4,8 +4,11 @@ Two plan shapes cover every job:
 
 * **Row level** (violations, error records, samples): the source is reduced
   to rows in some rule's scope, tagged with a bitmask of the rules it meets,
-  and paired once with the target; each pair is then exploded into one row
-  per rule it violates.  One join serves all rules.
+  and both sides are projected to the columns the output needs and
+  collapsed to distinct rows with copy counts.  The distinct rows are paired
+  once; each combination is exploded into one row per rule it violates and
+  repeated as many times as its copies multiply.  One join serves all rules,
+  and copies that pass never expand.
 
 * **Counts** (summaries, coverage, reconciliation): scope depends only on the
   source row and the code test only on the target row, so for a key with
@@ -25,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from fundcheck.operators.pairing import KEY, key_present, pair, side
+from fundcheck.operators.pairing import KEY, key_present, pair, pair_collapsed, replicate, side
 from fundcheck.operators.rules import Rule, RuleSet, quote_name, quote_text
 
 EVIDENCE = (
@@ -142,10 +145,10 @@ def violations(source: DataFrame, target: DataFrame, rules: RuleSet,
     """
     s = _scoped_source(source, rules, keys, extra_source, source_where)
     t = _target_side(target, rules, keys)
-    pairs = pair(s, t, keys)
+    pairs = pair_collapsed(s, t, keys)
     hits = pairs.select("*", F.explode(rule_hits(rules, rule_type)).alias("rule_no"))
     extra = list((extra_source or {}).keys())
-    return hits.select(*VIOLATION_COLUMNS, *extra)
+    return replicate(hits.select(*VIOLATION_COLUMNS, *extra, "_copies"))
 
 
 def check(source: DataFrame, target: DataFrame, rule: Rule, keys: Sequence[str] = KEY) -> DataFrame:
@@ -158,9 +161,9 @@ def overlapping_violations(source: DataFrame, target: DataFrame, rules: RuleSet,
     """Pairs flagged by two or more rules, with the ascending rule numbers."""
     s = _scoped_source(source, rules, keys)
     t = _target_side(target, rules, keys)
-    pairs = pair(s, t, keys).withColumn("rule_nos", F.array_sort(rule_hits(rules)))
-    return pairs.where(F.size("rule_nos") >= 2).select(
-        "PayeeID", *EVIDENCE, "rule_nos")
+    pairs = pair_collapsed(s, t, keys).withColumn("rule_nos", F.array_sort(rule_hits(rules)))
+    return replicate(pairs.where(F.size("rule_nos") >= 2).select(
+        "PayeeID", *EVIDENCE, "rule_nos", "_copies"))
 
 
 def null_funding_in_scope(source: DataFrame, target: DataFrame, rules: RuleSet,
@@ -170,7 +173,8 @@ def null_funding_in_scope(source: DataFrame, target: DataFrame, rules: RuleSet,
     t = _target_side(target, rules, keys, flagged_only=False).where(F.col("target_funding").isNull())
     hits = F.expr("array_compact(array(" + ", ".join(
         f"CASE WHEN {in_rule_sql(i)} THEN CAST({r.number} AS INT) END" for i, r in enumerate(rules)) + "))")
-    return pair(s, t, keys).select("*", F.explode(hits).alias("rule_no")).select(*VIOLATION_COLUMNS)
+    flagged = pair_collapsed(s, t, keys).select("*", F.explode(hits).alias("rule_no"))
+    return replicate(flagged.select(*VIOLATION_COLUMNS, "_copies"))
 
 
 def sample_violations(flagged: DataFrame, n: int = 30, salt_buckets: int = 64) -> DataFrame:
