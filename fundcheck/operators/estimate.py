@@ -19,7 +19,7 @@ from fundcheck.operators.validate import (
     _flag,
     _per_rule_rows,
     in_rule,
-    scope_mask,
+    with_scope,
     source_profile,
     target_profile,
     violations,
@@ -70,7 +70,8 @@ def sampled_rates(source: DataFrame, target: DataFrame, rules: RuleSet, fraction
                   seed: int | None = None, keys: Sequence[str] = KEY) -> DataFrame:
     """Per rule, from pairs kept independently with probability ``fraction``:
     kept pairs in scope, kept pairs flagged and their ratio."""
-    s = side(source, {"_scope": scope_mask(rules)}, keys, key_present(keys)).where(F.col("_scope") != 0)
+    s = side(with_scope(source.where(key_present(keys)), rules), {"_scope": F.col("_scope")}, keys)
+    s = s.where(F.col("_scope") != 0)
     fields = sorted({r.field for r in rules})
     t = side(target, {f"_t_{f}": F.col(f) for f in fields}, keys, key_present(keys))
     kept = pair(s, t, keys).sample(withReplacement=False, fraction=fraction, seed=seed)

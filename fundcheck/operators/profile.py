@@ -39,7 +39,7 @@ from fundcheck.operators.validate import (
     _sum,
     _z,
     in_rule,
-    scope_mask,
+    with_scope,
     source_profile,
     target_profile,
 )
@@ -185,8 +185,8 @@ def scope_values(source: DataFrame, rules: RuleSet) -> DataFrame:
 
 def uncovered_rows(source: DataFrame, rules: RuleSet, category: str = "RECUR") -> DataFrame:
     """Source rows of the given trimmed category that no rule's scope meets."""
-    return source.where((trim_spaces(CATEGORY_COLUMN) == category) & (scope_mask(rules) == 0)).select(
-        *PAYMENT_COLUMNS)
+    recurring = source.where(trim_spaces(CATEGORY_COLUMN) == category)
+    return with_scope(recurring, rules).where(F.col("_scope") == 0).select(*PAYMENT_COLUMNS)
 
 
 # --------------------------------------------------------------------------

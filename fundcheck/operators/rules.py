@@ -87,6 +87,30 @@ class Condition:
         test = f"{value} = {lits}" if len(self.values) == 1 else f"{value} IN ({lits})"
         return f"(NOT ({test}))" if self.negate else f"({test})"
 
+    @property
+    def derived_name(self) -> str:
+        """Name of the column holding the accessed value (see ``derived_sql``)."""
+        pos = self.position if self.accessor == "char" else 0
+        return f"_v_{self.column}_{self.accessor}{pos}_{'t' if self.trim else 'r'}"
+
+    def derived_sql(self) -> str:
+        """The accessed value (trimmed, character or last) as SQL text."""
+        value = quote_name(self.column)
+        if self.trim:
+            value = f"trim({value})"
+        if self.accessor == "char":
+            return f"substring({value}, {int(self.position)}, 1)"
+        if self.accessor == "last":
+            return f"substring({value}, -1, 1)"
+        return value
+
+    def test_sql(self) -> str:
+        """The test over the derived column ``derived_name``."""
+        value = quote_name(self.derived_name)
+        lits = ", ".join(quote_text(v) for v in self.values)
+        test = f"{value} = {lits}" if len(self.values) == 1 else f"{value} IN ({lits})"
+        return f"(NOT ({test}))" if self.negate else f"({test})"
+
     def accessed(self, resolve: Resolver = F.col) -> Column:
         value = resolve(self.column)
         if self.trim:
@@ -127,6 +151,10 @@ class Rule:
         """The scope as Spark SQL text (conditions ANDed)."""
         return "(" + " AND ".join(c.sql() for c in self.scope) + ")" if self.scope else "true"
 
+    def scope_test_sql(self) -> str:
+        """The scope over derived columns (see :func:`derived_columns`)."""
+        return "(" + " AND ".join(c.test_sql() for c in self.scope) + ")" if self.scope else "true"
+
     def scope_expr(self, resolve: Resolver | None = None) -> Column:
         if resolve is None:
             return F.expr(self.scope_sql())
@@ -177,6 +205,19 @@ class RuleSet:
         return self._by_number[number]
 
 
+def derived_columns(rules: Iterable[Rule]) -> dict[str, str]:
+    """Each distinct accessed value the rules test, as ``name -> SQL``.
+
+    Computing these once per row, in a projection of their own, lets every
+    scope test read a plain column instead of re-trimming and re-slicing the
+    same text for each rule."""
+    out: dict[str, str] = {}
+    for r in rules:
+        for c in r.scope:
+            out.setdefault(c.derived_name, c.derived_sql())
+    return out
+
+
 # --------------------------------------------------------------------------
 # Catalog phrases
 # --------------------------------------------------------------------------

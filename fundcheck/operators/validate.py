@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from fundcheck.operators.pairing import KEY, key_present, pair, pair_collapsed, replicate, side
-from fundcheck.operators.rules import Rule, RuleSet, quote_name, quote_text
+from fundcheck.operators.rules import Rule, RuleSet, derived_columns, quote_name, quote_text
 
 EVIDENCE = (
     "PaymentID",
@@ -61,6 +61,23 @@ def scope_mask(rules: RuleSet) -> Column:
     return F.expr(scope_mask_sql(rules))
 
 
+def with_scope(df: DataFrame, rules: RuleSet, name: str = "_scope") -> DataFrame:
+    """``df`` with the scope bitmask column ``name``.
+
+    The accessed values are derived once in their own projection and the
+    bitmask is computed over them, which keeps the generated code per row
+    short and free of repeated string work."""
+    derived = derived_columns(rules)
+    # A one-row generator derives the values: filters on the bitmask are then
+    # evaluated over these short columns instead of being pushed down and
+    # re-expanded into one long predicate over the raw text.
+    fields = ", ".join(f"{sql} AS {quote_name(n)}" for n, sql in derived.items())
+    staged = df.select("*", F.expr(f"inline(array(struct({fields})))")) if derived else df
+    parts = [f"(CASE WHEN {r.scope_test_sql()} THEN {1 << i}L ELSE 0L END)" for i, r in enumerate(rules)]
+    mask = F.expr(" | ".join(parts) if parts else "0L")
+    return staged.select(*[F.col(c) for c in df.columns], mask.alias(name))
+
+
 def in_rule_sql(i: int, mask: str = "_scope") -> str:
     return f"(({quote_name(mask)} & {1 << i}L) != 0)"
 
@@ -96,9 +113,10 @@ def _flag(rule: Rule, name: str) -> Column:
 def _scoped_source(source: DataFrame, rules: RuleSet, keys: Sequence[str],
                    extra: dict[str, Column] | None = None,
                    where: Column | None = None) -> DataFrame:
-    cols = {"source_funding": F.col("AccountFunding"), "_scope": scope_mask(rules)}
+    cols = {"source_funding": F.col("AccountFunding"), "_scope": F.col("_scope")}
     cols.update(extra or {})
-    s = side(source, cols, keys, key_present(keys) if where is None else key_present(keys) & where)
+    present = key_present(keys) if where is None else key_present(keys) & where
+    s = side(with_scope(source.where(present), rules), cols, keys)
     return s.where(F.col("_scope") != 0)
 
 
@@ -209,7 +227,7 @@ def source_profile(source: DataFrame, rules: RuleSet, keys: Sequence[str] = KEY,
     here costs nothing at the scan.
     """
     by = by or {}
-    df = source.select("*", scope_mask(rules).alias("_scope"), *[c.alias(n) for n, c in by.items()])
+    df = with_scope(source, rules).select("*", *[c.alias(n) for n, c in by.items()])
     if scoped_only:
         df = df.where(key_present(keys) & (F.col("_scope") != 0))
     aggs = [F.count(F.lit(1)).alias("n_src"),

@@ -33,7 +33,7 @@ from fundcheck.operators.validate import (
     _flag,
     _rule_no,
     rule_hits,
-    scope_mask,
+    with_scope,
     source_profile,
 )
 from fundcheck.sources import delimited as dl
@@ -61,8 +61,8 @@ def validate_stream(target_stream: DataFrame, source: DataFrame, rules: RuleSet,
                     checkpoint: str, work: str, keys: Sequence[str] = KEY) -> None:
     """Append each arriving target row's violations to the table at ``out``."""
     scoped = materialize(
-        source.where(key_present(keys)).select(
-            *keys, F.col("AccountFunding").alias("source_funding"), scope_mask(rules).alias("_scope"))
+        with_scope(source.where(key_present(keys)), rules).select(
+            *keys, F.col("AccountFunding").alias("source_funding"), "_scope")
         .where(F.col("_scope") != 0), f"{work}/scoped_source")
     t = target_stream.where(key_present(keys) & F.col("AccountFunding").isNotNull()).select(
         *keys, "TransactionCategory", "TransactionType", F.col("AccountFunding").alias("target_funding"))
