@@ -23,6 +23,7 @@ from fundcheck.operators.joins import bounded_broadcast
 from fundcheck.operators.pairing import KEY, key_present, pair, side
 from fundcheck.operators.profile import SIGNATURE, inferred_rules, signature_code_counts, signature_columns
 from fundcheck.functions.strings import segment
+from fundcheck.session import shared_dir
 
 # Coarser signatures tried in turn for a signature never seen in training.
 BACKOFF = (
@@ -47,8 +48,16 @@ class FundingCodeModel:
         self.counts = counts  # (signature..., code, n)
 
     @classmethod
-    def fit(cls, source: DataFrame, target: DataFrame, keys: Sequence[str] = KEY) -> "FundingCodeModel":
-        return cls(signature_code_counts(source, target, keys))
+    def fit(cls, source: DataFrame, target: DataFrame, keys: Sequence[str] = KEY,
+            reliable: bool = False) -> "FundingCodeModel":
+        """Count codes per signature.  With ``reliable`` the counts are
+        checkpointed to the session's shared folder, so later predictions and
+        size checks read them instead of pairing the extracts again."""
+        counts = signature_code_counts(source, target, keys)
+        if reliable:
+            shared_dir(source.sparkSession)
+            counts = counts.checkpoint(eager=True)
+        return cls(counts)
 
     def table(self) -> DataFrame:
         """One row per signature seen: the signature and ``predicted_code``."""
@@ -86,7 +95,10 @@ def anomaly_scores(source: DataFrame, target: DataFrame, alpha: float = 1.0,
     """Per pair with a target code: the code, the model's expected code,
     the smoothed probability of the code given the source signature and the
     surprise score ``-ln p``."""
-    counts = signature_code_counts(source, target, keys, funding)
+    shared_dir(source.sparkSession)
+    # small (signatures x codes); checkpointed once so the size checks and
+    # the scoring join below do not pair the extracts again
+    counts = signature_code_counts(source, target, keys, funding).checkpoint(eager=True)
     totals = counts.groupBy(*SIGNATURE).agg(F.sum("n").alias("n_sig"), F.max("n").alias("n_top"),
                                             F.min_by("code", F.struct((-F.col("n")).alias("a"),
                                                                       F.col("code").alias("b"))).alias("expected"))

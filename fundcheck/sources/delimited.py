@@ -103,16 +103,20 @@ def with_headers(records: DataFrame, heads: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame, fields: Sequence[str] = PAYMENT_FIELDS) -> DataFrame:
     """One row per data record: ``feed, file_name, line_no``, the named
     fields (NULL when the header lacks the name) and the parse measures
-    ``n_fields``, ``n_header``, ``open_quote`` and the original ``line``."""
+    ``n_fields``, ``n_header``, ``open_quote`` and the original ``line``.
+
+    Every field is unescaped once (one ``transform`` over the field array)
+    and the named fields are then picked by their position in the header."""
     recs = with_headers(tokenized(lines), headers(lines))
     header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
+    staged = recs.select("feed", "file_name", "line_no", "line", "n_fields", "open_quote",
+                         header.alias("_header"), F.transform("raw", field_value).alias("_vals"))
     values = []
     for name in fields:
-        pos = F.array_position(header, F.lit(name))
-        raw = F.when(pos > 0, F.try_element_at(F.col("raw"), pos.cast("int")))
-        values.append(field_value(raw).alias(name))
-    return recs.select("feed", "file_name", "line_no", *values,
-                       "n_fields", F.size(header).alias("n_header"), "open_quote", "line")
+        pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
+        values.append(F.when(pos > 0, F.try_element_at(F.col("_vals"), pos)).alias(name))
+    return staged.select("feed", "file_name", "line_no", *values,
+                         "n_fields", F.size("_header").alias("n_header"), "open_quote", "line")
 
 
 def records(parsed: DataFrame, fields: Sequence[str] = PAYMENT_FIELDS) -> DataFrame:
