@@ -78,9 +78,10 @@ def code_distribution(source: DataFrame, target: DataFrame, rules: RuleSet,
         rules, {"pairs": lambda i: F.col(f"s_{i}") * F.col("n")})))
     counts = per_rule.where(F.col("pairs") > 0).groupBy("rule_no", "segment3").agg(
         F.sum("pairs").alias("n_pairs"))
-    total = F.sum("n_pairs").over(Window.partitionBy("rule_no"))
-    return counts.select("rule_no", "segment3", "n_pairs",
-                         (F.col("n_pairs") / total).cast("double").alias("share"))
+    # one row per rule: a proven bound, so the totals join as a broadcast
+    totals = counts.groupBy("rule_no").agg(F.sum("n_pairs").alias("_total"))
+    return counts.join(F.broadcast(totals), "rule_no").select(
+        "rule_no", "segment3", "n_pairs", (F.col("n_pairs") / F.col("_total")).cast("double").alias("share"))
 
 
 def failures_by_payee(source: DataFrame, target: DataFrame, rules: RuleSet, top: int = 20,
@@ -136,13 +137,13 @@ def amount_at_risk(source: DataFrame, target: DataFrame, rules: RuleSet,
                    keys: Sequence[str] = KEY) -> DataFrame:
     """Per rule: flagged pairs, total parsed source amount of those pairs and
     flagged pairs whose amount does not parse."""
-    amount = parse_amount("PaymentAmount")
+    priced = source.withColumn("_amount", parse_amount("PaymentAmount"))
     extra = []
     for i in range(len(rules)):
         scoped = in_rule(i)
-        extra += [F.sum(F.when(scoped, amount)).alias(f"a_{i}"),
-                  F.count_if(scoped & amount.isNull()).alias(f"u_{i}")]
-    src = source_profile(source, rules, keys, scoped_only=True, extra_aggs=extra)
+        extra += [F.sum(F.when(scoped, F.col("_amount"))).alias(f"a_{i}"),
+                  F.count_if(scoped & F.col("_amount").isNull()).alias(f"u_{i}")]
+    src = source_profile(priced, rules, keys, scoped_only=True, extra_aggs=extra)
     tgt = target_profile(target, rules, keys, present_only=True)
     joined = src.join(tgt, list(keys), "inner")
     aggs = []

@@ -364,14 +364,14 @@ def compare_rule_sets(source: DataFrame, target: DataFrame, first: RuleSet, seco
     """Per rule number: flagged pairs under each set and under one only.
 
     Pairs flagged by both are ``|S in both scopes| * |T failing both tests|``
-    per key, so the one-sided counts need no pair either.
-    """
+    per key, so the one-sided counts need no pair either."""
     numbers = [r.number for r in first]
     if numbers != [r.number for r in second]:
         raise ValueError("rule sets must number their rules alike")
+    scoped = with_scope(with_scope(source.where(key_present(keys)), first, "_sa"), second, "_sb")
     src_cols, tgt_cols, aggs = [], [], []
     for i, (a, b) in enumerate(zip(first, second)):
-        sa, sb = a.scope_expr(), b.scope_expr()
+        sa, sb = in_rule(i, "_sa"), in_rule(i, "_sb")
         fa, fb = _flag(a, a.field), _flag(b, b.field)
         src_cols += [F.count_if(sa).alias(f"sa_{i}"), F.count_if(sb).alias(f"sb_{i}"),
                      F.count_if(sa & sb).alias(f"sab_{i}")]
@@ -380,7 +380,7 @@ def compare_rule_sets(source: DataFrame, target: DataFrame, first: RuleSet, seco
         aggs += [_sum(F.col(f"sa_{i}") * F.col(f"fa_{i}")).alias(f"a_{i}"),
                  _sum(F.col(f"sb_{i}") * F.col(f"fb_{i}")).alias(f"b_{i}"),
                  _sum(F.col(f"sab_{i}") * F.col(f"fab_{i}")).alias(f"ab_{i}")]
-    src = source.where(key_present(keys)).groupBy(*keys).agg(*src_cols)
+    src = scoped.where((F.col("_sa") != 0) | (F.col("_sb") != 0)).groupBy(*keys).agg(*src_cols)
     tgt = target.where(key_present(keys)).groupBy(*keys).agg(*tgt_cols)
     totals = src.join(tgt, list(keys), "inner").agg(*aggs)
     rows = _per_rule_rows(totals.select("*", *[
