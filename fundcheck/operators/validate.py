@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from fundcheck.operators.pairing import KEY, key_present, pair, pair_collapsed, replicate, side
+from fundcheck.operators.pairing import KEY, key_present, pair_collapsed, replicate, side
 from fundcheck.operators.rules import Rule, RuleSet, derived_columns, quote_name, quote_text
 
 EVIDENCE = (

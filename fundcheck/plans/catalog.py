@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundcheck.operators import validate as v
-from fundcheck.operators.pairing import KEY, key_present
+from fundcheck.operators.pairing import KEY
 from fundcheck.operators.rules import RuleSet, overlapping_rules, require_consistent, rules_from_table
 from fundcheck.sources.tables import payment_extracts, read_table
 

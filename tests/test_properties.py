@@ -36,7 +36,9 @@ def test_counts_equal_rows_and_laws_hold(spark, src_rows, tgt_rows):
             assert s.Failed_record_count == per_rule.get(s.Testcase_number, 0)
             assert s.Passed_record_count + s.Failed_record_count == s.Total_Records_Count == len(tgt_rows)
         if rules.name == "as_run":
-            bag = lambda n: Counter(tuple(r)[1:] for r in flagged if r.rule_no == n)
+            def bag(n):
+                return Counter(tuple(r)[1:] for r in flagged if r.rule_no == n)
+
             assert not bag(2) - bag(1)
         else:
             pairs = Counter(tuple(r)[1:] for r in flagged)
