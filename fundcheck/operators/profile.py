@@ -33,27 +33,30 @@ from fundcheck.operators.pairing import (
     side,
     unmatched,
 )
-from fundcheck.operators.rules import CATEGORY_COLUMN, TYPE_COLUMN, RuleSet
+from fundcheck.operators.rules import CATEGORY_COLUMN, TYPE_COLUMN, RuleSet, quote_name
 from fundcheck.operators.validate import (
-    _flag,
-    _sum,
-    _z,
-    in_rule,
-    with_scope,
+    flag_sql,
+    in_rule_sql,
     source_profile,
+    sql_agg,
     target_profile,
+    total,
+    with_scope,
+    z,
 )
 
 COMPARED_COLUMNS = ("TransactionType", "TransactionCategory", "AccountFunding", "PaymentAmount", "PaymentDate")
 
 
 def _explode_rules(rules: RuleSet, values: dict[str, callable]) -> Column:
-    """Array of per-rule structs ``(rule_no, <name>: values[name](i))``."""
-    return F.array(*[
-        F.struct(F.lit(r.number).cast("int").alias("rule_no"),
-                 *[fn(i).alias(name) for name, fn in values.items()])
-        for i, r in enumerate(rules)
-    ])
+    """Array of per-rule structs ``(rule_no, <name>: values[name](i))``,
+    where each value function returns SQL text."""
+    structs = []
+    for i, r in enumerate(rules):
+        fields = [f"CAST({r.number} AS INT) AS rule_no"]
+        fields += [f"{fn(i)} AS {quote_name(name)}" for name, fn in values.items()]
+        structs.append("struct(" + ", ".join(fields) + ")")
+    return F.expr("array(" + ", ".join(structs) + ")")
 
 
 def _tested_segment(rules: RuleSet, value: Column) -> Column:
@@ -75,7 +78,7 @@ def code_distribution(source: DataFrame, target: DataFrame, rules: RuleSet,
         F.count(F.lit(1)).alias("n"))
     joined = tgt.join(src, list(keys), "inner")
     per_rule = joined.select("segment3", F.inline(_explode_rules(
-        rules, {"pairs": lambda i: F.col(f"s_{i}") * F.col("n")})))
+        rules, {"pairs": lambda i: f"s_{i} * n"})))
     counts = per_rule.where(F.col("pairs") > 0).groupBy("rule_no", "segment3").agg(
         F.sum("pairs").alias("n_pairs"))
     # one row per rule: a proven bound, so the totals join as a broadcast
@@ -90,8 +93,8 @@ def failures_by_payee(source: DataFrame, target: DataFrame, rules: RuleSet, top:
     number of distinct target payment ids among their flagged pairs."""
     src = source_profile(source, rules, keys, scoped_only=True)
     tgt = target_profile(target, rules, keys, present_only=True)
-    flagged = sum((F.col(f"s_{i}") * F.col(f"f_{i}") for i in range(len(rules))), F.lit(0).cast("long"))
-    per_key = src.join(tgt, list(keys), "inner").select("PayeeID", "PaymentID", flagged.alias("flagged"))
+    flagged = " + ".join(f"s_{i} * f_{i}" for i in range(len(rules)))
+    per_key = src.join(tgt, list(keys), "inner").select("PayeeID", "PaymentID", sql_agg(flagged, "flagged"))
     per_payee = per_key.where(F.col("flagged") > 0).groupBy("PayeeID").agg(
         F.sum("flagged").alias("failed"), F.countDistinct("PaymentID").alias("payments"))
     order = [F.col("failed").desc(), F.col("PayeeID").asc()]
@@ -109,8 +112,8 @@ def daily_trend(source: DataFrame, target: DataFrame, rules: RuleSet,
     tgt = target_profile(target, rules, keys, present_only=True)
     joined = src.join(tgt, list(keys), "inner")
     per_rule = joined.select("payment_date", F.inline(_explode_rules(rules, {
-        "in_scope": lambda i: F.col(f"s_{i}") * F.col("n_tgt"),
-        "flagged": lambda i: F.col(f"s_{i}") * F.col(f"f_{i}"),
+        "in_scope": lambda i: f"s_{i} * n_tgt",
+        "flagged": lambda i: f"s_{i} * f_{i}",
     })))
     return (per_rule.where(F.col("in_scope") > 0)
             .groupBy("payment_date", "rule_no")
@@ -122,14 +125,14 @@ def failures_by_file(source: DataFrame, target: DataFrame, rules: RuleSet,
     """Per delivered target file: rows, paired rows, pairs and flagged pairs."""
     src = source_profile(source.where(key_present(keys)), rules, keys)
     rows = target.select(*keys, "source_file", *[
-        _flag(r, r.field).cast("long").alias(f"f_{i}") for i, r in enumerate(rules)])
+        sql_agg(f"CAST({flag_sql(r, r.field)} AS BIGINT)", f"f_{i}") for i, r in enumerate(rules)])
     joined = rows.join(src, list(keys), "left")
-    flagged = sum((_z(f"s_{i}") * F.col(f"f_{i}") for i in range(len(rules))), F.lit(0).cast("long"))
+    flagged = " + ".join(f"{z(f's_{i}')} * f_{i}" for i in range(len(rules)))
     return joined.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("target_rows"),
-        F.count_if(F.col("n_src").isNotNull()).alias("paired_rows"),
-        _sum(_z("n_src")).alias("pairs"),
-        _sum(flagged).alias("flagged"),
+        sql_agg("count(1)", "target_rows"),
+        sql_agg("count_if(n_src IS NOT NULL)", "paired_rows"),
+        total(z("n_src"), "pairs"),
+        total(flagged, "flagged"),
     )
 
 
@@ -140,23 +143,22 @@ def amount_at_risk(source: DataFrame, target: DataFrame, rules: RuleSet,
     priced = source.withColumn("_amount", parse_amount("PaymentAmount"))
     extra = []
     for i in range(len(rules)):
-        scoped = in_rule(i)
-        extra += [F.sum(F.when(scoped, F.col("_amount"))).alias(f"a_{i}"),
-                  F.count_if(scoped & F.col("_amount").isNull()).alias(f"u_{i}")]
+        scoped = in_rule_sql(i)
+        extra += [sql_agg(f"sum(CASE WHEN {scoped} THEN _amount END)", f"a_{i}"),
+                  sql_agg(f"count_if({scoped} AND _amount IS NULL)", f"u_{i}")]
     src = source_profile(priced, rules, keys, scoped_only=True, extra_aggs=extra)
     tgt = target_profile(target, rules, keys, present_only=True)
     joined = src.join(tgt, list(keys), "inner")
     aggs = []
     for i in range(len(rules)):
-        f = F.col(f"f_{i}")
-        aggs += [_sum(F.col(f"s_{i}") * f).alias(f"flagged_{i}"),
-                 F.coalesce(F.sum(F.col(f"a_{i}") * f), F.lit(0)).cast("decimal(20,2)").alias(f"amount_{i}"),
-                 _sum(F.col(f"u_{i}") * f).alias(f"unparsed_{i}")]
+        aggs += [total(f"s_{i} * f_{i}", f"flagged_{i}"),
+                 sql_agg(f"CAST(coalesce(sum(a_{i} * f_{i}), 0) AS DECIMAL(20,2))", f"amount_{i}"),
+                 total(f"u_{i} * f_{i}", f"unparsed_{i}")]
     one = joined.agg(*aggs)
     return one.select(F.inline(_explode_rules(rules, {
-        "flagged": lambda i: F.col(f"flagged_{i}"),
-        "amount": lambda i: F.col(f"amount_{i}"),
-        "unparsed": lambda i: F.col(f"unparsed_{i}"),
+        "flagged": lambda i: f"flagged_{i}",
+        "amount": lambda i: f"amount_{i}",
+        "unparsed": lambda i: f"unparsed_{i}",
     })))
 
 

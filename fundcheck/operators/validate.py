@@ -230,9 +230,8 @@ def source_profile(source: DataFrame, rules: RuleSet, keys: Sequence[str] = KEY,
     df = with_scope(source, rules).select("*", *[c.alias(n) for n, c in by.items()])
     if scoped_only:
         df = df.where(key_present(keys) & (F.col("_scope") != 0))
-    aggs = [F.count(F.lit(1)).alias("n_src"),
-            F.count_if(F.col("_scope") == 0).alias("n_uncovered")]
-    aggs += [F.count_if(in_rule(i)).alias(f"s_{i}") for i in range(len(rules))]
+    aggs = [sql_agg("count(1)", "n_src"), sql_agg("count_if(_scope = 0)", "n_uncovered")]
+    aggs += [sql_agg(f"count_if({in_rule_sql(i)})", f"s_{i}") for i in range(len(rules))]
     return df.groupBy(*keys, *by.keys()).agg(*aggs, *extra_aggs)
 
 
@@ -243,18 +242,25 @@ def target_profile(target: DataFrame, rules: RuleSet, keys: Sequence[str] = KEY,
     df = target
     if present_only:
         df = df.where(key_present(keys))
-    aggs = [F.count(F.lit(1)).alias("n_tgt"),
-            F.count_if(F.col("AccountFunding").isNull()).alias("n_null")]
-    aggs += [F.count_if(_flag(r, r.field)).alias(f"f_{i}") for i, r in enumerate(rules)]
+    aggs = [sql_agg("count(1)", "n_tgt"), sql_agg("count_if(AccountFunding IS NULL)", "n_null")]
+    aggs += [sql_agg(f"count_if({flag_sql(r, r.field)})", f"f_{i}") for i, r in enumerate(rules)]
     return df.groupBy(*keys).agg(*aggs)
 
 
-def _z(c: str) -> Column:
-    return F.coalesce(F.col(c), F.lit(0).cast("long"))
+def z(c: str) -> str:
+    """SQL: column ``c`` with NULL read as 0."""
+    return f"coalesce({quote_name(c)}, 0L)"
 
 
-def _sum(expr: Column) -> Column:
-    return F.coalesce(F.sum(expr), F.lit(0).cast("long"))
+def sql_agg(sql: str, name: str) -> Column:
+    """One aggregate (or any expression) from SQL text, named ``name``;
+    building it is a single call into the JVM."""
+    return F.expr(f"{sql} AS {quote_name(name)}")
+
+
+def total(sql: str, name: str) -> Column:
+    """``sum(sql)`` with an empty sum read as 0."""
+    return sql_agg(f"coalesce(sum({sql}), 0L)", name)
 
 
 def _per_rule_rows(one_row: DataFrame, rules: RuleSet, fields: dict[str, str],
@@ -274,8 +280,8 @@ def rule_totals(source: DataFrame, target: DataFrame, rules: RuleSet,
     src = source_profile(source, rules, keys, scoped_only=True)
     tgt = target_profile(target, rules, keys)
     joined = tgt.join(src, list(keys), "left")
-    aggs = [_sum(F.col("n_tgt")).alias("total")]
-    aggs += [_sum(_z(f"s_{i}") * F.col(f"f_{i}")).alias(f"failed_{i}") for i in range(len(rules))]
+    aggs = [total("n_tgt", "total")]
+    aggs += [total(f"{z(f's_{i}')} * f_{i}", f"failed_{i}") for i in range(len(rules))]
     return joined.agg(*aggs)
 
 
@@ -330,12 +336,12 @@ def scope_coverage(source: DataFrame, target: DataFrame, rules: RuleSet,
     prof = keyed_profile(source, target, rules, keys)
     aggs = []
     for i in range(len(rules)):
-        s = _z(f"s_{i}")
+        s = z(f"s_{i}")
         aggs += [
-            _sum(s).alias(f"src_{i}"),
-            _sum(s * _z("n_tgt")).alias(f"pairs_{i}"),
-            _sum(s * _z(f"f_{i}")).alias(f"flag_{i}"),
-            _sum(s * _z("n_null")).alias(f"null_{i}"),
+            total(s, f"src_{i}"),
+            total(f"{s} * {z('n_tgt')}", f"pairs_{i}"),
+            total(f"{s} * {z(f'f_{i}')}", f"flag_{i}"),
+            total(f"{s} * {z('n_null')}", f"null_{i}"),
         ]
     rows = _per_rule_rows(prof.agg(*aggs), rules, {
         "source_in_scope": "src", "pairs_in_scope": "pairs", "flagged": "flag", "null_funding": "null"})
@@ -347,15 +353,14 @@ def reconcile(source: DataFrame, target: DataFrame, rules: RuleSet,
     """One row reconciling the extracts: rows, pairs, unmatched, NULL funding,
     source rows no rule covers."""
     prof = keyed_profile(source, target, rules, keys)
-    both = F.col("n_src").isNotNull() & F.col("n_tgt").isNotNull()
     return prof.agg(
-        _sum(_z("n_src")).alias("source_rows"),
-        _sum(_z("n_tgt")).alias("target_rows"),
-        _sum(F.when(both, F.col("n_src") * F.col("n_tgt"))).alias("pairs"),
-        _sum(F.when(F.col("n_tgt").isNull(), F.col("n_src"))).alias("source_unmatched"),
-        _sum(F.when(F.col("n_src").isNull(), F.col("n_tgt"))).alias("target_unmatched"),
-        _sum(_z("n_null")).alias("target_null_funding"),
-        _sum(_z("n_uncovered")).alias("source_uncovered"),
+        total(z("n_src"), "source_rows"),
+        total(z("n_tgt"), "target_rows"),
+        total("n_src * n_tgt", "pairs"),
+        total("CASE WHEN n_tgt IS NULL THEN n_src END", "source_unmatched"),
+        total("CASE WHEN n_src IS NULL THEN n_tgt END", "target_unmatched"),
+        total(z("n_null"), "target_null_funding"),
+        total(z("n_uncovered"), "source_uncovered"),
     )
 
 
@@ -371,20 +376,19 @@ def compare_rule_sets(source: DataFrame, target: DataFrame, first: RuleSet, seco
     scoped = with_scope(with_scope(source.where(key_present(keys)), first, "_sa"), second, "_sb")
     src_cols, tgt_cols, aggs = [], [], []
     for i, (a, b) in enumerate(zip(first, second)):
-        sa, sb = in_rule(i, "_sa"), in_rule(i, "_sb")
-        fa, fb = _flag(a, a.field), _flag(b, b.field)
-        src_cols += [F.count_if(sa).alias(f"sa_{i}"), F.count_if(sb).alias(f"sb_{i}"),
-                     F.count_if(sa & sb).alias(f"sab_{i}")]
-        tgt_cols += [F.count_if(fa).alias(f"fa_{i}"), F.count_if(fb).alias(f"fb_{i}"),
-                     F.count_if(fa & fb).alias(f"fab_{i}")]
-        aggs += [_sum(F.col(f"sa_{i}") * F.col(f"fa_{i}")).alias(f"a_{i}"),
-                 _sum(F.col(f"sb_{i}") * F.col(f"fb_{i}")).alias(f"b_{i}"),
-                 _sum(F.col(f"sab_{i}") * F.col(f"fab_{i}")).alias(f"ab_{i}")]
-    src = scoped.where((F.col("_sa") != 0) | (F.col("_sb") != 0)).groupBy(*keys).agg(*src_cols)
+        sa, sb = in_rule_sql(i, "_sa"), in_rule_sql(i, "_sb")
+        fa, fb = flag_sql(a, a.field), flag_sql(b, b.field)
+        src_cols += [sql_agg(f"count_if({sa})", f"sa_{i}"), sql_agg(f"count_if({sb})", f"sb_{i}"),
+                     sql_agg(f"count_if({sa} AND {sb})", f"sab_{i}")]
+        tgt_cols += [sql_agg(f"count_if({fa})", f"fa_{i}"), sql_agg(f"count_if({fb})", f"fb_{i}"),
+                     sql_agg(f"count_if({fa} AND {fb})", f"fab_{i}")]
+        aggs += [total(f"sa_{i} * fa_{i}", f"a_{i}"), total(f"sb_{i} * fb_{i}", f"b_{i}"),
+                 total(f"sab_{i} * fab_{i}", f"ab_{i}")]
+    src = scoped.where("_sa != 0 OR _sb != 0").groupBy(*keys).agg(*src_cols)
     tgt = target.where(key_present(keys)).groupBy(*keys).agg(*tgt_cols)
     totals = src.join(tgt, list(keys), "inner").agg(*aggs)
-    rows = _per_rule_rows(totals.select("*", *[
-        (F.col(f"a_{i}") - F.col(f"ab_{i}")).alias(f"oa_{i}") for i in range(len(first))] + [
-        (F.col(f"b_{i}") - F.col(f"ab_{i}")).alias(f"ob_{i}") for i in range(len(first))]),
+    rows = _per_rule_rows(totals.selectExpr("*", *[
+        f"a_{i} - ab_{i} AS oa_{i}" for i in range(len(first))] + [
+        f"b_{i} - ab_{i} AS ob_{i}" for i in range(len(first))]),
         first, {"failed_as_run": "a", "failed_declared": "b", "only_as_run": "oa", "only_declared": "ob"})
     return rows.drop("rule_name")
