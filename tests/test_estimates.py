@@ -98,3 +98,35 @@ def test_model_predicts_unseen_signatures(spark, sf0001):
                                   "ttype string, category string, char7 string, char10 string, "
                                   "char18 string, fgh boolean")
     assert model.predict(probe).collect()[0].predicted_code is not None
+
+
+def test_sample_is_a_bounded_sub_bag(spark, sf001):
+    from fundcheck.operators.rules import as_run_rules
+
+    src, tgt = payment_extracts(spark, sf001)
+    flagged = v.violations(src, tgt, as_run_rules()).drop("PayeeID")
+    full = Counter(tuple(r) for r in flagged.collect())
+    sample = Counter(tuple(r) for r in v.sample_violations(flagged, 30).collect())
+    assert not sample - full
+    per_rule_full = Counter(k[0] for k in full.elements())
+    per_rule_sample = Counter(k[0] for k in sample.elements())
+    for rule_no, n in per_rule_full.items():
+        assert per_rule_sample[rule_no] == min(30, n)
+
+
+def test_learned_model_on_held_out_keys(spark, sf001):
+    from pyspark.sql import functions as F
+
+    src, tgt = payment_extracts(spark, sf001)
+    half = (F.xxhash64("PayeeID", "PaymentID", "TransactionCode") % 2 == 0)
+    model = FundingCodeModel.fit(src.where(half), tgt.where(half))
+    held = signature_code_counts(src.where(~half), tgt.where(~half))
+    scored = model.predict(held.select("ttype", "category", "char7", "char10", "char18", "fgh", "code", "n"))
+    rows = scored.collect()
+    total_n = sum(r.n for r in rows)
+    right = sum(r.n for r in rows if r.predicted_code == r.code)
+    by_sig = {}
+    for r in rows:
+        by_sig.setdefault(tuple(r[:6]), Counter())[r.code] += r.n
+    best = sum(max(c.values()) for c in by_sig.values())
+    assert total_n > 0 and right >= 0.9 * best
