@@ -39,8 +39,9 @@ class CurrentStateTable:
     """A current-state table kept as numbered versions under ``path``.
 
     Each :meth:`apply` writes the merged state as a new version and reads it
-    back, which cuts the lineage of repeated merges; earlier versions are
-    left in place for audit and recovery.
+    back, which cuts the lineage of repeated merges; earlier versions (and
+    any partial version left by a failed attempt) stay in place, and only
+    versions Spark completed are read.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = KEY,
@@ -48,6 +49,16 @@ class CurrentStateTable:
         self.spark, self.path = spark, path.rstrip("/")
         self.keys, self.time_column, self.columns = tuple(keys), time_column, tuple(columns)
 
+    def _all_versions(self) -> list[int]:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(conf)
+        if not fs.exists(root):
+            return []
+        return sorted(int(st.getPath().getName()[2:]) for st in fs.listStatus(root)
+                      if st.getPath().getName().startswith("v=") and st.getPath().getName()[2:].isdigit())
+
     def _versions(self) -> list[int]:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
@@ -69,10 +80,10 @@ class CurrentStateTable:
         return self.spark.read.parquet(f"{self.path}/v={versions[-1]}")
 
     def apply(self, load: DataFrame) -> DataFrame:
-        versions = self._versions()
         cur = self.current()
         state = latest_rows(load.select(*self.columns), self.keys, self.time_column, self.columns) \
             if cur is None else merge_load(cur, load, self.keys, self.time_column, self.columns)
-        nxt = (versions[-1] + 1) if versions else 1
-        state.write.mode("overwrite").parquet(f"{self.path}/v={nxt}")
+        taken = self._all_versions()  # complete or left partial by a failed attempt
+        nxt = (taken[-1] + 1) if taken else 1
+        state.write.mode("errorifexists").parquet(f"{self.path}/v={nxt}")
         return self.spark.read.parquet(f"{self.path}/v={nxt}")

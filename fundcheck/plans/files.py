@@ -68,7 +68,7 @@ def validate_delivered_files(spark: SparkSession, source_path: str, target_path:
     """Run a validation over delivered tab-separated files and write the
     report to ``<out_dir>/report`` and the error file to ``<out_dir>/errors``.
 
-    Returns the summary.  Both outputs are overwritten."""
+    Returns the summary.  ``out_dir`` is a new location for this run."""
     rules = rules or DECLARED
     source = dl.read_delimited(spark, source_path)
     target = dl.read_delimited(spark, target_path)
@@ -88,5 +88,5 @@ def ingest_delivered_lines(spark: SparkSession, lines: DataFrame, out_dir: str)
     good = parsed.where(~F.col("open_quote") & (F.col("n_fields") == F.col("n_header")))
     root = out_dir.rstrip("/")
     for feed in ("source", "target"):
-        dl.records(good.where(F.col("feed") == feed)).write.mode("overwrite").parquet(f"{root}/{feed}")
-    bad.write.mode("overwrite").parquet(f"{root}/quarantine")
+        dl.records(good.where(F.col("feed") == feed)).write.mode("errorifexists").parquet(f"{root}/{feed}")
+    bad.write.mode("errorifexists").parquet(f"{root}/quarantine")

@@ -6,7 +6,8 @@ WITH k AS (
   FROM preprocessed
   WHERE PayeeID IS NOT NULL AND PaymentID IS NOT NULL AND TransactionCode IS NOT NULL
   GROUP BY PayeeID, PaymentID, TransactionCode)
-SELECT k.PayeeID, k.PaymentID, k.TransactionCode, k.first_loaded, k.last_loaded, k.n_loads,
+SELECT k.PayeeID, k.PaymentID, k.TransactionCode, CAST(k.first_loaded AS TIMESTAMP) AS first_loaded,
+       CAST(k.last_loaded AS TIMESTAMP) AS last_loaded, k.n_loads,
        (SELECT max(t.AccountFunding) FROM preprocessed t
          WHERE t.PayeeID = k.PayeeID AND t.PaymentID = k.PaymentID AND t.TransactionCode = k.TransactionCode
            AND t.loaded_at = k.last_loaded) AS last_funding

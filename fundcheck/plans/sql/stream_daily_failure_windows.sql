@@ -1,6 +1,6 @@
 -- Declared violations per UTC day of target load time.
-SELECT date_trunc('day', loaded_at) AS window_start,
-       date_trunc('day', loaded_at) + INTERVAL 1 DAY AS window_end,
+SELECT CAST(date_trunc('day', loaded_at) AS TIMESTAMP) AS window_start,
+       CAST(date_trunc('day', loaded_at) + INTERVAL 1 DAY AS TIMESTAMP) AS window_end,
        CAST(rule_no AS INTEGER) AS rule_no, CAST(count(*) AS BIGINT) AS flagged
 FROM (SELECT s.rule_no, pre.loaded_at
       FROM ({{_declared_source}}) s

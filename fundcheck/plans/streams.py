@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundcheck.operators.rules import declared_rules
 from fundcheck.session import run_dir
+from fundcheck.sources import committed
 from fundcheck.sources.tables import read_stream, read_table
 from fundcheck.streaming import jobs
 
@@ -33,7 +34,7 @@ def stream_running_summary(spark, base_dir):
     run = run_dir(spark, "stream_running_summary")
     jobs.running_summary_stream(_target_stream(spark, base_dir), read_table(spark, base_dir, "payment"),
                                 DECLARED, f"{run}/out", f"{run}/checkpoint", run)
-    return spark.read.parquet(f"{run}/out")
+    return committed.read_latest(spark, f"{run}/out")
 
 
 def stream_daily_failure_windows(spark, base_dir):
@@ -41,7 +42,7 @@ def stream_daily_failure_windows(spark, base_dir):
     run = run_dir(spark, "stream_daily_failure_windows")
     jobs.daily_windows_stream(_target_stream(spark, base_dir), read_table(spark, base_dir, "payment"),
                               DECLARED, f"{run}/out", f"{run}/checkpoint", run)
-    return spark.read.parquet(f"{run}/out")
+    return committed.read_latest(spark, f"{run}/out")
 
 
 def stream_target_dedup(spark, base_dir):

@@ -1,7 +1,9 @@
-"""Writers for the fixed-width report, the error file and record tables.
+"""Writers for the fixed-width report and the error file.
 
-All writers are distributed Spark writes to a caller-given location; the
-report (one line per rule) is the only output reduced to one partition.
+All writers are distributed Spark writes to a caller-given location, which
+must not exist yet: a writer never deletes or replaces what is already
+there, so each run writes a new location.  The report (one line per rule) is
+the only output reduced to one partition.
 """
 
 from __future__ import annotations
@@ -13,14 +15,14 @@ from fundcheck.operators.report import ERROR_COLUMNS, ERROR_FILE_HEADER
 
 
 def write_report(lines: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with the report as one newline-terminated text file,
+    """Write the report to ``path`` as one newline-terminated text file,
     header first.  The report has one line per rule, so one partition."""
     (lines.repartition(1).sortWithinPartitions("line_no").select("line")
-     .write.mode("overwrite").text(path))
+     .write.mode("errorifexists").text(path))
 
 
 def write_errors(records: DataFrame, path: str, sep: str = "|") -> None:
-    """Overwrite ``path`` with the delimited error file, header line first.
+    """Write the delimited error file to ``path``, header line first.
 
     The header names ``AccountFunding`` twice, which no writer header can
     carry, so it is written as the first record of the first part file; data
@@ -30,7 +32,7 @@ def write_errors(records: DataFrame, path: str, sep: str = "|") -> None:
     names = [f"c{i}" for i in range(len(ERROR_COLUMNS))]
     head = spark.range(0, 1, 1, 1).select(*[F.lit(v).alias(n) for v, n in zip(ERROR_FILE_HEADER, names)])
     body = records.select(*[F.col(c).cast("string").alias(n) for c, n in zip(ERROR_COLUMNS, names)])
-    (head.union(body).write.mode("overwrite")
+    (head.union(body).write.mode("errorifexists")
      .option("sep", sep).option("header", "false").option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("emptyValue", "").option("nullValue", "")

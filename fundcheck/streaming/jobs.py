@@ -5,10 +5,14 @@ whose progress is checkpointed:
 
 * appends go to a file sink, whose commit log makes output exactly-once;
 * running results (summaries, windows) are complete-mode aggregations
-  written by ``foreachBatch`` as a whole table per batch, so re-running a
-  batch after a failure rewrites the same rows;
+  written by ``foreachBatch`` as one new version of the table per batch
+  (read the latest with :func:`fundcheck.sources.committed.read_latest`);
 * delivered files are parsed per micro-batch and written to folders named
-  by batch id, so a replayed batch overwrites its own output.
+  by batch id.
+
+Batch folders are write-once (:mod:`fundcheck.sources.committed`): a
+replayed batch that is already complete is skipped, so nothing is lost,
+repeated, overwritten or deleted.
 
 The static source extract is reduced once to what the stream needs (scope
 bitmask per row, or per-key scope counts) and written to the run folder, so
@@ -21,6 +25,7 @@ guaranteed).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,12 +41,15 @@ from fundcheck.operators.validate import (
     with_scope,
     source_profile,
 )
+from fundcheck.sources import committed
 from fundcheck.sources import delimited as dl
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back, cutting its lineage."""
-    df.write.mode("overwrite").parquet(path)
+def materialize(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` to a new folder under ``folder`` and read it back,
+    cutting its lineage."""
+    path = f"{folder.rstrip('/')}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -81,9 +89,9 @@ def _failed_terms(rules: RuleSet) -> list:
             for i, r in enumerate(rules)]
 
 
-def _overwrite_each_batch(path: str):
+def _version_each_batch(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        committed.write_batch(batch, path, batch_id)
     return write
 
 
@@ -102,7 +110,7 @@ def running_summary_stream(target_stream: DataFrame, source: DataFrame, rules: R
     summary = summary.select(
         "*", (F.col("Total_Records_Count") - F.col("Failed_record_count")).alias("Passed_record_count"),
         F.when(F.col("Failed_record_count") > 0, F.lit("Fail")).otherwise(F.lit("Pass")).alias("Test_Status"))
-    run_available(summary.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out))
+    run_available(summary.writeStream.outputMode("complete").foreachBatch(_version_each_batch(out))
                   .option("checkpointLocation", checkpoint))
 
 
@@ -119,7 +127,7 @@ def daily_windows_stream(target_stream: DataFrame, source: DataFrame, rules: Rul
         F.sum("n").alias("flagged"))
     result = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                            "rule_no", "flagged")
-    run_available(result.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out))
+    run_available(result.writeStream.outputMode("complete").foreachBatch(_version_each_batch(out))
                   .option("checkpointLocation", checkpoint))
 
 
@@ -152,26 +160,30 @@ def ingest_stream(lines_stream: DataFrame, out: str, checkpoint: str) -> None:
     """Parse delivered files as they land (each file arrives whole).
 
     Per micro-batch, records go to ``<out>/<feed>/batch=<id>`` and malformed
-    lines to ``<out>/quarantine/batch=<id>``; a replayed batch overwrites
-    its own folders, so no record is lost or repeated."""
+    lines to ``<out>/quarantine/batch=<id>``; a replayed batch whose folders
+    are complete is skipped, so no record is lost or repeated."""
     root = out.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = dl.parse_lines(batch).persist()
         try:
             for feed in ("source", "target"):
-                (dl.records(parsed.where(F.col("feed") == feed))
-                 .write.mode("overwrite").parquet(f"{root}/{feed}/batch={batch_id}"))
-            dl.quarantined(parsed).write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
+                committed.write_batch(dl.records(parsed.where(F.col("feed") == feed)),
+                                      f"{root}/{feed}", batch_id)
+            committed.write_batch(dl.quarantined(parsed), f"{root}/quarantine", batch_id)
         finally:
             parsed.unpersist()
 
     run_available(lines_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
 
 
+RECORD_SCHEMA = ("feed string, file_name string, line_no bigint, "
+                 + ", ".join(f"{c} string" for c in dl.PAYMENT_FIELDS))
+
+
 def read_ingested(spark: SparkSession, out: str, feeds: Sequence[str] = ("source", "target")) -> DataFrame:
-    """All records written by :func:`ingest_stream`, without the batch column."""
-    frames = [spark.read.parquet(f"{out.rstrip('/')}/{feed}").drop("batch") for feed in feeds]
+    """All records written by :func:`ingest_stream`."""
+    frames = [committed.read_batches(spark, f"{out.rstrip('/')}/{feed}", RECORD_SCHEMA) for feed in feeds]
     result = frames[0]
     for f in frames[1:]:
         result = result.unionByName(f)

@@ -5,6 +5,7 @@ import datetime as dt
 from fundcheck.operators import validate as v
 from fundcheck.operators.pairing import PAYMENT_COLUMNS
 from fundcheck.operators.rules import declared_rules
+from fundcheck.sources import committed
 from fundcheck.streaming import jobs
 from tests.compare import normalise
 from tests.rows import frame, payment
@@ -69,11 +70,12 @@ def test_running_summary_and_windows(spark, tmp_path):
     target = frame(spark, day1 + day2 + [payment(payee=None)])
     expected = v.summarize(source, target, rules).select(
         "Testcase_number", "Total_Records_Count", "Failed_record_count", "Passed_record_count", "Test_Status")
-    assert _bag(spark.read.parquet(str(tmp_path / "s"))) == _bag(expected)
+    assert _bag(committed.read_latest(spark, str(tmp_path / "s"))) == _bag(expected)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
     jobs.daily_windows_stream(stream, source, rules, str(tmp_path / "w"), str(tmp_path / "wck"),
                               str(tmp_path / "ww"))
-    got = {(r.window_start.day, r.rule_no): r.flagged for r in spark.read.parquet(str(tmp_path / "w")).collect()}
+    got = {(r.window_start.day, r.rule_no): r.flagged
+           for r in committed.read_latest(spark, str(tmp_path / "w")).collect()}
     flagged = v.violations(source, target, rules).collect()
     assert sum(got.values()) == len(flagged)
     assert {d for d, _ in got} == {5, 7}
@@ -119,4 +121,16 @@ def test_file_ingest_restart(spark, tmp_path):
     run()
     got = jobs.read_ingested(spark, out).collect()
     assert sorted((r.file_name, r.line_no) for r in got) == [("s1.tsv", 2), ("s1.tsv", 3), ("t1.tsv", 2)]
-    assert spark.read.parquet(f"{out}/quarantine").count() == 1
+    assert committed.read_batches(spark, f"{out}/quarantine").count() == 1
+
+
+def test_committed_batches_are_written_once(spark, tmp_path):
+    root = str(tmp_path / "t")
+    one = spark.createDataFrame([(1,)], "x int")
+    committed.write_batch(one, root, 0)
+    committed.write_batch(one, root, 0)            # replay of a complete batch: skipped
+    (tmp_path / "t" / "batch=1").mkdir()           # a partial folder left by a failed attempt
+    committed.write_batch(one, root, 1)            # the retry writes a sibling folder
+    assert sorted(committed.committed(spark, root)) == [0, 1]
+    assert committed.read_batches(spark, root).count() == 2
+    assert (tmp_path / "t" / "batch=1").exists()   # nothing is deleted
