@@ -15,7 +15,7 @@ def bounded_broadcast(df: DataFrame, size: Column, max_rows: int = DEFAULT_MAX_R
     bounds, else ``(df, False)`` unchanged for a shuffle join.
 
     ``size`` estimates the bytes of one row.  The measurement is one
-    aggregate over ``df`` and only its single result row reaches the driver.
+    aggregate over ``df`` and only its single result row reaches the Spark driver.
     """
     row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
     n, b = row["n"], row["b"] or 0

@@ -339,7 +339,7 @@ def rules_from_table(catalog: DataFrame, max_rules: int = 62) -> RuleSet:
     """Read a rule catalog table (one row per rule) into a :class:`RuleSet`.
 
     The catalog is configuration, bounded by ``max_rules``; only that many
-    rows plus one are ever brought to the driver.
+    rows plus one are ever brought to the Spark driver.
     """
     rows = catalog.select(*CATALOG_COLUMNS).orderBy("rule_no").take(max_rules + 1)
     if len(rows) > max_rules:

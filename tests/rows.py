@@ -1,4 +1,7 @@
-"""Builders of small payment tables for tests."""
+"""Builders of small payment tables for tests.
+
+All payees, payment ids, codes and funding accounts here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Parsing of delivered lines, quarantine, header checks and file round trips."""
+"""Parsing of delivered lines, quarantine, header checks and file round trips.
+
+The delivered lines below, malformed ones included, are made up for the tests.
+"""
 
 import os
 

@@ -2,6 +2,7 @@
 
 Each case is one source row and one target row with the same raw key; the
 expected sets list the as-run checks and the declared rules that flag it.
+The rows are made up for the tests.
 """
 
 import pytest
