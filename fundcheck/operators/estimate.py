@@ -9,20 +9,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundcheck.functions.values import parse_amount
-from fundcheck.operators.pairing import KEY, key_present, pair, side
+from fundcheck.operators.pairing import KEY, key_present, pair_collapsed
 from fundcheck.operators.rules import RuleSet
 from fundcheck.operators.validate import (
-    _flag,
     _per_rule_rows,
-    in_rule,
-    with_scope,
+    flag_sql,
     source_profile,
     target_profile,
+    total,
     violations,
+    with_scope,
 )
 
 
@@ -66,20 +68,43 @@ def distinct_keys(source: DataFrame, target: DataFrame, lg_k: int = 16,
     return one(source, "source").unionByName(one(target, "target"))
 
 
+def _binomial(count: Column, fraction: float, seed: int | None) -> Column:
+    """Kept copies when each of ``count`` identical pairs is kept
+    independently with probability ``fraction``: one Binomial draw per row.
+
+    No built-in draws from a binomial, so this is an Arrow-batched pandas
+    UDF; it runs over distinct pair combinations only, never over copies."""
+
+    @F.pandas_udf("long")
+    def draw(n: pd.Series, salt: pd.Series) -> pd.Series:
+        entropy = None if seed is None else [seed, int(salt.iloc[0]) & 0xFFFFFFFF] if len(salt) else [seed]
+        rng = np.random.default_rng(entropy)
+        return pd.Series(rng.binomial(n.to_numpy(dtype="int64"), fraction), dtype="int64")
+
+    return draw(count, F.xxhash64(F.spark_partition_id(), F.monotonically_increasing_id()))
+
+
 def sampled_rates(source: DataFrame, target: DataFrame, rules: RuleSet, fraction: float = 0.1,
                   seed: int | None = None, keys: Sequence[str] = KEY) -> DataFrame:
     """Per rule, from pairs kept independently with probability ``fraction``:
-    kept pairs in scope, kept pairs flagged and their ratio."""
-    s = side(with_scope(source.where(key_present(keys)), rules), {"_scope": F.col("_scope")}, keys)
-    s = s.where(F.col("_scope") != 0)
-    fields = sorted({r.field for r in rules})
-    t = side(target, {f"_t_{f}": F.col(f) for f in fields}, keys, key_present(keys))
-    kept = pair(s, t, keys).sample(withReplacement=False, fraction=fraction, seed=seed)
+    kept pairs in scope, kept pairs flagged and their ratio.
+
+    Identical pairs are not enumerated: both sides are collapsed to distinct
+    (key, scope bitmask) and (key, failure bitmask) rows with copy counts,
+    and the kept number of each combination's ``m x n`` copies is drawn from
+    a binomial distribution -- exactly the law of independent per-pair
+    sampling."""
+    s = with_scope(source.where(key_present(keys)), rules).where("_scope != 0").select(*keys, "_scope")
+    fails = " | ".join(f"(CASE WHEN {flag_sql(r, r.field)} THEN {1 << i}L ELSE 0L END)"
+                       for i, r in enumerate(rules)) or "0L"
+    t = target.where(key_present(keys)).select(*keys, F.expr(fails).alias("_fail"))
+    combos = pair_collapsed(s, t, keys)
+    kept = combos.select("_scope", "_fail", _binomial(F.col("_copies"), fraction, seed).alias("_kept"))
     aggs = []
-    for i, r in enumerate(rules):
-        scoped = in_rule(i)
-        aggs += [F.count_if(scoped).alias(f"n_{i}"),
-                 F.count_if(scoped & _flag(r, f"_t_{r.field}")).alias(f"k_{i}")]
+    for i in range(len(rules)):
+        bit = f"(_scope & {1 << i}L) != 0"
+        aggs += [total(f"CASE WHEN {bit} THEN _kept END", f"n_{i}"),
+                 total(f"CASE WHEN {bit} AND (_fail & {1 << i}L) != 0 THEN _kept END", f"k_{i}")]
     rows = _per_rule_rows(kept.agg(*aggs), rules, {"sampled_in_scope": "n", "sampled_flagged": "k"})
     rate = F.when(F.col("sampled_in_scope") > 0,
                   F.col("sampled_flagged") / F.col("sampled_in_scope")).cast("double")

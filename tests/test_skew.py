@@ -38,3 +38,15 @@ def test_replicate_counts(spark):
     assert got == {"a": 1, "b": 2500, "c": 1024}
     back = collapse(replicate(df).select("k")).collect()
     assert sorted((r.k, r._copies) for r in back) == [("a", 1), ("b", 2500), ("c", 1024)]
+
+
+def test_sampling_copies_draws_instead_of_enumerating(spark):
+    from fundcheck.operators.estimate import sampled_rates
+
+    # 2,000 x 2,000 identical in-scope, flagged pairs: four million pairs, none enumerated
+    src = frame(spark, [payment(**HOT)]).crossJoin(spark.range(2000)).drop("id")
+    tgt = frame(spark, [payment(funding="F.D.X99.01", **HOT)]).crossJoin(spark.range(2000)).drop("id")
+    row = [r for r in sampled_rates(src, tgt, declared_rules(), 0.1, seed=3).collect() if r.rule_no == 3][0]
+    n = 4_000_000
+    assert abs(row.sampled_in_scope - 0.1 * n) <= 4 * (0.09 * n) ** 0.5
+    assert row.sampled_flagged == row.sampled_in_scope and row.est_rate == 1.0
