@@ -125,3 +125,17 @@ def test_golden_lines(spark):
     assert len(got[4]) == 182
     wide = summary.withColumn("Passed_record_count", F.lit("-123456789012345678901").cast("decimal(30,0)"))
     assert "|-123456789012345678901|" in dict(rpt.report_lines(spark, wide, rules).collect())[4]
+
+
+def test_command_line_end_to_end(spark, tmp_path):
+    from fundcheck.__main__ import main
+
+    src = tmp_path / "payment.tsv"
+    tgt = tmp_path / "p_payment.tsv"
+    src.write_text(HEADER + "\nP1\t001\tTXN001ZPYN000001A\tD\tRECUR\tF.D.000.01\t1.00\t2026-01-05\n")
+    tgt.write_text(HEADER + "\nP1\t001\tTXN001ZPYN000001A\tD\tRECUR\tF.D.X99.01\t1.00\t2026-01-05\n")
+    assert main(["--source", str(src), "--target", str(tgt), "--out", str(tmp_path / "run")]) == 0
+    report = _read_text(tmp_path / "run" / "report").split("\n")
+    assert report[3].startswith("3                   |1                   |") and report[3].endswith("|Convenience")
+    errors = _read_text(tmp_path / "run" / "errors").split("\n")
+    assert errors[1].startswith("3|P1|001|TXN001ZPYN000001A|F.D.X99.01|F.D.000.01|X99|AccountFunding")
