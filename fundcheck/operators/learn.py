@@ -85,7 +85,8 @@ class FundingCodeModel:
                     cond = cond & out[c].eqNullSafe(lv[f"_l{depth}_{c}"])
                 out = out.join(lv, cond, "left").drop(*[f"_l{depth}_{c}" for c in cols])
             else:
-                out = out.crossJoin(F.broadcast(lv))  # one row: the overall majority code
+                overall = lv.first()  # the single overall majority code
+                out = out.withColumn(f"_p{depth}", F.lit(overall[f"_p{depth}"] if overall else None))
         pred = F.coalesce(*[F.col(f"_p{d}") for d in range(len(levels))])
         return out.select(*rows.columns, pred.alias("predicted_code"))
 
@@ -102,7 +103,7 @@ def anomaly_scores(source: DataFrame, target: DataFrame, alpha: float = 1.0,
     totals = counts.groupBy(*SIGNATURE).agg(F.sum("n").alias("n_sig"), F.max("n").alias("n_top"),
                                             F.min_by("code", F.struct((-F.col("n")).alias("a"),
                                                                       F.col("code").alias("b"))).alias("expected"))
-    n_codes = counts.agg(F.countDistinct("code").alias("k"))
+    n_codes = counts.agg(F.countDistinct("code").alias("k")).first()["k"]  # one number
     sig = signature_columns()
     s = side(source, sig, keys, key_present(keys))
     t = side(target, {"code": segment(funding, 3), "target_funding": F.col(funding)}, keys,
@@ -114,8 +115,7 @@ def anomaly_scores(source: DataFrame, target: DataFrame, alpha: float = 1.0,
               .select(*[pairs[c] for c in pairs.columns], F.coalesce(cnt["n"], F.lit(0)).alias("n_code")))
     scored = scored.join(tot, _null_safe(scored, tot, SIGNATURE), "left").select(
         *[scored[c] for c in scored.columns], tot["n_sig"], tot["expected"])
-    scored = scored.crossJoin(F.broadcast(n_codes))  # one row: the number of distinct codes
-    p = (F.col("n_code") + F.lit(alpha)) / (F.col("n_sig") + F.lit(alpha) * F.col("k"))
+    p = (F.col("n_code") + F.lit(alpha)) / (F.col("n_sig") + F.lit(alpha) * F.lit(n_codes))
     return scored.select(*keys, *SIGNATURE, "target_funding", F.col("code").alias("segment3"),
                          F.col("expected").alias("expected_code"), p.cast("double").alias("probability"),
                          (-F.log(p)).cast("double").alias("score"))
