@@ -134,3 +134,25 @@ def test_committed_batches_are_written_once(spark, tmp_path):
     assert sorted(committed.committed(spark, root)) == [0, 1]
     assert committed.read_batches(spark, root).count() == 2
     assert (tmp_path / "t" / "batch=1").exists()   # nothing is deleted
+
+
+def test_running_summary_restarts_from_state(spark, tmp_path):
+    rules = declared_rules()
+    landing = tmp_path / "landing"
+    day1, day2 = _rows(8, 5), _rows(8, 6)
+    source = frame(spark, [payment(pid=r[1], code=r[2], ttype=r[3]) for r in day1])
+    schema = frame(spark, []).schema
+    out, ck, work = str(tmp_path / "s"), str(tmp_path / "ck"), str(tmp_path / "w")
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
+        jobs.running_summary_stream(stream, source, rules, out, ck, work)
+
+    _land(spark, landing, "d1", day1)
+    run()
+    _land(spark, landing, "d2", day2 + day1[:1])
+    run()                                   # resumes from the saved aggregation state
+    expected = v.summarize(source, frame(spark, day1 + day2 + day1[:1]), rules).select(
+        "Testcase_number", "Total_Records_Count", "Failed_record_count", "Passed_record_count", "Test_Status")
+    assert _bag(committed.read_latest(spark, out)) == _bag(expected)
+    assert len(committed.committed(spark, out)) == 2
