@@ -81,3 +81,22 @@ def error_records(flagged: DataFrame, rules: RuleSet) -> DataFrame:
         found.alias("Value_in_File"),
         field_name.alias("Field"),
     )
+
+
+def corrections(flagged: DataFrame, rules: RuleSet) -> DataFrame:
+    """Per violation: the expected code and the target funding with its tested
+    segment replaced by it (missing segments before it added empty).
+
+    A correction file for the upstream step; the rule's code is looked up from
+    a literal map of at most one entry per rule."""
+    r0 = next(iter(rules))
+    codes = F.create_map(*[x for r in rules for x in (F.lit(r.number), F.lit(r.code))])
+    code = F.element_at(codes, F.col("rule_no").cast("long"))
+    parts = F.split(F.col("target_funding"), "\\" + r0.sep, -1)
+    keep = r0.segment - 1
+    before = F.concat(F.slice(parts, 1, keep),
+                      F.array_repeat(F.lit(""), F.greatest(F.lit(keep) - F.size(parts), F.lit(0))))
+    after = F.slice(parts, r0.segment + 1, F.greatest(F.size(parts) - F.lit(r0.segment), F.lit(0)))
+    fixed = F.array_join(F.concat(before, F.array(code), after), r0.sep)
+    return flagged.select("rule_no", "PayeeID", "PaymentID", "TransactionCode", "target_funding",
+                          code.alias("expected_code"), fixed.alias("corrected_funding"))

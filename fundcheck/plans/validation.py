@@ -208,3 +208,8 @@ def error_records_as_run(spark, base_dir):
 def error_records_declared(spark, base_dir):
     """Error records for every declared violation."""
     return rpt.error_records(violations_declared(spark, base_dir), DECLARED)
+
+
+def funding_corrections(spark, base_dir):
+    """Per declared violation, the corrected target funding value."""
+    return rpt.corrections(violations_declared(spark, base_dir), DECLARED)

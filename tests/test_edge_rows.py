@@ -101,3 +101,15 @@ def test_summary_counts_equal_violation_rows(spark, sf0001):
         for n, s in summary.items():
             assert s.Passed_record_count + s.Failed_record_count == s.Total_Records_Count
             assert s.Failed_record_count == by_rule.get(n, 0)
+
+
+def test_corrections_replace_segment_three(spark):
+    from fundcheck.operators.report import corrections
+
+    rows = []
+    for pid, funding in (("1", "F.D.X99.01"), ("2", "F.D"), ("3", "F"), ("4", "F.D.X99.01.SUB1.SUB2")):
+        rows.append((payment(pid=pid, **BASE), payment(pid=pid, **{**BASE, "funding": funding})))
+    src, tgt = frame(spark, [s for s, _ in rows]), frame(spark, [t for _, t in rows])
+    got = {r.PaymentID: r.corrected_funding
+           for r in corrections(v.violations(src, tgt, declared_rules()), declared_rules()).collect()}
+    assert got == {"1": "F.D.R04.01", "2": "F.D.R04", "3": "F..R04", "4": "F.D.R04.01.SUB1.SUB2"}
