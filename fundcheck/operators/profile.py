@@ -120,6 +120,25 @@ def daily_trend(source: DataFrame, target: DataFrame, rules: RuleSet,
             .agg(F.sum("in_scope").alias("in_scope"), F.sum("flagged").alias("flagged")))
 
 
+def failures_by_day_and_file(source: DataFrame, target: DataFrame, rules: RuleSet,
+                              keys: Sequence[str] = KEY) -> DataFrame:
+    """Per delivered target file and source payment date: pairs in some
+    rule's scope and flagged pairs, to tell a bad delivery from a bad day.
+
+    Source rows are counted per (key, date) and target rows per (key, file)
+    before the join, so copies never expand."""
+    src = source_profile(source, rules, keys, scoped_only=True,
+                         by={"payment_date": parse_payment_date("PaymentDate")})
+    in_scope = " + ".join(f"s_{i}" for i in range(len(rules)))
+    fails = [sql_agg(f"count_if({flag_sql(r, r.field)})", f"f_{i}") for i, r in enumerate(rules)]
+    tgt = target.where(key_present(keys)).groupBy(*keys, "source_file").agg(
+        sql_agg("count(1)", "n_tgt"), *fails)
+    flagged = " + ".join(f"s_{i} * f_{i}" for i in range(len(rules)))
+    return (src.join(tgt, list(keys), "inner")
+            .groupBy("source_file", "payment_date")
+            .agg(total(f"({in_scope}) * n_tgt", "in_scope"), total(flagged, "flagged")))
+
+
 def failures_by_file(source: DataFrame, target: DataFrame, rules: RuleSet,
                      keys: Sequence[str] = KEY) -> DataFrame:
     """Per delivered target file: rows, paired rows, pairs and flagged pairs."""

@@ -42,6 +42,12 @@ def failures_by_file(spark, base_dir):
     return prof.failures_by_file(source, target, DECLARED)
 
 
+def failures_by_day_and_file(spark, base_dir):
+    """Per target file and payment date: pairs in scope and violations."""
+    source, target = payment_extracts(spark, base_dir)
+    return prof.failures_by_day_and_file(source, target, DECLARED)
+
+
 def transaction_code_length_check(spark, base_dir):
     """Rows whose trimmed transaction code is not 17 or 18 characters."""
     source, target = payment_extracts(spark, base_dir)
