@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--catalog", help="Parquet rule catalog to use instead of --rules")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName("fundcheck").getOrCreate()
+    spark = SparkSession.builder.appName("fundcheck").config("spark.ui.enabled", "false").getOrCreate()
     if args.catalog:
         rules = rules_from_table(spark.read.parquet(args.catalog))
         require_consistent(rules)

@@ -1,4 +1,7 @@
-"""Current state from successive loads: latest wins, order and repeats do not matter."""
+"""Current state from successive loads: latest wins, order and repeats do not matter.
+
+The payment rows here are made up for the tests.
+"""
 
 import datetime as dt
 

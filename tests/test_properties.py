@@ -1,4 +1,7 @@
-"""Laws of the validation on generated rows with colliding and repeated keys."""
+"""Laws of the validation on generated rows with colliding and repeated keys.
+
+The payment rows here are made up for the tests.
+"""
 
 from collections import Counter
 

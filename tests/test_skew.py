@@ -1,4 +1,7 @@
-"""Hot keys: large groups of copies on both sides neither expand nor get lost."""
+"""Hot keys: large groups of copies on both sides neither expand nor get lost.
+
+The payment rows here are made up for the tests.
+"""
 
 import time
 

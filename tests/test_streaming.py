@@ -1,4 +1,7 @@
-"""Streaming jobs: arrival in several batches and restart from saved progress."""
+"""Streaming jobs: arrival in several batches and restart from saved progress.
+
+The payment rows here are made up for the tests.
+"""
 
 import datetime as dt
 
