@@ -1,9 +1,9 @@
 """Profiling and reconciliation of the two extracts.
 
 Counting jobs reuse the per-key profiles of :mod:`fundcheck.operators.validate`
-so that repeated and hot keys are reduced before any shuffle; only jobs that
-must return one row per pair (column differences, side disagreements, segment
-changes) pair rows.
+so that repeated and hot keys are reduced before any shuffle.  Jobs that must
+return one row per pair (column differences, side disagreements, segment
+changes) pair distinct rows with copy counts and repeat only their results.
 """
 
 from __future__ import annotations
