@@ -303,23 +303,25 @@ def summarize(source: DataFrame, target: DataFrame, rules: RuleSet,
     mode = test_case or rules.test_case
     totals = rule_totals(source, target, rules, keys)
     per_rule = _per_rule_rows(
-        totals.select("*", *[F.col("total").alias(f"total_{i}") for i in range(len(rules))]),
+        totals.selectExpr("*", *[f"total AS total_{i}" for i in range(len(rules))]),
         rules, {"failed": "failed", "total": "total"})
-    status = F.when(F.col("failed") > 0, F.lit("Fail")).otherwise(F.lit("Pass"))
-    columns = {r.number: r.field for r in rules}
-    column_name = F.lit(next(iter(columns.values()))) if len(set(columns.values())) == 1 else \
-        F.element_at(F.create_map(*[x for n, f in columns.items() for x in (F.lit(n), F.lit(f))]),
-                     F.col("rule_no"))
-    return per_rule.select(
-        F.col("rule_no").cast("int").alias("Testcase_number"),
-        F.col("total").cast("long").alias("Total_Records_Count"),
-        column_name.alias("Column"),
-        F.lit("85-100").alias("Pos"),
-        F.lit("NA").alias("Default_values"),
-        (F.col("total") - F.col("failed")).cast("long").alias("Passed_record_count"),
-        F.col("failed").cast("long").alias("Failed_record_count"),
-        status.alias("Test_Status"),
-        (F.col("rule_name") if mode == "name" else status).alias("Test_Case"),
+    fields = {r.number: r.field for r in rules}
+    if len(set(fields.values())) == 1:
+        column = quote_text(next(iter(fields.values())))
+    else:
+        column = "CASE rule_no " + " ".join(
+            f"WHEN {n} THEN {quote_text(f)}" for n, f in fields.items()) + " END"
+    status = "CASE WHEN failed > 0 THEN 'Fail' ELSE 'Pass' END"
+    return per_rule.selectExpr(
+        "CAST(rule_no AS INT) AS Testcase_number",
+        "CAST(total AS BIGINT) AS Total_Records_Count",
+        f"{column} AS `Column`",
+        "'85-100' AS Pos",
+        "'NA' AS Default_values",
+        "CAST(total - failed AS BIGINT) AS Passed_record_count",
+        "CAST(failed AS BIGINT) AS Failed_record_count",
+        f"{status} AS Test_Status",
+        f"{'rule_name' if mode == 'name' else status} AS Test_Case",
     )
 
 
