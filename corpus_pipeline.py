@@ -53,7 +53,7 @@ def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     integers) and ``text``, as decoded from the ids."""
     ranks = bpe.read_ranks(rank_file())
     return bpe.decode(bpe.encode(docs, ranks), ranks).select(
-        "doc_id", "n_tokens", "token_ids", F.decode("decoded", F.lit("UTF-8")).alias("text"))
+        "doc_id", "n_tokens", "token_ids", F.decode("decoded", "UTF-8").alias("text"))
 
 
 STAGES = [
