@@ -27,7 +27,7 @@ from fundcheck.llm.batches import text_slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Words whose ids each worker remembers; beyond them it starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
 
 #: New words that are encoded in one call.
 WORDS_A_CALL = 512
