@@ -34,8 +34,9 @@ from fundcheck.llm.tables import saved
 RUN_WORDS = 5
 PERCENT = 80
 
-#: Bits of a signature; each is the parity of the elements that fall on it.
-SIGNATURE_BITS = 512
+#: Least and most bits of a signature; between them, it has one or two for each
+#: element.  Each bit is the parity of the elements that fall on it.
+LEAST_BITS, MOST_BITS = 256, 1 << 16
 
 #: Documents in which an element is common, and how many common elements the
 #: order knows at most.  Both only affect speed.
@@ -48,15 +49,26 @@ MOST_BROADCAST = 1_000_000
 
 def _node(elements: np.ndarray) -> int:
     """A number for a set: sets with one number and one size are the same."""
-    total = np.bitwise_xor.reduce(mixed(elements)) + np.add.reduce(elements) * np.uint64(3)
-    return int(mixed(np.array([total]))[0].view(np.int64))
+    spread = mixed(elements)
+    either = np.array([np.bitwise_xor.reduce(spread)]), np.array([np.add.reduce(spread)])
+    return int(mixed(either[0] ^ mixed(either[1])).view(np.int64)[0])
 
 
 def _signature(elements: np.ndarray) -> bytes:
-    counts = np.bincount((elements & np.uint64(SIGNATURE_BITS - 1)).astype(np.int64), minlength=SIGNATURE_BITS)
+    bits = min(MOST_BITS, max(LEAST_BITS, 1 << len(elements).bit_length()))
+    counts = np.bincount((elements & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits((counts & 1).astype(bool)).tobytes()
 
 
+def _differing_bits(a: bytes, b: bytes) -> int:
+    """Bits that differ after the longer signature, of a larger size band, is
+    folded to the length of the other."""
+    a, b = sorted((np.frombuffer(x, np.uint64) for x in (a, b)), key=len)
+    while len(b) > len(a):
+        b = b[:len(b) // 2] ^ b[len(b) // 2:]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def _prefix(elements: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
     """The elements of which a similar set must share one, common ones last."""
     length = len(elements) + 1 + (-percent * len(elements)) // 100
@@ -214,11 +226,10 @@ def verified_links(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, words:
     def bound(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b, sizes, *signatures = batch.columns
-            x, y = (np.frombuffer(b"".join(s.to_pylist()), np.uint64).reshape(-1, SIGNATURE_BITS // 64)
-                    for s in signatures)
+            differing = np.array([_differing_bits(x, y) for x, y in zip(*(s.to_pylist() for s in signatures))], np.int64)
             # A bit differs only if an element does, so the shared elements
             # are at most half of what both sizes leave.
-            most = (np.asarray(sizes) - np.bitwise_count(x ^ y).sum(axis=1)) // 2
+            most = (np.asarray(sizes) - differing) // 2
             kept = pa.array(100 * most >= percent * (np.asarray(sizes) - most))
             yield pa.RecordBatch.from_arrays([a.filter(kept), b.filter(kept)], ["a", "b"])
 
@@ -238,8 +249,7 @@ def verified_links(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, words:
                    .join(nodes.select("node", "id"), "node"))
     if wanted.count() <= MOST_BROADCAST:
         wanted = F.broadcast(wanted)
-    elements = saved(texts.join(wanted, "id").select("node", "text").mapInArrow(sets, "node long, elements binary")
-                     .dropDuplicates(["node"]))
+    elements = saved(texts.join(wanted, "id").select("node", "text").mapInArrow(sets, "node long, elements binary"))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, 2):

@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundcheck.session import shared_dir
+from fundcheck.session import run_dir
 
 #: A word: a run of anything but the ASCII white-space characters.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -21,9 +21,11 @@ def ascii_lower(text: Column) -> Column:
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder, so that
-    later steps neither repeat it nor depend on the executors that made it."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(df.sparkSession))
-    return df.checkpoint()
+    """``df`` computed once and kept as a table in a new folder of the session's
+    shared one, so that later steps neither repeat it nor depend on the
+    executors that made it.  (A checkpoint would compute its last stage
+    twice.)  The folder can go when the job's results have been written."""
+    spark = df.sparkSession
+    path = run_dir(spark, "step")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
