@@ -12,12 +12,18 @@ import pyarrow as pa
 SLICE_BYTES = 2 << 20
 
 
+def text_offsets(column: pa.Array) -> np.ndarray:
+    """Where each value of a string or binary column starts in its buffer, and
+    where the last one ends."""
+    wide = pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type)
+    offsets = np.frombuffer(column.buffers()[1], np.int64 if wide else np.int32)
+    return offsets[column.offset:column.offset + len(column) + 1]
+
+
 def text_ends(column: pa.Array) -> np.ndarray:
     """Where each value of a string or binary column ends, in bytes from the
     start of the column's first value."""
-    wide = pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type)
-    offsets = np.frombuffer(column.buffers()[1], np.int64 if wide else np.int32)
-    offsets = offsets[column.offset:column.offset + len(column) + 1]
+    offsets = text_offsets(column)
     return offsets[1:] - offsets[:1]
 
 

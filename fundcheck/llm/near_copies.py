@@ -40,8 +40,11 @@ LEAST_BITS, MOST_BITS = 256, 1 << 16
 
 #: Documents in which an element is common, and how many common elements the
 #: order knows at most.  Both only affect speed.
-COMMON = 50
-MOST_COMMON = 200_000
+COMMON = 16
+MOST_COMMON = 500_000
+
+#: One in so many tiles takes part in the first pass; near copies share many.
+FIRST_PASS_TILES = 8
 
 #: Documents up to which their ids are broadcast to fetch their texts.
 MOST_BROADCAST = 1_000_000
@@ -69,6 +72,14 @@ def _differing_bits(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(a ^ b).sum())
 
 
+def _brief(signature: bytes) -> np.ndarray:
+    """A signature folded to the least length, as 64-bit numbers."""
+    bits = np.frombuffer(signature, np.int64)
+    while len(bits) > LEAST_BITS // 64:
+        bits = bits[:len(bits) // 2] ^ bits[len(bits) // 2:]
+    return bits
+
+
 def _prefix(elements: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
     """The elements of which a similar set must share one, common ones last."""
     length = len(elements) + 1 + (-percent * len(elements)) // 100
@@ -105,19 +116,23 @@ def common_elements(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def _tile_pairs(all_pairs: bool, percent: int):
-    """Pairs of nodes that meet in a tile and whose sizes allow a link.  Rows
-    come sorted by element, size and node."""
+    """Pairs of nodes that meet in a tile and whose sizes and brief signatures
+    allow a link.  Rows come sorted by element, size and node."""
     def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest, found = None, []
 
         def sweep(tile: np.ndarray) -> None:
-            element, size, node, group = tile
+            element, size, node, group, *bits = tile
             for step in range(1, len(element)):
                 near = np.flatnonzero((element[step:] == element[:-step])
                                       & (100 * size[:-step] >= percent * size[step:]))
                 if not len(near):
                     break
                 near = near[group[near] != group[near + step]]
+                differing = sum(np.bitwise_count((b[near] ^ b[near + step]).view(np.uint64)).astype(np.int64) for b in bits)
+                sizes = size[near] + size[near + step]
+                most = (sizes - differing) // 2
+                near = near[100 * most >= percent * (sizes - most)]
                 found.append(np.stack([node[near], node[near + step]], axis=1))
                 if not all_pairs:
                     break
@@ -155,15 +170,18 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
+    brief = [f"bits_{k}" for k in range(LEAST_BITS // 64)]
     common = spark.sparkContext.broadcast(common_elements(texts.select("text"), words))
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches, 1):
             sets = shingle_sets(part.column(1), words)
+            signatures = [_signature(s) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
-                 pa.array([_signature(s) for s in sets], pa.binary())], ["id", "size", "node", "signature"])
+                 pa.array([_node(s) if len(s) else None for s in sets], pa.int64()), pa.array(signatures, pa.binary()),
+                 *map(pa.array, np.stack([_brief(s) for s in signatures]).T)],
+                ["id", "size", "node", "signature", *brief])
 
     def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches, 0):
@@ -174,9 +192,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 yield _table("element size node", np.concatenate(firsts).view(np.int64),
                              np.repeat([len(s) for s in sets], counts), np.repeat([_node(s) for s in sets], counts))
 
-    described = saved(texts.mapInArrow(describe, f"id {id_type}, size long, node long, signature binary"))
+    described = saved(texts.mapInArrow(
+        describe, f"id {id_type}, size long, node long, signature binary, {', '.join(f'{b} long' for b in brief)}"))
     nodes = described.where("node is not null").groupBy("node").agg(
-        F.min("id").alias("id"), F.first("size").alias("size"), F.first("signature").alias("signature"))
+        F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("size", "signature", *brief)])
     tiles = texts.select("text").mapInArrow(spread, "element long, size long, node long")
     in_order = lambda df: df.repartition("element").sortWithinPartitions("element", "size", "node")
 
@@ -205,11 +224,13 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         return saved(verified_links(texts, nodes, pairs.distinct(), words, percent))
 
     tile_pairs = lambda df, every: in_order(df).mapInArrow(_tile_pairs(every, percent), "a long, b long")
-    first = links(tile_pairs(tiles.withColumn("group", F.col("node")), False))
+    with_bits = lambda df: df.join(nodes.select("node", *brief), "node").select(
+        "element", "size", "node", "group", *brief)
+    some = tiles.where(F.pmod("element", F.lit(FIRST_PASS_TILES)) == 0).withColumn("group", F.col("node"))
+    first = links(tile_pairs(with_bits(some), False))
     joined = connected_components(first)
-    grouped = tiles.join(joined, "node", "left").select(
-        "element", "size", "node", F.coalesce("component", "node").alias("group"))
-    second = links(tile_pairs(grouped, True))
+    grouped = tiles.join(joined, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    second = links(tile_pairs(with_bits(grouped), True))
     if not second.isEmpty():
         joined = connected_components(first.union(second))
 

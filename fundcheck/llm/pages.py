@@ -150,9 +150,9 @@ def main_text(html: str) -> str:
     blocks = parser.found
     framed = any(b.in_article and not b.outside for b in blocks)
     labels = [False if framed and not b.in_article else _decide(b) for b in blocks]
-    decided = [i for i, x in enumerate(labels) if x is not None]
-    if framed:
-        decided = [i for i in decided if blocks[i].in_article and not blocks[i].outside]
+    # What its place in the page rules out says nothing about its neighbours.
+    decided = [i for i, x in enumerate(labels)
+               if x is not None and not blocks[i].outside and (blocks[i].in_article or not framed)]
     before, at, chosen = None, 0, []
     for i, block in enumerate(blocks):
         while at < len(decided) and decided[at] <= i:

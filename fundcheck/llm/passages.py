@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from fundcheck.llm import shingles
 from fundcheck.llm.batches import text_slices
 from fundcheck.llm.fm_index import earliest_matches
-from fundcheck.llm.tables import WORD_PATTERN, saved
+from fundcheck.llm.tables import saved
 from fundcheck.operators.joins import bounded_broadcast
 
 #: Words in a window and in an anchor.
@@ -80,11 +80,13 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
             ids, found = np.asarray(part.column(0).fill_null(0)), list(_phrases(part.column(1), window))
             once = [np.unique(whole, return_index=True)[1] for _, _, whole, _, _ in found]
             anchors, wholes = (np.concatenate([f[k][o] for f, o in zip(found, once)]) for k in (1, 2))
+            again = np.repeat([len(o) < len(f[2]) for o, f in zip(once, found)], [len(o) for o in once])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchors), pa.array(wholes), pa.array(np.repeat(ids, [len(o) for o in once]))],
-                ["anchor", "phrase", "id"])
+                [pa.array(anchors), pa.array(wholes), pa.array(np.repeat(ids, [len(o) for o in once])),
+                 pa.array(again, pa.bool_())], ["anchor", "phrase", "id", "again"])
 
-    occurrences = texts.mapInArrow(occur, "anchor long, phrase long, id long")
+    # `again` marks texts that repeat a phrase of their own.
+    occurrences = saved(texts.mapInArrow(occur, "anchor long, phrase long, id long, again boolean"))
     firsts = occurrences.groupBy("anchor", "phrase").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("docs"))
     # How many different phrases an anchor has; a phrase alone with its anchor
     # and found in one document only is unique.
@@ -143,23 +145,27 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     copied, _ = bounded_broadcast(firsts.where("docs > 1").select("phrase", "first"), F.lit(16))
     repeats = occurrences.join(copied, "phrase").where("id > first").select(
         "id", "phrase", F.lit(ALL).cast("long").alias("mask"))
-    marks = saved(repeats.union(searched).groupBy("id").agg(F.collect_list(F.struct("phrase", "mask")).alias("marks")))
+    own = occurrences.where("again").select("id").distinct().select("id", F.lit(0).cast("long"), F.lit(0).cast("long"))
+    marks = saved(repeats.union(searched).union(own).groupBy("id").agg(F.collect_list(F.struct("phrase", "mask")).alias("marks")))
     marks, _ = bounded_broadcast(marks, 16 * F.size("marks") + 16)
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import re
-
-        split = re.compile(WORD_PATTERN).findall
         for part in _slices(batches, 1):
             kept, counts, removed = [], [], []
-            for text, marks, (_, _, whole, first, count) in zip(
-                    part.column(1).to_pylist(), part.column(2).to_pylist(), _phrases(part.column(1), window)):
-                words = split(text or "")
-                gone = _covered(len(words), {m["phrase"]: m["mask"] for m in marks or ()}, whole, first, count, window)
+            texts, marks_of = part.column(1).cast(pa.binary()).to_pylist(), part.column(2).to_pylist()
+            marked = pa.array([t if m else None for t, m in zip(texts, marks_of)], pa.binary())
+            for text, marks, (_, _, whole, first, count) in zip(texts, marks_of, _phrases(marked, window)):
+                words = (text or b"").split()  # of bytes: at ASCII white space only
                 counts.append(len(words))
-                removed.append(int(gone.sum()))
-                kept.append(" ".join(words if not removed[-1] else
-                                     [words[i] for i in np.flatnonzero(~gone).tolist()]))
+                removed.append(0)
+                if marks:
+                    masks = {}
+                    for m in marks:  # a phrase may have been compared window by window
+                        masks[m["phrase"]] = masks.get(m["phrase"], 0) | m["mask"]
+                    gone = _covered(len(words), masks, whole, first, count, window)
+                    removed[-1] = int(gone.sum())
+                    words = [words[i] for i in np.flatnonzero(~gone).tolist()]
+                kept.append(b" ".join(words))
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(kept, pa.string())], ["id", "n_words", "n_removed", "kept_text"])

@@ -45,9 +45,9 @@ IDENTIFIERS = b""" access_key api_key authorization bearer client_id client_secr
 NEAR = 40
 #: Characters of text on each side that prime the compressor.
 AROUND = 400
-#: Added bytes for each character, from which a string is reported.  Random
-#: base64 adds 0.75 or more, random hexadecimal digits about 0.6.
-NOVELTY = 0.6
+#: Added bytes for each character, from which a string is reported.  Names made
+#: of known words stay below, random letters and digits above.
+NOVELTY = 0.8
 
 
 def novelty(value: str, around: str) -> float:

@@ -7,7 +7,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-from fundcheck.llm.batches import text_ends
+from fundcheck.llm.batches import text_ends, text_offsets
 
 #: Bytes of text in one slice: the work arrays then stay in the processor's cache.
 SLICE_BYTES = 1 << 18
@@ -58,8 +58,7 @@ def word_hashes(texts: pa.Array, fold_case: bool) -> tuple[np.ndarray, np.ndarra
     size = int(ends[-1]) if len(ends) else 0
     if not size:
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    offsets = np.frombuffer(texts.buffers()[1], np.int32 if pa.types.is_string(texts.type) else np.int64)
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[int(offsets[texts.offset]):][:size]
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[int(text_offsets(texts)[0]):][:size]
     space = np.zeros(256, bool)
     space[list(WORD_ENDS)] = True
     inside = np.zeros(size + 2, bool)
