@@ -13,7 +13,7 @@ from fundcheck.llm import bpe, curriculum, languages
 from fundcheck.llm.exact_copies import exact_copies
 from fundcheck.llm.jobs import rank_file
 from fundcheck.llm.near_copies import near_copies
-from fundcheck.llm.tables import ascii_lower, saved
+from fundcheck.llm.tables import saved
 from fundcheck.operators.joins import bounded_broadcast
 from fundcheck.session import run_dir
 from fundcheck.sources.tables import read_table
@@ -27,12 +27,11 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with equal texts, the one with the largest id."""
-    copies = saved(exact_copies(docs).where("not kept").select(F.col("doc_id").alias("copy_id"), "text_sha256"))
-    copies, _ = bounded_broadcast(copies, F.lit(80))
-    same = (F.col("doc_id").eqNullSafe(F.col("copy_id"))
-            & (F.sha2(ascii_lower(F.col("text")), 256) == F.col("text_sha256")))
-    return docs.join(copies, same, "left_anti")
+    """Of documents with equal texts, the one with the largest id.  Rows
+    without an id stay."""
+    copies = saved(exact_copies(docs).where("not kept").select(F.col("doc_id").alias("copy_id")).distinct())
+    copies, _ = bounded_broadcast(copies, F.lit(16))
+    return docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
