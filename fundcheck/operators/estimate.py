@@ -49,7 +49,9 @@ def failing_payees(source: DataFrame, target: DataFrame, rules: RuleSet, lg_k: i
     hits = F.array_compact(F.array(*[
         F.when(F.col(f"s_{i}") * F.col(f"f_{i}") > 0, F.lit(r.number).cast("int"))
         for i, r in enumerate(rules)]))
-    per_rule = joined.select("PayeeID", F.explode(hits).alias("rule_no")).groupBy("rule_no").agg(
+    per_rule = joined.select(
+        # Sketches skip empty strings, so no value may be one.
+        F.concat(F.lit("="), "PayeeID").alias("PayeeID"), F.explode(hits).alias("rule_no")).groupBy("rule_no").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("PayeeID", lg_k)).cast("double").alias("approx_payees"))
     spark = source.sparkSession
     numbers = spark.createDataFrame([(r.number,) for r in rules], "rule_no int")

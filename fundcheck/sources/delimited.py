@@ -61,7 +61,7 @@ def read_delimited(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame
 
 
 def _text(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def field_value(raw: Column) -> Column:
