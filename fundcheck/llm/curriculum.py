@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundcheck.llm.tables import WORD_PATTERN, saved
+from fundcheck.llm.tables import saved
 
 #: (weight, drift) of the first, second, third source and so on, repeating.  A
 #: source's weight moves evenly from ``weight * (1 + drift)`` at the start of
@@ -34,7 +34,10 @@ SLOTS = 4096
 
 
 def word_count(text: Column) -> Column:
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD_PATTERN)).cast("long")
+    """Words between ASCII white space.  (Splitting takes time in proportion to
+    the text; counting matches of a pattern copies the text for each.)"""
+    text = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\x0c\r"))
+    return F.when(text == "", 0).otherwise(F.size(F.split(text, r"[\x20\x09-\x0D]+"))).cast("long")
 
 
 def source_targets(sizes: DataFrame, schedules: Sequence[tuple[float, float]] = SCHEDULES,
@@ -76,8 +79,8 @@ def _position(share: Column, drift: Column) -> Column:
 
 def training_positions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        source_col: str = "source", schedules: Sequence[tuple[float, float]] = SCHEDULES,
-                       share: float = SHARE) -> DataFrame:
-    """One row per row of ``docs``: ``row`` (all its columns), ``size`` in
+                       share: float = SHARE, keep: Sequence[str] | None = None) -> DataFrame:
+    """One row per row of ``docs``: ``row`` (its columns, or those in ``keep``), ``size`` in
     words, ``source_size``, ``target`` of its source, and ``positions``, one
     for each time that the mix takes the document.
 
@@ -86,10 +89,11 @@ def training_positions(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     to within a document.  A null text has no words; null is a source of its
     own.  Reruns agree.
     """
-    hashed = F.xxhash64(F.col("row")[id_col], F.lit("order"))
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).select(
-        "row", F.col("row")[source_col].alias("source"), word_count(F.col("row")[text_col]).alias("size"),
-        hashed.alias("hash"), F.pmod(F.shiftright(hashed, 20), F.lit(SLOTS)).alias("slot"))
+    hashed = F.xxhash64(F.col(id_col), F.lit("order"))
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("row"), F.col(source_col).alias("source"),
+        word_count(F.col(text_col)).alias("size"), hashed.alias("hash"),
+        F.pmod(F.shiftright(hashed, 20), F.lit(SLOTS)).alias("slot"))
     slots = saved(rows.groupBy("source", "slot").agg(F.sum("size").alias("size")))
     targets = source_targets(slots, schedules, share)
     earlier = Window.partitionBy("source").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)

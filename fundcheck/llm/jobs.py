@@ -38,7 +38,7 @@ def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """What the mix takes of every document and when, in training order."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "source", "text")
-    placed = curriculum.training_positions(docs)
+    placed = curriculum.training_positions(docs, keep=["doc_id"])
     return placed.select(
         "row.doc_id", "size", "source_size", "target", (F.size("positions") * F.col("size")).alias("taken"),
         "positions").orderBy(F.expr("get(positions, 0)").asc_nulls_last())

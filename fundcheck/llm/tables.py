@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 
 from fundcheck.session import run_dir
 
-#: A word: a run of anything but the ASCII white-space characters.
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-
-
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z, and nothing else, in lower case; null as empty."""
     text = F.coalesce(text, F.lit(""))
