@@ -32,6 +32,10 @@ REMEMBERED_WORDS = 100_000
 #: New words that are encoded in one call.
 WORDS_A_CALL = 512
 
+#: Bytes of text, or of ids, in one slice: as single words they take ten times
+#: the memory.
+SLICE_BYTES = 1 << 19
+
 IDS_TYPE = np.dtype("<u4")
 
 
@@ -97,9 +101,9 @@ class WordIds(dict):
         if len(self) > REMEMBERED_WORDS:
             self.clear()
         new = list(set().union(*split).difference(self))
-        calls = [new[i:i + WORDS_A_CALL] for i in range(0, len(new), WORDS_A_CALL)]
-        for words, e in zip(calls, self.tokenizer.encode_batch(calls, is_pretokenized=True,
-                                                               add_special_tokens=False)):
+        for at in range(0, len(new), WORDS_A_CALL):
+            words = new[at:at + WORDS_A_CALL]
+            e = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(e.ids, IDS_TYPE).tobytes()
             ends = np.cumsum(np.bincount(e.word_ids, minlength=len(words))) * IDS_TYPE.itemsize
             start = 0
@@ -126,7 +130,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def batches(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(source, 1):
+        for part in text_slices(source, 1, SLICE_BYTES):
             texts = [t or "" for t in part.column(1).to_pylist()]
             if offsets:
                 encodings = _tokenizer(description.value).encode_batch(texts, add_special_tokens=False)
@@ -156,7 +160,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_id
 
     def batches(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = table.value.__getitem__
-        for part in text_slices(source, at):
+        for part in text_slices(source, at, SLICE_BYTES):
             joined = [b"".join(map(token, np.frombuffer(ids or b"", IDS_TYPE).tolist()))
                       for ids in part.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(joined, pa.binary())],
