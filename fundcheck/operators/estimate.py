@@ -24,6 +24,8 @@ from fundcheck.operators.validate import (
     target_profile,
     total,
     violations,
+    any_rule_sql,
+    in_rule_sql,
     with_scope,
 )
 
@@ -96,7 +98,7 @@ def sampled_rates(source: DataFrame, target: DataFrame, rules: RuleSet, fraction
     and the kept number of each combination's ``m x n`` copies is drawn from
     a binomial distribution -- exactly the law of independent per-pair
     sampling."""
-    s = with_scope(source.where(key_present(keys)), rules).where("_scope != 0").select(*keys, "_scope")
+    s = with_scope(source.where(key_present(keys)), rules).where(any_rule_sql()).select(*keys, "_scope")
     fails = " | ".join(f"(CASE WHEN {flag_sql(r, r.field)} THEN {1 << i}L ELSE 0L END)"
                        for i, r in enumerate(rules)) or "0L"
     t = target.where(key_present(keys)).select(*keys, F.expr(fails).alias("_fail"))
@@ -104,7 +106,7 @@ def sampled_rates(source: DataFrame, target: DataFrame, rules: RuleSet, fraction
     kept = combos.select("_scope", "_fail", _binomial(F.col("_copies"), fraction, seed).alias("_kept"))
     aggs = []
     for i in range(len(rules)):
-        bit = f"(_scope & {1 << i}L) != 0"
+        bit = in_rule_sql(i)
         aggs += [total(f"CASE WHEN {bit} THEN _kept END", f"n_{i}"),
                  total(f"CASE WHEN {bit} AND (_fail & {1 << i}L) != 0 THEN _kept END", f"k_{i}")]
     rows = _per_rule_rows(kept.agg(*aggs), rules, {"sampled_in_scope": "n", "sampled_flagged": "k"})

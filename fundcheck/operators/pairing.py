@@ -102,9 +102,9 @@ def join_pairs(source: DataFrame, target: DataFrame, keys: Sequence[str] = KEY)
 def unmatched(rows: DataFrame, other: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Rows of ``rows`` whose raw key appears in no row of ``other``.
 
-    ``other`` is reduced to its distinct present keys first (partial
-    aggregation collapses repeated keys before the shuffle); rows with a NULL
-    key part never match and are always returned.
+    Both sides are joined as they are: without an aggregation in between,
+    adaptive execution can split the partition of a key that holds many rows.
+    Rows with a NULL key part never match and are always returned.
     """
-    other_keys = other.where(key_present(keys)).select(*keys).distinct()
+    other_keys = other.where(key_present(keys)).select(*keys)
     return rows.join(other_keys, list(keys), "left_anti")

@@ -35,6 +35,7 @@ from fundcheck.operators.pairing import (
 )
 from fundcheck.operators.rules import CATEGORY_COLUMN, TYPE_COLUMN, RuleSet, quote_name
 from fundcheck.operators.validate import (
+    any_rule_sql,
     flag_sql,
     in_rule_sql,
     source_profile,
@@ -141,16 +142,19 @@ def failures_by_day_and_file(source: DataFrame, target: DataFrame, rules: RuleSe
 
 def failures_by_file(source: DataFrame, target: DataFrame, rules: RuleSet,
                      keys: Sequence[str] = KEY) -> DataFrame:
-    """Per delivered target file: rows, paired rows, pairs and flagged pairs."""
+    """Per delivered target file: rows, paired rows, pairs and flagged pairs.
+
+    Target rows are counted per (key, file) before the join, so a key that
+    holds many of them joins as one row for each file."""
     src = source_profile(source.where(key_present(keys)), rules, keys)
-    rows = target.select(*keys, "source_file", *[
-        sql_agg(f"CAST({flag_sql(r, r.field)} AS BIGINT)", f"f_{i}") for i, r in enumerate(rules)])
+    rows = target.groupBy(*keys, "source_file").agg(sql_agg("count(1)", "n_tgt"), *[
+        sql_agg(f"count_if({flag_sql(r, r.field)})", f"f_{i}") for i, r in enumerate(rules)])
     joined = rows.join(src, list(keys), "left")
     flagged = " + ".join(f"{z(f's_{i}')} * f_{i}" for i in range(len(rules)))
     return joined.groupBy("source_file").agg(
-        sql_agg("count(1)", "target_rows"),
-        sql_agg("count_if(n_src IS NOT NULL)", "paired_rows"),
-        total(z("n_src"), "pairs"),
+        total("n_tgt", "target_rows"),
+        total("CASE WHEN n_src IS NOT NULL THEN n_tgt END", "paired_rows"),
+        total("n_src * n_tgt", "pairs"),
         total(flagged, "flagged"),
     )
 
@@ -208,7 +212,7 @@ def scope_values(source: DataFrame, rules: RuleSet) -> DataFrame:
 def uncovered_rows(source: DataFrame, rules: RuleSet, category: str = "RECUR") -> DataFrame:
     """Source rows of the given trimmed category that no rule's scope meets."""
     recurring = source.where(trim_spaces(CATEGORY_COLUMN) == category)
-    return with_scope(recurring, rules).where(F.col("_scope") == 0).select(*PAYMENT_COLUMNS)
+    return with_scope(recurring, rules).where(f"NOT {any_rule_sql()}").select(*PAYMENT_COLUMNS)
 
 
 # --------------------------------------------------------------------------

@@ -173,10 +173,6 @@ class Rule:
         """The tested segment of a target value."""
         return segment(value, self.segment, self.sep)
 
-    def violation_expr(self, value: Column) -> Column:
-        found = self.found(value)
-        return found == self.code if self.flag_equal else found != self.code
-
 
 @dataclass(frozen=True)
 class RuleSet:
@@ -191,8 +187,6 @@ class RuleSet:
         numbers = [r.number for r in self.rules]
         if len(set(numbers)) != len(numbers):
             raise CatalogError("rule numbers must be unique")
-        if len(self.rules) > 62:
-            raise CatalogError("a rule set holds at most 62 rules")
         self._by_number.update({r.number: r for r in self.rules})
 
     def __iter__(self):
@@ -335,7 +329,7 @@ CATALOG_COLUMNS = (
 )
 
 
-def rules_from_table(catalog: DataFrame, max_rules: int = 62) -> RuleSet:
+def rules_from_table(catalog: DataFrame, max_rules: int = 1000) -> RuleSet:
     """Read a rule catalog table (one row per rule) into a :class:`RuleSet`.
 
     The catalog is configuration, bounded by ``max_rules``; only that many

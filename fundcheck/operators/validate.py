@@ -3,7 +3,7 @@
 Two plan shapes cover every job:
 
 * **Row level** (violations, error records, samples): the source is reduced
-  to rows in some rule's scope, tagged with a bitmask of the rules it meets,
+  to rows in some rule's scope, tagged with a mask of the rules it meets,
   and both sides are projected to the columns the output needs and
   collapsed to distinct rows with copy counts.  The distinct rows are paired
   once; each combination is exploded into one row per rule it violates and
@@ -23,6 +23,7 @@ Two plan shapes cover every job:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,44 +48,32 @@ VIOLATION_COLUMNS = ("rule_no", "PayeeID") + EVIDENCE
 # --------------------------------------------------------------------------
 
 
-def scope_mask_sql(rules: RuleSet) -> str:
-    """Bitmask (bit ``i`` for the rule at position ``i``) as SQL text."""
-    parts = [f"(CASE WHEN {r.scope_sql()} THEN {1 << i}L ELSE 0L END)" for i, r in enumerate(rules)]
-    return " | ".join(parts) if parts else "0L"
-
-
-def scope_mask(rules: RuleSet) -> Column:
-    """Bitmask of the rules (by position) whose scope the source row meets.
-
-    Rendered as one SQL expression, so building it costs one call into the
-    JVM however many rules there are."""
-    return F.expr(scope_mask_sql(rules))
-
-
 def with_scope(df: DataFrame, rules: RuleSet, name: str = "_scope") -> DataFrame:
-    """``df`` with the scope bitmask column ``name``.
+    """``df`` with the mask column ``name``: a text with one character for
+    each rule, ``1`` where the row meets its scope and else ``0``.
 
     The accessed values are derived once in their own projection and the
-    bitmask is computed over them, which keeps the generated code per row
+    mask is computed over them, which keeps the generated code per row
     short and free of repeated string work."""
     derived = derived_columns(rules)
-    # A one-row generator derives the values: filters on the bitmask are then
+    # A one-row generator derives the values: filters on the mask are then
     # evaluated over these short columns instead of being pushed down and
     # re-expanded into one long predicate over the raw text.
     fields = ", ".join(f"{sql} AS {quote_name(n)}" for n, sql in derived.items())
     staged = df.select("*", F.expr(f"inline(array(struct({fields})))")) if derived else df
-    parts = [f"(CASE WHEN {r.scope_test_sql()} THEN {1 << i}L ELSE 0L END)" for i, r in enumerate(rules)]
-    mask = F.expr(" | ".join(parts) if parts else "0L")
+    parts = [f"CASE WHEN {r.scope_test_sql()} THEN '1' ELSE '0' END" for r in rules]
+    mask = F.expr(f"concat({', '.join(parts)})" if parts else "''")
     return staged.select(*[F.col(c) for c in df.columns], mask.alias(name))
 
 
 def in_rule_sql(i: int, mask: str = "_scope") -> str:
-    return f"(({quote_name(mask)} & {1 << i}L) != 0)"
+    """Whether the mask column names the rule at position ``i``."""
+    return f"(substring({quote_name(mask)}, {i + 1}, 1) = '1')"
 
 
-def in_rule(i: int, mask: str = "_scope") -> Column:
-    """Whether bit ``i`` of the scope bitmask column ``mask`` is set."""
-    return F.expr(in_rule_sql(i, mask))
+def any_rule_sql(mask: str = "_scope") -> str:
+    """Whether the mask column names any rule."""
+    return f"contains({quote_name(mask)}, '1')"
 
 
 def _rule_no(rule: Rule, rule_type: str) -> Column:
@@ -117,7 +106,7 @@ def _scoped_source(source: DataFrame, rules: RuleSet, keys: Sequence[str],
     cols.update(extra or {})
     present = key_present(keys) if where is None else key_present(keys) & where
     s = side(with_scope(source.where(present), rules), cols, keys)
-    return s.where(F.col("_scope") != 0)
+    return s.where(any_rule_sql())
 
 
 def _target_side(target: DataFrame, rules: RuleSet, keys: Sequence[str],
@@ -136,9 +125,22 @@ def _target_side(target: DataFrame, rules: RuleSet, keys: Sequence[str],
         # a NULL tested value is never flagged, so such rows cannot violate
         for f in _fields(rules):
             where = where & F.col(f).isNotNull()
+        return side(_within_reach(target.where(where), rules, keys), cols, keys)
     return side(target, cols, keys, where)
 
 
+def _within_reach(target: DataFrame, rules: RuleSet, keys: Sequence[str]) -> DataFrame:
+    """Target rows that some rule could flag, whatever they pair with.
+
+    Key columns are equal on both sides of a pair, so the scope conditions on
+    them select target rows too; together with the code test they leave few
+    rows to shuffle."""
+    on_keys = RuleSet(rules.name, tuple(
+        replace(r, scope=tuple(c for c in r.scope if c.column in keys)) for r in rules))
+    tests = [f"({in_rule_sql(i, '_reach')} AND {flag_sql(r, r.field)})" for i, r in enumerate(rules)]
+    return with_scope(target, on_keys, "_reach").where(" OR ".join(tests) or "false")
+
+
 def _tested(rule: Rule) -> str:
     return "target_funding" if rule.field == "AccountFunding" else f"_field_{rule.field}"
 
@@ -229,8 +231,8 @@ def source_profile(source: DataFrame, rules: RuleSet, keys: Sequence[str] = KEY,
     by = by or {}
     df = with_scope(source, rules).select("*", *[c.alias(n) for n, c in by.items()])
     if scoped_only:
-        df = df.where(key_present(keys) & (F.col("_scope") != 0))
-    aggs = [sql_agg("count(1)", "n_src"), sql_agg("count_if(_scope = 0)", "n_uncovered")]
+        df = df.where(key_present(keys)).where(any_rule_sql())
+    aggs = [sql_agg("count(1)", "n_src"), sql_agg(f"count_if(NOT {any_rule_sql()})", "n_uncovered")]
     aggs += [sql_agg(f"count_if({in_rule_sql(i)})", f"s_{i}") for i in range(len(rules))]
     return df.groupBy(*keys, *by.keys()).agg(*aggs, *extra_aggs)
 
@@ -386,7 +388,7 @@ def compare_rule_sets(source: DataFrame, target: DataFrame, first: RuleSet, seco
                      sql_agg(f"count_if({fa} AND {fb})", f"fab_{i}")]
         aggs += [total(f"sa_{i} * fa_{i}", f"a_{i}"), total(f"sb_{i} * fb_{i}", f"b_{i}"),
                  total(f"sab_{i} * fab_{i}", f"ab_{i}")]
-    src = scoped.where("_sa != 0 OR _sb != 0").groupBy(*keys).agg(*src_cols)
+    src = scoped.where(f"{any_rule_sql('_sa')} OR {any_rule_sql('_sb')}").groupBy(*keys).agg(*src_cols)
     tgt = target.where(key_present(keys)).groupBy(*keys).agg(*tgt_cols)
     totals = src.join(tgt, list(keys), "inner").agg(*aggs)
     rows = _per_rule_rows(totals.selectExpr("*", *[

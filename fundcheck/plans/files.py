@@ -68,10 +68,11 @@ def validate_delivered_files(spark: SparkSession, source_path: str, target_path:
     """Run a validation over delivered tab-separated files and write the
     report to ``<out_dir>/report`` and the error file to ``<out_dir>/errors``.
 
-    Returns the summary.  ``out_dir`` is a new location for this run."""
+    Returns the summary.  ``out_dir`` is a new location for this run.  A file
+    that lacks a column the rules need is refused before anything is written."""
     rules = rules or DECLARED
-    source = dl.read_delimited(spark, source_path)
-    target = dl.read_delimited(spark, target_path)
+    source = dl.read_delimited(spark, source_path, required=dl.REQUIRED_FIELDS)
+    target = dl.read_delimited(spark, target_path, required=dl.REQUIRED_FIELDS)
     summary = v.summarize(source, target, rules)
     write_report(rpt.report_lines(spark, summary, rules), f"{out_dir.rstrip('/')}/report")
     write_errors(rpt.error_records(v.violations(source, target, rules), rules),

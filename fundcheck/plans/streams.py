@@ -63,5 +63,6 @@ def stream_unmatched_targets(spark, base_dir):
 def stream_file_ingest(spark, base_dir):
     """Delivered files parsed and appended per feed as they land."""
     run = run_dir(spark, "stream_file_ingest")
-    jobs.ingest_stream(read_stream(spark, base_dir, "extract_lines"), f"{run}/out", f"{run}/checkpoint")
+    jobs.ingest_stream(read_stream(spark, base_dir, "extract_lines"),
+                       lambda: read_table(spark, base_dir, "extract_lines"), f"{run}/out", f"{run}/checkpoint")
     return jobs.read_ingested(spark, f"{run}/out")

@@ -21,6 +21,8 @@ rejoined.  Tokenising is one JVM regular expression per line.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,14 +52,41 @@ CLOSED_QUOTED = r'^"(?:[^"]++|"")*+"'
 QUOTED_BODY = r'^"((?:[^"]++|"")*+)'
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
+class HeaderError(ValueError):
+    """A delivered file whose header lacks a required column."""
+
+
+def _layouts(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files at ``path``, those with one header line together."""
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"))
+    first = lines.where("block = 0 AND trim(value) != ''").groupBy("file").agg(
+        F.min_by("value", "place").alias("header"))
+    # One short row for each file, as many as the reader lists itself.
+    found = first.groupBy("header").agg(F.array_sort(F.collect_list("file")).alias("files")).collect()
+    return sorted([unquote(f) for f in row.files] for row in found)
+
+
+def read_delimited(spark: SparkSession, path: str, sep: str = "\t", required: Sequence[str] = ()) -> DataFrame:
     """Delimited text with a header row, all columns strings, ``"`` as quote
-    and escape.  Empty fields read as NULL and surrounding spaces are kept."""
-    return (spark.read.option("header", "true").option("sep", sep)
-            .option("quote", '"').option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .option("mode", "PERMISSIVE")
-            .csv(path))
+    and escape.  Empty fields read as NULL and surrounding spaces are kept.
+
+    Each file in a folder is read by its own header; columns that it lacks are
+    NULL.  Files without one of the ``required`` columns raise
+    :class:`HeaderError`."""
+    reader = (spark.read.option("header", "true").option("sep", sep)
+              .option("quote", '"').option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+              .option("mode", "PERMISSIVE"))
+    whole = reader.csv(path)
+    layouts = _layouts(spark, path) if len(whole.inputFiles()) > 1 else []
+    parts = [(files[0], reader.csv(files)) for files in layouts] or [(path, whole)]
+    for file, part in parts:
+        missing = [c for c in required if c not in part.columns]
+        if missing:
+            raise HeaderError(f"{file} lacks the columns {', '.join(missing)}")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [part for _, part in parts])
 
 
 def _text(line: Column) -> Column:
@@ -100,14 +129,16 @@ def with_headers(records: DataFrame, heads: DataFrame) -> DataFrame:
     return records.join(small, "file_name", "left")
 
 
-def parse_lines(lines: DataFrame, fields: Sequence[str] = PAYMENT_FIELDS) -> DataFrame:
+def parse_lines(lines: DataFrame, fields: Sequence[str] = PAYMENT_FIELDS,
+                heads: DataFrame | None = None) -> DataFrame:
     """One row per data record: ``feed, file_name, line_no``, the named
     fields (NULL when the header lacks the name) and the parse measures
     ``n_fields``, ``n_header``, ``open_quote`` and the original ``line``.
 
-    Every field is unescaped once (one ``transform`` over the field array)
+    ``heads`` gives the files' headers (see :func:`headers`) if ``lines`` may
+    not hold them.  Every field is unescaped once (one ``transform`` over the field array)
     and the named fields are then picked by their position in the header."""
-    recs = with_headers(tokenized(lines), headers(lines))
+    recs = with_headers(tokenized(lines), headers(lines) if heads is None else heads)
     header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
     staged = recs.select("feed", "file_name", "line_no", "line", "n_fields", "open_quote",
                          header.alias("_header"), F.transform("raw", field_value).alias("_vals"))

@@ -15,7 +15,7 @@ replayed batch that is already complete is skipped, so nothing is lost,
 repeated, overwritten or deleted.
 
 The static source extract is reduced once to what the stream needs (scope
-bitmask per row, or per-key scope counts) and written to the run folder, so
+mask per row, or per-key scope counts) and written to the run folder, so
 micro-batches join a small, already-materialised table instead of
 recomputing it.  No watermark drops late rows: state is bounded by
 ``rules x windows`` for windowed counts and by distinct rows for
@@ -26,7 +26,7 @@ guaranteed).
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +37,7 @@ from fundcheck.operators.validate import (
     VIOLATION_COLUMNS,
     _flag,
     _rule_no,
+    any_rule_sql,
     rule_hits,
     with_scope,
     source_profile,
@@ -71,7 +72,7 @@ def validate_stream(target_stream: DataFrame, source: DataFrame, rules: RuleSet,
     scoped = materialize(
         with_scope(source.where(key_present(keys)), rules).select(
             *keys, F.col("AccountFunding").alias("source_funding"), "_scope")
-        .where(F.col("_scope") != 0), f"{work}/scoped_source")
+        .where(any_rule_sql()), f"{work}/scoped_source")
     t = target_stream.where(key_present(keys) & F.col("AccountFunding").isNotNull()).select(
         *keys, "TransactionCategory", "TransactionType", F.col("AccountFunding").alias("target_funding"))
     flagged = t.join(scoped, list(keys), "inner").select("*", F.explode(_hits(rules)).alias("rule_no"))
@@ -156,8 +157,12 @@ def unmatched_stream(target_stream: DataFrame, source: DataFrame, out: str, chec
                   .option("path", out).option("checkpointLocation", checkpoint).outputMode("append"))
 
 
-def ingest_stream(lines_stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Parse delivered files as they land (each file arrives whole).
+def ingest_stream(lines_stream: DataFrame, landed: Callable[[], DataFrame], out: str, checkpoint: str) -> None:
+    """Parse delivered files as their lines land.
+
+    ``landed`` reads all lines that have landed so far.  Every batch looks up
+    its files' headers there, since a file may be spread over many batches; a
+    file's first line has to land no later than the others.
 
     Per micro-batch, records go to ``<out>/<feed>/batch=<id>`` and malformed
     lines to ``<out>/quarantine/batch=<id>``; a replayed batch whose folders
@@ -165,7 +170,7 @@ def ingest_stream(lines_stream: DataFrame, out: str, checkpoint: str) -> None:
     root = out.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = dl.parse_lines(batch).persist()
+        parsed = dl.parse_lines(batch, heads=dl.headers(landed())).persist()
         try:
             for feed in ("source", "target"):
                 committed.write_batch(dl.records(parsed.where(F.col("feed") == feed)),

@@ -5,6 +5,7 @@ The delivered lines below, malformed ones included, are made up for the tests.
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fundcheck.operators import report as rpt
@@ -139,3 +140,22 @@ def test_command_line_end_to_end(spark, tmp_path):
     assert report[3].startswith("3                   |1                   |") and report[3].endswith("|Convenience")
     errors = _read_text(tmp_path / "run" / "errors").split("\n")
     assert errors[1].startswith("3|P1|001|TXN001ZPYN000001A|F.D.X99.01|F.D.000.01|X99|AccountFunding")
+
+
+def test_command_line_reads_folders_with_several_layouts(spark, tmp_path):
+    from fundcheck.__main__ import main
+
+    for feed, code in (("source", "000"), ("target", "X99")):
+        folder = tmp_path / feed
+        folder.mkdir()
+        (folder / "a 1.tsv").write_text(HEADER + f"\nP1\t001\tTXN001ZPYN000001A\tD\tRECUR\tF.D.{code}.01\t1.00\t2026-01-05\n")
+        (folder / "b.tsv").write_text(SWAPPED + f"\n002\tP2\tTXN001ZPYN000001A\tD\tRECUR\t1.00\tF.D.{code}.01\t2026-01-05\tnote\n")
+    assert main(["--source", str(tmp_path / "source"), "--target", str(tmp_path / "target"),
+                 "--out", str(tmp_path / "run")]) == 0
+    errors = _read_text(tmp_path / "run" / "errors").split("\n")
+    assert sorted(e[:8] for e in errors[1:] if e) == ["3|P1|001", "3|P2|002"]
+    (tmp_path / "target" / "c.tsv").write_text("PayeeID\tPaymentID\nP1\t001\n")
+    with pytest.raises(dl.HeaderError, match="c.tsv lacks the columns TransactionCode"):
+        main(["--source", str(tmp_path / "source"), "--target", str(tmp_path / "target"),
+              "--out", str(tmp_path / "run2")])
+    assert not (tmp_path / "run2").exists()

@@ -51,3 +51,14 @@ def test_no_python_in_file_parsing(spark, sf0001):
 def test_current_state_has_no_window(spark, sf0001):
     plan = _physical(profiling.upsert_current_target(spark, sf0001))
     assert "Window" not in plan
+
+
+def test_single_checks_test_the_target_before_the_shuffle(spark, sf0001):
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = validation.check_special(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    below = plan[plan.rindex("Exchange"):]
+    assert "split_part" in below or "element_at" in below or "StringSplitSQL" in below, plan

@@ -55,5 +55,5 @@ def test_counts_equal_rows_and_laws_hold(spark, src_rows, tgt_rows):
 @given(st.lists(row, max_size=8))
 def test_declared_scopes_are_disjoint(spark, src_rows):
     src = frame(spark, src_rows)
-    masks = src.select(v.scope_mask(declared_rules()).alias("m")).collect()
-    assert all(bin(r.m).count("1") <= 1 for r in masks)
+    masks = v.with_scope(src, declared_rules(), "m").collect()
+    assert all(r.m.count("1") <= 1 and len(r.m) == 11 for r in masks)

@@ -2,9 +2,11 @@
 
 import pytest
 
+from fundcheck.operators import validate
 from fundcheck.operators.rules import (
     PAYMENT_CATALOG,
     CatalogError,
+    RuleSet,
     as_run_rules,
     declared_rules,
     overlapping_rules,
@@ -13,6 +15,7 @@ from fundcheck.operators.rules import (
     rule_from_catalog,
     rules_from_table,
 )
+from tests.rows import frame, payment
 
 
 def test_phrases():
@@ -74,3 +77,16 @@ def test_catalog_size_is_bounded(spark):
                                      "last_char string")
     with pytest.raises(CatalogError):
         rules_from_table(df, max_rules=3)
+
+
+def test_a_catalog_of_seventy_rules(spark):
+    # Rule i selects type Ti and expects code C0i.
+    rules = RuleSet("many", tuple(
+        rule_from_catalog(i, f"r{i}", f"C{i:02}", f"T{i}", "RECUR", "", "", "", "") for i in range(1, 71)))
+    rows = [payment(pid=str(i), ttype=f"T{i}", funding=f"F.D.C{i:02}") for i in range(1, 71)]
+    wrong = [payment(pid=str(i), ttype=f"T{i}", funding="F.D.C01") for i in range(1, 71)]
+    failed = {r.Testcase_number: r.Failed_record_count
+              for r in validate.summarize(frame(spark, rows), frame(spark, wrong), rules).collect()}
+    assert failed == {1: 0} | {i: 1 for i in range(2, 71)}
+    found = validate.violations(frame(spark, rows), frame(spark, wrong), rules).collect()
+    assert sorted((r.rule_no, r.PaymentID) for r in found) == [(i, str(i)) for i in range(2, 71)]

@@ -9,6 +9,7 @@ from fundcheck.operators import validate as v
 from fundcheck.operators.pairing import PAYMENT_COLUMNS
 from fundcheck.operators.rules import declared_rules
 from fundcheck.sources import committed
+from fundcheck.sources import delimited as dl
 from fundcheck.streaming import jobs
 from tests.compare import normalise
 from tests.rows import frame, payment
@@ -115,8 +116,8 @@ def test_file_ingest_restart(spark, tmp_path):
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
 
     def run():
-        jobs.ingest_stream(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-                           .parquet(f"{landing}/*"), out, ck)
+        jobs.ingest_stream(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*"),
+                           lambda: spark.read.schema(schema).parquet(f"{landing}/*"), out, ck)
 
     run()
     land("b", "target", "t1.tsv", [header, "P1\t1\tC\tA\tRECUR\tF.D.R01"])
@@ -159,3 +160,19 @@ def test_running_summary_restarts_from_state(spark, tmp_path):
         "Testcase_number", "Total_Records_Count", "Failed_record_count", "Passed_record_count", "Test_Status")
     assert _bag(committed.read_latest(spark, out)) == _bag(expected)
     assert len(committed.committed(spark, out)) == 2
+
+
+def test_file_ingest_of_one_file_over_several_batches(spark, tmp_path):
+    landing = tmp_path / "lines"
+    texts = ["PaymentID\tPayeeID\tTransactionCode", "1\tP1\tA", "2\tP2\tB", "3\tP3\tC"]
+    rows = [("source", "s1.tsv", i, t) for i, t in enumerate(texts, 1)]
+    for part in (rows[:2], rows[2:]):
+        (spark.createDataFrame(part, "feed string, file_name string, line_no long, line string")
+         .coalesce(1).write.mode("append").parquet(str(landing)))
+    lines = spark.read.parquet(str(landing))
+    jobs.ingest_stream(spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(str(landing)),
+                       lambda: spark.read.parquet(str(landing)), str(tmp_path / "out"), str(tmp_path / "ck"))
+    got = jobs.read_ingested(spark, str(tmp_path / "out"))
+    assert len(committed.committed(spark, str(tmp_path / "out" / "source"))) == 2
+    assert _bag(got) == _bag(dl.records(dl.parse_lines(lines)))
+    assert {(r.PayeeID, r.PaymentID) for r in got.collect()} == {("P1", "1"), ("P2", "2"), ("P3", "3")}
