@@ -12,23 +12,43 @@ from pyspark.sql import functions as F
 from fundcheck.llm.tables import saved
 
 
+#: Links that a task contracts at once.
+LINKS_AT_ONCE = 500_000
+
+
+def _roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links as links from each node to the smallest one that they lead to."""
+    nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = place.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while True:
+        before = root.copy()
+        low = np.minimum(root[a], root[b])
+        np.minimum.at(root, root[a], low)
+        np.minimum.at(root, root[b], low)
+        root = root[root]
+        if (root == before).all():
+            break
+    own = np.flatnonzero(root != np.arange(len(nodes)))
+    return nodes[own], nodes[root[own]]
+
+
 def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch's links as links to the smallest node that they lead to."""
+    """The links of a task, some at a time, contracted among themselves."""
+    held = np.zeros((2, 0), np.int64)
     for batch in batches:
-        a, b = (np.asarray(batch.column(k)) for k in (0, 1))
-        nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
-        a, b = place.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while True:
-            before = root.copy()
-            low = np.minimum(root[a], root[b])
-            np.minimum.at(root, root[a], low)
-            np.minimum.at(root, root[b], low)
-            root = root[root]
-            if (root == before).all():
-                break
-        own = np.flatnonzero(root != np.arange(len(nodes)))
-        yield pa.RecordBatch.from_arrays([pa.array(nodes[own]), pa.array(nodes[root[own]])], ["a", "b"])
+        held = np.concatenate([held, [np.asarray(c) for c in batch.columns]], axis=1)
+        if held.shape[1] >= LINKS_AT_ONCE:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in _roots(*held)], ["a", "b"])
+            held = held[:, :0]
+    yield pa.RecordBatch.from_arrays([pa.array(c) for c in _roots(*held)], ["a", "b"])
+
+
+def _settled(stars: DataFrame) -> bool:
+    """Whether each node has one link to a smaller node, which has none."""
+    return not (stars.selectExpr("stack(2, a, 1, b, 0) as (node, up)")
+                .groupBy("node").agg(F.sum("up").alias("ups"), F.min("up").alias("least"))
+                .where("ups > 1 or ups = 1 and least = 0").count())
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -41,19 +61,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     smallest.  The number of rounds grows with the logarithm of the longest
     path, and no round makes more links than there were.
     """
-    def contracted(df: DataFrame) -> DataFrame:
-        return df.mapInArrow(_contract, "a long, b long").distinct()
-
-    stars = saved(contracted(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))))
-    state = None
-    while True:
-        both = stars.union(stars.select(F.col("b"), F.col("a")))
+    stars = saved(links.select("a", "b").mapInArrow(_contract, "a long, b long"))
+    while not _settled(stars):
+        both = stars.union(stars.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        stars = saved(contracted(larger.join(least, "a").where("b <> least").select("b", "least")
-                                 .union(least)).toDF("a", "b"))
-        now = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        state = now
+        # A node's link to its least neighbour stays; the others move there.
+        stars = saved(larger.join(least, "a").select(F.expr("if(b = least, a, b)").alias("a"), F.col("least").alias("b"))
+                      .distinct())
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("component"))

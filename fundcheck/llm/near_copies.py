@@ -12,8 +12,8 @@ signatures, whose differing bits bound the overlap from above, then the
 intersection of the sorted sets themselves.
 
 Members of large groups of near copies would meet in all pairs.  A first pass
-therefore compares each set only with its neighbours in the tile, and the
-second pass only compares sets that the links so far do not connect.
+therefore compares each set only with a few others of the tile, and the second
+pass only compares sets that the links so far do not connect.
 """
 
 from __future__ import annotations
@@ -46,6 +46,11 @@ MOST_COMMON = 500_000
 #: One in so many tiles takes part in the first pass; near copies share many.
 FIRST_PASS_TILES = 8
 
+#: In the first pass, a set is also compared with the last one before it whose
+#: number has none of these bits, and such sets with the next rarer kind: links
+#: then lead through large groups in a few steps.
+STOPS = (0xF, 0xFF, 0xFFF, 0xFFFF)
+
 #: Documents up to which their ids are broadcast to fetch their texts.
 MOST_BROADCAST = 1_000_000
 
@@ -123,19 +128,28 @@ def _tile_pairs(all_pairs: bool, percent: int):
 
         def sweep(tile: np.ndarray) -> None:
             element, size, node, group, *bits = tile
-            for step in range(1, len(element)):
-                near = np.flatnonzero((element[step:] == element[:-step])
-                                      & (100 * size[:-step] >= percent * size[step:]))
-                if not len(near):
-                    break
-                near = near[group[near] != group[near + step]]
-                differing = sum(np.bitwise_count((b[near] ^ b[near + step]).view(np.uint64)).astype(np.int64) for b in bits)
-                sizes = size[near] + size[near + step]
+
+            def compare(a: np.ndarray, b: np.ndarray) -> int:
+                near = (element[a] == element[b]) & (100 * size[a] >= percent * size[b])
+                in_band = int(near.sum())
+                near &= group[a] != group[b]
+                a, b = a[near], b[near]
+                differing = sum(np.bitwise_count((x[a] ^ x[b]).view(np.uint64)).astype(np.int64) for x in bits)
+                sizes = size[a] + size[b]
                 most = (sizes - differing) // 2
-                near = near[100 * most >= percent * (sizes - most)]
-                found.append(np.stack([node[near], node[near + step]], axis=1))
-                if not all_pairs:
-                    break
+                near = 100 * most >= percent * (sizes - most)
+                found.append(np.stack([node[a[near]], node[b[near]]], axis=1))
+                return in_band
+
+            place, step = np.arange(len(node)), 1
+            while step < len(node) and compare(place[:-step], place[step:]) and all_pairs:
+                step += 1
+            if not all_pairs:
+                for bits_set in STOPS:
+                    stop = np.maximum.accumulate(np.where(node & bits_set == 0, place, -1))
+                    b = place[1:][node[1:] & (bits_set >> 4) == 0]
+                    b = b[stop[b - 1] >= 0]
+                    compare(stop[b - 1], b)
 
         def distinct_pairs() -> np.ndarray:
             pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
@@ -232,7 +246,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     grouped = tiles.join(joined, "node", "left").withColumn("group", F.coalesce("component", "node"))
     second = links(tile_pairs(with_bits(grouped), True))
     if not second.isEmpty():
-        joined = connected_components(first.union(second))
+        joined = connected_components(joined.toDF("a", "b").union(second))
 
     # Components of sets become components of documents.
     placed = described.join(joined, "node", "left").select(
@@ -266,9 +280,8 @@ def verified_links(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, words:
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array([s.tobytes() for s in found], pa.binary())], ["node", "elements"])
 
-    wanted = saved(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-                   .join(nodes.select("node", "id"), "node"))
-    if wanted.count() <= MOST_BROADCAST:
+    wanted = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "id"), "node")
+    if 2 * likely.count() <= MOST_BROADCAST:
         wanted = F.broadcast(wanted)
     elements = saved(texts.join(wanted, "id").select("node", "text").mapInArrow(sets, "node long, elements binary"))
 
