@@ -43,8 +43,8 @@ LEAST_BITS, MOST_BITS = 256, 1 << 16
 COMMON = 16
 MOST_COMMON = 500_000
 
-#: One in so many tiles takes part in the first pass; near copies share many.
-FIRST_PASS_TILES = 8
+#: How far back in a tile the first pass looks for a set that may be similar.
+FIRST_PASS_STEPS = 16
 
 #: In the first pass, a set is also compared with the last one before it whose
 #: number has none of these bits, and such sets with the next rarer kind: links
@@ -129,9 +129,11 @@ def _tile_pairs(all_pairs: bool, percent: int):
         def sweep(tile: np.ndarray) -> None:
             element, size, node, group, *bits = tile
 
-            def compare(a: np.ndarray, b: np.ndarray) -> int:
+            def compare(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, bool]:
+                """Those of ``b`` that may be similar to their ``a``, and
+                whether any pair lies in one size band."""
                 near = (element[a] == element[b]) & (100 * size[a] >= percent * size[b])
-                in_band = int(near.sum())
+                in_band = bool(near.any())
                 near &= group[a] != group[b]
                 a, b = a[near], b[near]
                 differing = sum(np.bitwise_count((x[a] ^ x[b]).view(np.uint64)).astype(np.int64) for x in bits)
@@ -139,17 +141,23 @@ def _tile_pairs(all_pairs: bool, percent: int):
                 most = (sizes - differing) // 2
                 near = 100 * most >= percent * (sizes - most)
                 found.append(np.stack([node[a[near]], node[b[near]]], axis=1))
-                return in_band
-
-            place, step = np.arange(len(node)), 1
-            while step < len(node) and compare(place[:-step], place[step:]) and all_pairs:
-                step += 1
-            if not all_pairs:
-                for bits_set in STOPS:
-                    stop = np.maximum.accumulate(np.where(node & bits_set == 0, place, -1))
-                    b = place[1:][node[1:] & (bits_set >> 4) == 0]
-                    b = b[stop[b - 1] >= 0]
-                    compare(stop[b - 1], b)
+                return b[near], in_band
+
+            place, step, in_band = np.arange(len(node)), 1, True
+            if all_pairs:
+                while in_band and step < len(node):
+                    in_band, step = compare(place[:-step], place[step:])[1], step + 1
+                return
+            alone = np.ones(len(node), bool)
+            while in_band and step < min(len(node), FIRST_PASS_STEPS + 1):
+                b = place[step:][alone[step:]]
+                linked, in_band = compare(b - step, b)
+                alone[linked], step = False, step + 1
+            for mask in STOPS:
+                stop = np.maximum.accumulate(np.where(node & mask == 0, place, -1))
+                b = place[1:][node[1:] & (mask >> 4) == 0]
+                b = b[stop[b - 1] >= 0]
+                compare(stop[b - 1], b)
 
         def distinct_pairs() -> np.ndarray:
             pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
@@ -240,8 +248,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     tile_pairs = lambda df, every: in_order(df).mapInArrow(_tile_pairs(every, percent), "a long, b long")
     with_bits = lambda df: df.join(nodes.select("node", *brief), "node").select(
         "element", "size", "node", "group", *brief)
-    some = tiles.where(F.pmod("element", F.lit(FIRST_PASS_TILES)) == 0).withColumn("group", F.col("node"))
-    first = links(tile_pairs(with_bits(some), False))
+    first = links(tile_pairs(with_bits(tiles.withColumn("group", F.col("node"))), False))
     joined = connected_components(first)
     grouped = tiles.join(joined, "node", "left").withColumn("group", F.coalesce("component", "node"))
     second = links(tile_pairs(with_bits(grouped), True))
