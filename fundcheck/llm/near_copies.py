@@ -36,7 +36,7 @@ PERCENT = 80
 
 #: Least and most bits of a signature; between them, it has one or two for each
 #: element.  Each bit is the parity of the elements that fall on it.
-LEAST_BITS, MOST_BITS = 256, 1 << 16
+LEAST_BITS, MOST_BITS = 512, 1 << 16
 
 #: Documents in which an element is common, and how many common elements the
 #: order knows at most.  Both only affect speed.
