@@ -3,13 +3,17 @@
 A string near a word like ``key`` or ``credential`` is suspicious if nothing
 around it explains it.  What explains it is measured with zstandard: the bytes
 that the string adds to a frame primed with common identifiers and with the
-text around it.  Words and names compress well; keys hardly at all.
+text around it, against those of random characters of its kind.  Words and
+names add fewer; keys do not.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,19 +49,40 @@ IDENTIFIERS = b""" access_key api_key authorization bearer client_id client_secr
 NEAR = 40
 #: Characters of text on each side that prime the compressor.
 AROUND = 400
-#: Added bytes for each character, from which a string is reported.  Names made
-#: of known words stay below, random letters and digits above.
+#: Share of the bytes that random characters would add, from which a string is
+#: reported.  Names made of known words stay below, keys in any alphabet above.
 NOVELTY = 0.8
 
 
-def novelty(value: str, around: str) -> float:
+def _added_bytes(value: str, around: str) -> int:
     """The compressed bytes that ``value`` adds to a frame which already knows
-    the identifiers and ``around``, for each of its characters."""
+    the identifiers and ``around``."""
     import zstandard
 
     known = zstandard.ZstdCompressionDict(IDENTIFIERS + around.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     press = zstandard.ZstdCompressor(level=3, dict_data=known, write_content_size=False, write_checksum=False)
-    return (len(press.compress(value.encode())) - len(press.compress(b""))) / len(value)
+    return len(press.compress(value.encode())) - len(press.compress(b""))
+
+
+def _alphabet(value: str) -> str:
+    """The characters that ``value`` is drawn from: digits, letters of each case
+    that it has (up to F if none is later) and its own other characters."""
+    used = set(value)
+    cases = [letters[:6] if used.isdisjoint(letters[6:]) else letters
+             for letters in (ascii_lowercase, ascii_uppercase) if not used.isdisjoint(letters)]
+    return "".join([digits, *cases, *sorted(used.difference(digits, ascii_lowercase, ascii_uppercase))])
+
+
+@lru_cache(maxsize=1 << 14)
+def _random_bytes(length: int, alphabet: str) -> int:
+    """The compressed bytes that ``length`` random characters add."""
+    return _added_bytes("".join(random.Random(length).choices(alphabet, k=length)), "")
+
+
+def novelty(value: str, around: str) -> float:
+    """The compressed bytes that ``value`` adds to what is known, as a share of
+    those that a random string of its length and alphabet would add."""
+    return _added_bytes(value, around) / _random_bytes(len(value), _alphabet(value))
 
 
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
