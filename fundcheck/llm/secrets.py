@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -45,7 +46,8 @@ IDENTIFIERS = b""" access_key api_key authorization bearer client_id client_secr
  abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 00000000000000000000000000000000
  http://www.example.com/index.html https:// .com/ .org/ 2020-01-01 2025-12-31T00:00:00 """
 
-#: Characters between a sensitive word and a string that still count as near.
+#: Characters between a string and a sensitive word, before or after it, that
+#: still count as near.
 NEAR = 40
 #: Characters of text on each side that prime the compressor.
 AROUND = 400
@@ -90,17 +92,15 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     then by kind.  Novel strings never overlap a known form."""
     found = [(m.start(), m.end(), kind) for kind, (pattern, group, least) in KINDS.items()
              for m in pattern.finditer(text) if len(m[group]) >= least]
-    known, seen = list(found), set()
-    for word in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, max(0, word.start() - 1), min(len(text), word.end() + NEAR + 256)):
-            start, end = m.span()
-            if start > word.end() + NEAR or start in seen:
-                continue
-            seen.add(start)
-            if any(start < b and a < end for a, b, _ in known):
-                continue
-            if novelty(m[0], text[max(0, start - AROUND):start] + text[end:end + AROUND]) >= NOVELTY:
-                found.append((start, end, NOVEL))
+    known, words = list(found), [m.span() for m in SENSITIVE.finditer(text)]
+    word_ends = [end for _, end in words]
+    for m in CANDIDATE.finditer(text) if words else ():
+        start, end = m.span()
+        k = bisect_left(word_ends, start - NEAR)  # the first word that does not end too early
+        if k == len(words) or words[k][0] > end + NEAR or any(start < b and a < end for a, b, _ in known):
+            continue
+        if novelty(m[0], text[max(0, start - AROUND):start] + text[end:end + AROUND]) >= NOVELTY:
+            found.append((start, end, NOVEL))
     order = [*KINDS, NOVEL]
     return sorted(found, key=lambda x: (x[0], order.index(x[2]), x[1]))
 
