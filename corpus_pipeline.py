@@ -13,7 +13,7 @@ from fundcheck.llm import bpe, curriculum, languages
 from fundcheck.llm.exact_copies import exact_copies
 from fundcheck.llm.jobs import rank_file
 from fundcheck.llm.near_copies import near_copies
-from fundcheck.llm.tables import saved
+from fundcheck.llm.tables import ascii_lower, saved
 from fundcheck.operators.joins import bounded_broadcast
 from fundcheck.session import run_dir
 from fundcheck.sources.tables import read_table
@@ -27,18 +27,32 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with equal texts, the one with the largest id.  Rows
-    without an id stay."""
-    copies = saved(exact_copies(docs).where("not kept").select(F.col("doc_id").alias("copy_id")).distinct())
-    copies, _ = bounded_broadcast(copies, F.lit(16))
-    return docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    """Of documents with equal texts, the one with the largest id; any id is
+    larger than none.  Of rows that share that id as well, one stays."""
+    judged = exact_copies(docs).where("group_size > 1").groupBy(F.col("doc_id").alias("copy_id"), "text_sha256")
+    copies = saved(judged.agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+                   .where("not kept or rows > 1").select("copy_id", "text_sha256", "kept"))
+    digest = F.sha2(ascii_lower(F.col("text")), 256)
+    same = F.col("doc_id").eqNullSafe(F.col("copy_id")) & (digest == F.col("text_sha256"))
+    single = docs.join(bounded_broadcast(copies, F.lit(80))[0], same, "left_anti")
+    repeated = copies.where("kept")
+    if repeated.isEmpty():
+        return single
+    rows = docs.join(bounded_broadcast(repeated, F.lit(80))[0], same, "left_semi")
+    return single.union(rows.groupBy("doc_id", digest).agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id."""
-    copies = saved(near_copies(docs).where("component_id <> doc_id").select(F.col("doc_id").alias("copy_id")))
-    copies, _ = bounded_broadcast(copies, F.lit(16))
-    return docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    """Of each group of near copies, the document with the smallest id; any id
+    is smaller than none.  Ids may repeat or be missing, so the text's digest
+    is part of the key, and decides where ids do not."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
+                   F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest"))
+    copies = saved(near_copies(docs.select(key.alias("key"), "text"), "key").where("component_id <> key").select(
+        F.col("key.doc_id").alias("copy_id"), F.col("key.digest").alias("copy_digest")).distinct())
+    copies, _ = bounded_broadcast(copies, F.lit(48))
+    same = F.col("doc_id").eqNullSafe(F.col("copy_id")) & (key["digest"] == F.col("copy_digest"))
+    return docs.join(copies, same, "left_anti")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
