@@ -20,8 +20,11 @@ from fundcheck.sources.tables import read_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language; those that are empty or have no letter go."""
+    """Documents in a language; those that are empty or have no letter go, also
+    if there are no labelled texts to learn languages from."""
     model = languages.learn_languages(docs.where(~languages.held_out(F.col("doc_id"))))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = languages.predict_languages(docs, model, language_name="language found", score_name="language score")
     return judged.where(F.col("language found") != languages.UNDETERMINED).select(*docs.columns)
 

@@ -14,6 +14,11 @@ def kept(spark, stage, rows):
     return sorted(((r.doc_id, r.text) for r in stage(spark, docs, "").collect()), key=str)
 
 
+def test_documents_without_labels_stay(spark):
+    rows = [(1, "a text"), (2, "12 + 3!"), (3, None), (4, ""), (5, "日本語"), (None, "\n1\né")]
+    assert kept(spark, corpus_pipeline.known_languages, rows) == sorted([rows[0], rows[4], rows[5]], key=str)
+
+
 def test_exact_copies_with_repeated_and_missing_ids(spark):
     rows = [(7, "A"), (7, "B"), (9, "a"), (None, "B"), (None, "C"), (None, "C"), (None, "D"), (3, "E"), (3, "E")]
     assert kept(spark, corpus_pipeline.without_exact_copies, rows) == sorted(
