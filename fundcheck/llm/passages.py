@@ -6,7 +6,10 @@ a phrase.  Equal windows have equal anchors, so phrases only have to be
 compared with others of their anchor.  Equal phrases are reduced to their first
 occurrence before anything else.  The different phrases of an anchor meet in a
 shard with a full-text index (:mod:`fundcheck.llm.fm_index`), where backward
-search finds the earliest place of each of their windows.
+search finds the earliest place of each of their windows.  Anchors with too many
+phrases for a shard are compared window by window: equal windows are reduced to
+their earliest place where they are read, so a passage that many documents
+share with different surroundings is one row.
 """
 
 from __future__ import annotations
@@ -32,8 +35,10 @@ ANCHOR = 5
 #: Phrases in one shard's index, about.
 SHARD_PHRASES = 10_000
 #: Different phrases from which an anchor is too frequent for one shard; its
-#: windows are then dealt to shards one by one.
+#: windows are then grouped one by one.
 FREQUENT = 2_000
+#: Parts in which the occurrences of a window are joined with its earliest place.
+PARTS = 64
 
 ALL = -1  # every window of a phrase occurs earlier
 
@@ -96,31 +101,43 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     # First occurrences of phrases that share their anchor with others.
     rivals = firsts.where("phrases > 1")
-    wanted = rivals.groupBy(F.col("first").alias("id")).agg(F.collect_list(
-        F.struct("phrase", (F.col("phrases") > FREQUENT).alias("frequent"))).alias("wanted"))
-    wanted, _ = bounded_broadcast(wanted, 9 * F.size("wanted") + 16)
-    shards = max(1, -(-rivals.count() // SHARD_PHRASES))
+    frequent = F.col("phrases") > FREQUENT
+
+    def chosen(phrases: DataFrame) -> DataFrame:
+        """Texts with those of the phrases that they are the first to hold."""
+        wanted = phrases.groupBy(F.col("first").alias("id")).agg(F.collect_list("phrase").alias("wanted"))
+        wanted, _ = bounded_broadcast(wanted, 8 * F.size("wanted") + 16)
+        return texts.join(wanted, "id").select("id", "text", "wanted")
+
+    shards = max(1, -(-rivals.where(~frequent).count() // SHARD_PHRASES))
+
+    def found(part: pa.RecordBatch) -> Iterator[tuple]:
+        """Id, words, anchor, phrase, first word and number of windows of each
+        wanted phrase."""
+        for id_, wanted, (words, anchor, whole, first, count) in zip(
+                part.column(0).to_pylist(), part.column(2).to_pylist(), _phrases(part.column(1), window)):
+            once = np.sort(np.unique(whole, return_index=True)[1])
+            for k in once[np.isin(whole[once], np.array(wanted, np.int64))].tolist():
+                yield id_, words, int(anchor[k]), int(whole[k]), int(first[k]), int(count[k])
 
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches, 1):
-            rows = []
-            for id_, chosen, (words, anchor, whole, first, count) in zip(
-                    part.column(0).to_pylist(), part.column(2).to_pylist(), _phrases(part.column(1), window)):
-                frequent = {c["phrase"]: c["frequent"] for c in chosen}
-                for k in np.sort(np.unique(whole, return_index=True)[1]).tolist():
-                    alone = frequent.get(int(whole[k]))
-                    if alone is None:
-                        continue
-                    pieces = range(count[k]) if alone else (0,)
-                    for piece in pieces:
-                        begin = int(first[k]) + piece
-                        run = words[begin:begin + (window if alone else count[k] + window - 1)]
-                        key = int(shingles.window_hashes(run, window)[0].view(np.int64)) if alone else int(anchor[k])
-                        rows.append((key % shards, int(whole[k]), id_, begin, piece, run.tobytes()))
-            columns = zip(*rows) if rows else [[]] * 6
+            rows = [(anchor % shards, phrase, id_, first, words[first:first + count + window - 1].tobytes())
+                    for id_, words, anchor, phrase, first, count in found(part)]
+            columns = zip(*rows) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, (
-                pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                ["shard", "phrase", "id", "begin", "piece", "words"])
+                pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
+                ["shard", "phrase", "id", "begin", "words"])
+
+    def fetch_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(batches, 1):
+            rows = [(anchor, int(key), phrase, id_, first + piece, 1 << piece)
+                    for id_, words, anchor, phrase, first, count in found(part)
+                    for piece, key in enumerate(shingles.window_hashes(
+                        words[first:first + count + window - 1], window).view(np.int64))]
+            columns = zip(*rows) if rows else [[]] * 6
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), pa.int64()) for c in columns],
+                                             ["anchor", "window", "phrase", "id", "begin", "mask"])
 
     def compare(shard: pd.DataFrame) -> pd.DataFrame:
         # Places in the corpus as plain numbers: documents in the order of
@@ -134,14 +151,29 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         np.maximum.at(size, number, room)
         places = (np.cumsum(size) - size)[number] + begin
         earliest = earliest_matches(runs, places, window)
-        masks = [int(sum(1 << (j + piece) for j in np.flatnonzero(e < p + np.arange(len(e))).tolist()))
-                 for e, p, piece in zip(earliest, places, shard["piece"])]
+        masks = [int(sum(1 << j for j in np.flatnonzero(e < p + np.arange(len(e))).tolist()))
+                 for e, p in zip(earliest, places)]
         return pd.DataFrame({"id": shard["id"], "phrase": shard["phrase"], "mask": masks})
 
-    searched = (texts.join(wanted, "id").select("id", "text", "wanted")
-                .mapInArrow(fetch, "shard long, phrase long, id long, begin long, piece long, words binary")
+    searched = (chosen(rivals.where(~frequent))
+                .mapInArrow(fetch, "shard long, phrase long, id long, begin long, words binary")
                 .groupBy("shard").applyInPandas(compare, "id long, phrase long, mask long").where("mask <> 0"))
 
+    if not rivals.where(frequent).isEmpty():
+        windows = saved(chosen(rivals.where(frequent)).mapInArrow(
+            fetch_windows, "anchor long, window long, phrase long, id long, begin long, mask long"))
+        earliest = saved(windows.groupBy("anchor", "window").agg(
+            F.min(F.struct("id", "begin")).alias("earliest"), F.count(F.lit(1)).alias("places"))
+            .where("places > 1").select("anchor", "window", "earliest"))
+        earliest, small = bounded_broadcast(earliest, F.lit(48))
+        keys = ["anchor", "window"]
+        if not small:  # a window's occurrences are spread over several tasks
+            windows = windows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS)))
+            earliest = earliest.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
+            keys.append("part")
+        later = windows.join(earliest, keys).where(F.struct("id", "begin") > F.col("earliest"))
+        searched = searched.union(later.groupBy("id", "phrase").agg(F.bit_or("mask").alias("mask")))
+
     copied, _ = bounded_broadcast(firsts.where("docs > 1").select("phrase", "first"), F.lit(16))
     repeats = occurrences.join(copied, "phrase").where("id > first").select(
         "id", "phrase", F.lit(ALL).cast("long").alias("mask"))
