@@ -21,8 +21,6 @@ LONGEST_NAME = 40
 #: A host's segments at one depth that are rarer than this share of its URLs
 #: there are variable, too.
 RAREST_NAME = 0.002
-#: Segments that templates tell apart; the rest of a path is one wildcard.
-DEEPEST = 6
 #: Labelled URLs that the share above a branch counts for.
 SMOOTHING = 5.0
 #: Standard errors by which a branch must differ from the one above it.
@@ -56,9 +54,8 @@ def match_rules(host: Column, path: Column, rules: Sequence[tuple[str, str, str]
 def _segments(path: Column) -> Column:
     """The segments of a path, variable ones as ``*``."""
     names = F.filter(F.split(path, "/"), lambda s: s != "")
-    named = F.transform(F.slice(names, 1, DEEPEST), lambda s: F.when(
+    return F.transform(names, lambda s: F.when(
         s.rlike("[0-9]") | (F.char_length(s) > LONGEST_NAME), F.lit("*")).otherwise(s))
-    return F.when(F.size(names) > DEEPEST, F.concat(named, F.array(F.lit("**")))).otherwise(named)
 
 
 def template_shares(urls: DataFrame) -> DataFrame:
