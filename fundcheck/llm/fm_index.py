@@ -78,12 +78,15 @@ class FMIndex:
         ``length`` symbols of ``text`` before it; empty if none does."""
         low, high = np.zeros(len(ends), np.int64), np.full(len(ends), len(self.suffixes))
         for back in range(1, length + 1):
-            symbols = text[ends - back]
-            low, high = self.tree.narrow(symbols, low, high)
-            shift = self.firsts[symbols] - self.bases[symbols]
-            low, high = low + shift, high + shift
+            low, high = self.extend(text[ends - back], low, high)
         return low, high
 
+    def extend(self, symbols: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The intervals of patterns with one more symbol each in front."""
+        low, high = self.tree.narrow(symbols, low, high)
+        shift = self.firsts[symbols] - self.bases[symbols]
+        return low + shift, high + shift
+
 
 def earliest_matches(texts: list[np.ndarray], places: np.ndarray, length: int) -> list[np.ndarray]:
     """For each run of ``length`` symbols in each text, the smallest place at

@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundcheck.llm import (
-    bpe, curriculum, exact_copies, languages, near_copies, nearest, pages, passages, secrets, url_filter,
+    bpe, curriculum, exact_copies, languages, near_copies, nearest, packing, pages, passages,
+    periodic, phrases, secrets, url_filter,
 )
 from fundcheck.sources.tables import read_table
 
 #: The rank file of the multilingual vocabulary.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+#: The vocabulary that sequences are packed with.
+WORD_VOCABULARY = "word_bpe_49k.json"
+
 
 def rank_file(tokenizer_dir: str | None = None) -> str:
     """The path of the multilingual vocabulary in ``tokenizer_dir``, or else in
@@ -104,3 +108,31 @@ def drop_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without passages that occur earlier."""
     kept = passages.drop_repeated_passages(read_table(spark, base_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each of ``docs`` has, the one with most periods,
+    and digests of all runs and of the text without their repeats."""
+    found = periodic.periodic_runs(docs)
+    longest = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    listed = F.transform("runs", lambda run: F.concat(F.concat_ws(
+        ",", *[run[part].cast("string") for part in ("start", "length", "period")]), F.lit("\n")))
+    return found.select("doc_id", "runs", "collapsed_text", longest.alias("longest")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
+
+
+def pack_sequences(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every piece of every document in sequences of 2048 tokens."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_VOCABULARY)
+    pieces = packing.pack_documents(read_table(spark, base_dir, "documents"), vocabulary)
+    return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
+def find_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return phrases.collocations(read_table(spark, base_dir, "documents"))
