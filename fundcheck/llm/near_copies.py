@@ -43,6 +43,13 @@ LEAST_BITS, MOST_BITS = 512, 1 << 16
 COMMON = 16
 MOST_COMMON = 500_000
 
+#: Elements that a task counts at once.
+COUNTED_AT_ONCE = 1 << 21
+
+#: Sets from which a tile is large: its largest group is then only compared with
+#: the other groups, one of their sets at a time.
+LARGE_TILE = 512
+
 #: How far back in a tile the first pass looks for a set that may be similar.
 FIRST_PASS_STEPS = 16
 
@@ -104,16 +111,25 @@ def _table(names: str, *columns: np.ndarray) -> pa.RecordBatch:
 
 
 def common_elements(texts: DataFrame, words: int) -> np.ndarray:
-    """The elements that most documents hold, sorted.  Tasks count theirs and
-    pass on those that they met twice; a count is short by one for each task at
-    most."""
+    """The elements that most documents hold, sorted.  Tasks count theirs, some
+    millions at a time, and pass on those that they met twice; a count is short by
+    one each time at most."""
+    def seen_twice(sets: list[np.ndarray]) -> pa.RecordBatch:
+        every = np.sort(np.concatenate(sets))
+        firsts = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]])) if len(every) else every
+        counts = np.diff(np.append(firsts, len(every)))
+        return _table("element seen", every[firsts[counts > 1]].view(np.int64), counts[counts > 1])
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = [s for part in _slices(batches, 0) for s in shingle_sets(part.column(0), words)]
+        sets, held = [], 0
+        for part in _slices(batches, 0):
+            sets += shingle_sets(part.column(0), words)
+            held += sum(map(len, sets[-part.num_rows:]))
+            if held >= COUNTED_AT_ONCE:
+                yield seen_twice(sets)
+                sets, held = [], 0
         if sets:
-            every = np.sort(np.concatenate(sets))
-            firsts = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]])) if len(every) else every
-            counts = np.diff(np.append(firsts, len(every)))
-            yield _table("element seen", every[firsts[counts > 1]].view(np.int64), counts[counts > 1])
+            yield seen_twice(sets)
 
     rows = (texts.mapInArrow(count, "element long, seen long").groupBy("element").agg(F.sum("seen").alias("seen"))
             .where(F.col("seen") >= COMMON).orderBy(F.desc("seen"), "element").limit(MOST_COMMON).select("element"))
@@ -126,8 +142,18 @@ def _tile_pairs(all_pairs: bool, percent: int):
     def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest, found = None, []
 
-        def sweep(tile: np.ndarray) -> None:
-            element, size, node, group, *bits = tile
+        def sweep(rows: np.ndarray) -> None:
+            """Compares the sets of each tile in ``rows``."""
+            if all_pairs and rows.shape[1]:
+                # Tiles of a single group have nothing left to compare.
+                first = np.flatnonzero(np.concatenate([[True], rows[0, 1:] != rows[0, :-1]]))
+                sizes = np.diff(np.append(first, rows.shape[1]))
+                groups = rows[4]
+                mixed_groups = np.minimum.reduceat(groups, first) != np.maximum.reduceat(groups, first)
+                for k in np.flatnonzero(mixed_groups & (sizes >= LARGE_TILE)).tolist():
+                    sweep_large(rows[:, first[k]:first[k] + sizes[k]])
+                rows = rows[:, np.repeat(mixed_groups & (sizes < LARGE_TILE), sizes)]
+            element, size, node, before, group, *bits = rows
 
             def compare(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, bool]:
                 """Those of ``b`` that may be similar to their ``a``, and
@@ -135,13 +161,7 @@ def _tile_pairs(all_pairs: bool, percent: int):
                 near = (element[a] == element[b]) & (100 * size[a] >= percent * size[b])
                 in_band = bool(near.any())
                 near &= group[a] != group[b]
-                a, b = a[near], b[near]
-                differing = sum(np.bitwise_count((x[a] ^ x[b]).view(np.uint64)).astype(np.int64) for x in bits)
-                sizes = size[a] + size[b]
-                most = (sizes - differing) // 2
-                near = 100 * most >= percent * (sizes - most)
-                found.append(np.stack([node[a[near]], node[b[near]]], axis=1))
-                return b[near], in_band
+                return likely(rows, a[near], b[near]), in_band
 
             place, step, in_band = np.arange(len(node)), 1, True
             if all_pairs:
@@ -159,6 +179,31 @@ def _tile_pairs(all_pairs: bool, percent: int):
                 b = b[stop[b - 1] >= 0]
                 compare(stop[b - 1], b)
 
+        def sweep_large(tile: np.ndarray) -> None:
+            size, group = tile[1], tile[4]
+            groups, counts = np.unique(group, return_counts=True)
+            largest = group == groups[counts.argmax()]
+            low = np.searchsorted(size, -(-percent * size // 100))
+            high = np.searchsorted(size, 100 * size // percent, "right")
+            for a in np.flatnonzero(~largest).tolist():
+                b = np.arange(low[a], high[a])
+                b = b[(group[b] != group[a]) & (largest[b] | (b > a))]
+                likely(tile, np.full(len(b), a), b)
+
+        def likely(rows: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            """Those of ``b`` whose signature allows a link with their ``a``.  A
+            pair that also shares the element before this one is left to that
+            element's tile."""
+            element, size, node, before, _, *bits = rows
+            differing = sum(np.bitwise_count((x[a] ^ x[b]).view(np.uint64)).astype(np.int64) for x in bits)
+            sizes = size[a] + size[b]
+            most = (sizes - differing) // 2
+            near = 100 * most >= percent * (sizes - most)
+            a, b = a[near], b[near]
+            here = (before[a] != before[b]) | (before[a] == element[a])
+            found.append(np.stack([node[a[here]], node[b[here]]], axis=1))
+            return b
+
         def distinct_pairs() -> np.ndarray:
             pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
             return pairs[pairs[:, 0] != pairs[:, 1]]
@@ -211,14 +256,17 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             firsts = [_prefix(s, common.value, percent) for s in sets]
             counts = [len(f) for f in firsts]
             if sets:
-                yield _table("element size node", np.concatenate(firsts).view(np.int64),
-                             np.repeat([len(s) for s in sets], counts), np.repeat([_node(s) for s in sets], counts))
+                # The element before each; the first is its own.
+                before = np.concatenate([np.concatenate([f[:1], f[:-1]]) for f in firsts])
+                yield _table("element size node before", np.concatenate(firsts).view(np.int64),
+                             np.repeat([len(s) for s in sets], counts), np.repeat([_node(s) for s in sets], counts),
+                             before.view(np.int64))
 
     described = saved(texts.mapInArrow(
         describe, f"id {id_type}, size long, node long, signature binary, {', '.join(f'{b} long' for b in brief)}"))
     nodes = described.where("node is not null").groupBy("node").agg(
         F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("size", "signature", *brief)])
-    tiles = texts.select("text").mapInArrow(spread, "element long, size long, node long")
+    tiles = texts.select("text").mapInArrow(spread, "element long, size long, node long, before long")
     in_order = lambda df: df.repartition("element").sortWithinPartitions("element", "size", "node")
 
     # Only elements that several sets hold are looked at again.
@@ -238,16 +286,16 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         same = np.concatenate([[False], rows[0, 1:] == rows[0, :-1], [False]])
         kept = rows[:, same[1:] | same[:-1]] if rows.shape[1] else rows
         if kept.shape[1]:
-            yield _table("element size node", *kept)
+            yield _table("element size node before", *kept)
 
-    tiles = saved(in_order(tiles).mapInArrow(shared, "element long, size long, node long"))
+    tiles = saved(in_order(tiles).mapInArrow(shared, "element long, size long, node long, before long"))
 
     def links(pairs: DataFrame) -> DataFrame:
         return saved(verified_links(texts, nodes, pairs.distinct(), words, percent))
 
     tile_pairs = lambda df, every: in_order(df).mapInArrow(_tile_pairs(every, percent), "a long, b long")
     with_bits = lambda df: df.join(nodes.select("node", *brief), "node").select(
-        "element", "size", "node", "group", *brief)
+        "element", "size", "node", "before", "group", *brief)
     first = links(tile_pairs(with_bits(tiles.withColumn("group", F.col("node"))), False))
     joined = connected_components(first)
     grouped = tiles.join(joined, "node", "left").withColumn("group", F.coalesce("component", "node"))
