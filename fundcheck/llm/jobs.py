@@ -45,7 +45,8 @@ def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     placed = curriculum.training_positions(docs, keep=["doc_id"])
     return placed.select(
         "row.doc_id", "size", "source_size", "target", (F.size("positions") * F.col("size")).alias("taken"),
-        "positions").orderBy(F.expr("get(positions, 0)").asc_nulls_last())
+        "positions").orderBy(
+            F.expr("get(positions, 0)").asc_nulls_last(), F.xxhash64("doc_id"))
 
 
 def encode_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
