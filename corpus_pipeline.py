@@ -6,7 +6,7 @@ documents with the same columns; the last returns their token ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundcheck.llm import bpe, curriculum, languages
@@ -21,41 +21,50 @@ from fundcheck.sources.tables import read_table
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language; those that are empty or have no letter go, also
-    if there are no labelled texts to learn languages from."""
+    if there are no labelled texts to learn languages from.  Documents without a
+    ``lang`` get the one that their text is in."""
     model = languages.learn_languages(docs.where(~languages.held_out(F.col("doc_id"))))
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = languages.predict_languages(docs, model, language_name="language found", score_name="language score")
-    return judged.where(F.col("language found") != languages.UNDETERMINED).select(*docs.columns)
+    found = "language found"
+    while found in docs.columns or f"{found} score" in docs.columns:
+        found += " here"
+    judged = languages.predict_languages(docs, model, language_name=found, score_name=f"{found} score")
+    return judged.where(F.col(f"`{found}`") != languages.UNDETERMINED).withColumn(
+        "lang", F.coalesce("lang", F.col(f"`{found}`"))).select(*[f"`{c}`" for c in docs.columns])
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with equal texts, the one with the largest id; any id is
     larger than none.  Of rows that share that id as well, one stays."""
-    judged = exact_copies(docs).where("group_size > 1").groupBy(F.col("doc_id").alias("copy_id"), "text_sha256")
+    judged = exact_copies(docs).where("group_size > 1").groupBy("doc_id", "text_sha256")
     copies = saved(judged.agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
-                   .where("not kept or rows > 1").select("copy_id", "text_sha256", "kept"))
-    digest = F.sha2(ascii_lower(F.col("text")), 256)
-    same = F.col("doc_id").eqNullSafe(F.col("copy_id")) & (digest == F.col("text_sha256"))
-    single = docs.join(bounded_broadcast(copies, F.lit(80))[0], same, "left_anti")
+                   .where("not kept or rows > 1").select(F.struct("doc_id", "text_sha256").alias("copy"), "kept"))
+    rows = docs.select(F.struct("*").alias("row"))
+    digest = F.sha2(ascii_lower(F.col("row.text")), 256)
+    same = F.col("row.doc_id").eqNullSafe(F.col("copy.doc_id")) & (digest == F.col("copy.text_sha256"))
+    single = rows.join(bounded_broadcast(copies, F.lit(80))[0], same, "left_anti")
     repeated = copies.where("kept")
-    if repeated.isEmpty():
-        return single
-    rows = docs.join(bounded_broadcast(repeated, F.lit(80))[0], same, "left_semi")
-    return single.union(rows.groupBy("doc_id", digest).agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
+    if not repeated.isEmpty():
+        again = rows.join(bounded_broadcast(repeated, F.lit(80))[0], same, "left_semi")
+        single = single.union(again.groupBy("row.doc_id", digest).agg(F.min("row").alias("row")).select("row"))
+    return single.select("row.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, the document with the smallest id; any id
     is smaller than none.  Ids may repeat or be missing, so the text's digest
     is part of the key, and decides where ids do not."""
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
-                   F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest"))
-    copies = saved(near_copies(docs.select(key.alias("key"), "text"), "key").where("component_id <> key").select(
-        F.col("key.doc_id").alias("copy_id"), F.col("key.digest").alias("copy_digest")).distinct())
+    def key(doc_id: str, text: str) -> Column:
+        return F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("doc_id"),
+                        F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)).alias("digest"))
+
+    copies = saved(near_copies(docs.select(key("doc_id", "text").alias("key"), "text"), "key")
+                   .where("component_id <> key").select(F.col("key").alias("copy")).distinct())
     copies, _ = bounded_broadcast(copies, F.lit(48))
-    same = F.col("doc_id").eqNullSafe(F.col("copy_id")) & (key["digest"] == F.col("copy_digest"))
-    return docs.join(copies, same, "left_anti")
+    same = F.col("row.doc_id").eqNullSafe(F.col("copy.doc_id")) & (
+        key("row.doc_id", "row.text")["digest"] == F.col("copy.digest"))
+    return docs.select(F.struct("*").alias("row")).join(copies, same, "left_anti").select("row.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
