@@ -118,16 +118,22 @@ def _word_ids(description: str) -> WordIds:
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text",
-           offsets: bool = False) -> DataFrame:
+           offsets: bool = False, decoded: bool = False) -> DataFrame:
     """``id_col``, ``n_tokens`` and ``token_ids`` (little-endian unsigned
     32-bit integers) of every whole text; a null text is an empty one.
 
     With ``offsets``, ``starts`` and ``ends`` give each token's span in
     characters of the text; tokens that share a split character all span it.
+    With ``decoded``, the ids are decoded again as in :func:`decode`, by the same
+    workers.
     """
     spark = docs.sparkSession
     description = spark.sparkContext.broadcast(build_tokenizer(ranks))
     id_type = docs.schema[id_col].dataType.simpleString()
+    schema = f"`{id_col}` {id_type}, n_tokens long, token_ids binary"
+    names = [id_col, "n_tokens", "token_ids"]
+    if offsets:
+        schema, names = f"{schema}, starts array<int>, ends array<int>", [*names, "starts", "ends"]
 
     def batches(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(source, 1, SLICE_BYTES):
@@ -144,19 +150,17 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
                         for end in (0, 1)]
             yield pa.RecordBatch.from_arrays(out, names)
 
-    schema = f"`{id_col}` {id_type}, n_tokens long, token_ids binary"
-    names = [id_col, "n_tokens", "token_ids"]
-    if offsets:
-        schema, names = f"{schema}, starts array<int>, ends array<int>", [*names, "starts", "ends"]
-    return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(batches, schema)
-
+    texts = docs.select(F.col(id_col), F.col(text_col))
+    if not decoded:
+        return texts.mapInArrow(batches, schema)
+    back = _decoder(docs, ranks, 2)
+    return texts.mapInArrow(lambda source: back(batches(source)), f"{schema}, decoded binary")
 
-def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_ids") -> DataFrame:
-    """``encoded`` with ``decoded``: the joined bytes of each row's ids."""
-    from pyspark.sql.types import BinaryType, StructType
 
-    table = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
-    at = encoded.columns.index(ids_col)
+def _decoder(docs: DataFrame, ranks: dict[bytes, int], at: int):
+    """A function that adds to Arrow batches the joined bytes of the ids in
+    column ``at``."""
+    table = docs.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
 
     def batches(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = table.value.__getitem__
@@ -166,4 +170,12 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_id
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(joined, pa.binary())],
                                              [*part.schema.names, "decoded"])
 
+    return batches
+
+
+def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_ids") -> DataFrame:
+    """``encoded`` with ``decoded``: the joined bytes of each row's ids."""
+    from pyspark.sql.types import BinaryType, StructType
+
+    batches = _decoder(encoded, ranks, encoded.columns.index(ids_col))
     return encoded.mapInArrow(batches, StructType([*encoded.schema.fields]).add("decoded", BinaryType()))

@@ -53,8 +53,7 @@ def encode_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | No
     """Digests of the token ids of every document and of the text decoded from
     them."""
     ranks = bpe.read_ranks(rank_file(tokenizer_dir))
-    encoded = bpe.encode(read_table(spark, base_dir, "documents"), ranks)
-    return bpe.decode(encoded, ranks).select(
+    return bpe.encode(read_table(spark, base_dir, "documents"), ranks, decoded=True).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
