@@ -77,7 +77,7 @@ def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``token_ids`` (little-endian unsigned 32-bit
     integers) and ``text``, as decoded from the ids."""
     ranks = bpe.read_ranks(rank_file())
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+    return bpe.encode(docs, ranks, decoded=True).select(
         "doc_id", "n_tokens", "token_ids", F.decode("decoded", "UTF-8").alias("text"))
 
 
