@@ -71,17 +71,28 @@ def pair_collapsed(source: DataFrame, target: DataFrame, keys: Sequence[str] = K
     return joined.withColumn(COPIES, F.col("_ns") * F.col("_nt")).drop("_ns", "_nt")
 
 
+def _cut(df: DataFrame, count: str, size: int) -> DataFrame:
+    """Each row once for every ``size`` of its ``count``, which is then the number
+    in that part; ``_part`` numbers the parts."""
+    n = F.col(count).cast("long")
+    parts = F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / size).cast("long"))
+    cut = df.select("*", F.explode(parts).alias("_next"))
+    return cut.withColumn(count, F.least(F.lit(size).cast("long"), n - F.col("_next") * size)).withColumn(
+        "_part", F.hash("_part", "_next")).drop("_next")
+
+
 def replicate(df: DataFrame, count: str = COPIES, chunk: int = 1024) -> DataFrame:
     """Each row repeated ``count`` times, the column then dropped.
 
-    Two-level expansion (chunks, then copies within a chunk) keeps any one
-    generated array at most ``chunk`` long however large the count."""
-    n = F.col(count).cast("long")
-    chunks = F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))
-    outer = df.select("*", F.explode(chunks).alias("_chunk"))
-    size = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk)
-    inner = outer.select("*", F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_copy"))
-    return inner.drop("_chunk", "_copy", count)
+    The copies are cut into chunks first, and the chunks are dealt out to as many
+    tasks as a shuffle has, so the copies of one row are written by all of them.
+    The number of tasks is given, since merging small partitions again would put
+    the chunks of a hot row back into one."""
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = _cut(_cut(df.withColumn("_part", F.lit(0)), count, chunk * chunk), count, chunk)
+    dealt = chunks.repartition(tasks, *chunks.columns)
+    return dealt.select(*[c for c in df.columns if c != count],
+                        F.explode(F.sequence(F.lit(1).cast("long"), F.col(count))).alias("_copy")).drop("_copy")
 
 
 def join_pairs(source: DataFrame, target: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:

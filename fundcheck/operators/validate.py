@@ -55,17 +55,22 @@ def with_scope(df: DataFrame, rules: RuleSet, name: str = "_scope") -> DataFrame
     The accessed values are derived once in their own projection and the
     mask is computed over them, which keeps the generated code per row
     short and free of repeated string work."""
-    derived = derived_columns(rules)
-    # A one-row generator derives the values: filters on the mask are then
-    # evaluated over these short columns instead of being pushed down and
-    # re-expanded into one long predicate over the raw text.
-    fields = ", ".join(f"{sql} AS {quote_name(n)}" for n, sql in derived.items())
-    staged = df.select("*", F.expr(f"inline(array(struct({fields})))")) if derived else df
+    staged = _with_tested_values(df, rules)
     parts = [f"CASE WHEN {r.scope_test_sql()} THEN '1' ELSE '0' END" for r in rules]
     mask = F.expr(f"concat({', '.join(parts)})" if parts else "''")
     return staged.select(*[F.col(c) for c in df.columns], mask.alias(name))
 
 
+def _with_tested_values(df: DataFrame, rules: RuleSet) -> DataFrame:
+    """``df`` with each value that the scopes test in a column of its own.
+
+    A one-row generator derives them: filters are then evaluated over these
+    short columns instead of being pushed down and re-expanded into one long
+    predicate over the raw text."""
+    fields = ", ".join(f"{sql} AS {quote_name(n)}" for n, sql in derived_columns(rules).items())
+    return df.select("*", F.expr(f"inline(array(struct({fields})))")) if fields else df
+
+
 def in_rule_sql(i: int, mask: str = "_scope") -> str:
     """Whether the mask column names the rule at position ``i``."""
     return f"(substring({quote_name(mask)}, {i + 1}, 1) = '1')"
@@ -134,11 +139,11 @@ def _within_reach(target: DataFrame, rules: RuleSet, keys: Sequence[str]) -> Dat
 
     Key columns are equal on both sides of a pair, so the scope conditions on
     them select target rows too; together with the code test they leave few
-    rows to shuffle."""
+    rows to shuffle.  Each rule is one test."""
     on_keys = RuleSet(rules.name, tuple(
         replace(r, scope=tuple(c for c in r.scope if c.column in keys)) for r in rules))
-    tests = [f"({in_rule_sql(i, '_reach')} AND {flag_sql(r, r.field)})" for i, r in enumerate(rules)]
-    return with_scope(target, on_keys, "_reach").where(" OR ".join(tests) or "false")
+    tests = [f"({r.scope_test_sql()} AND {flag_sql(r, r.field)})" for r in on_keys]
+    return _with_tested_values(target, on_keys).where(" OR ".join(tests) or "false").select(*target.columns)
 
 
 def _tested(rule: Rule) -> str:

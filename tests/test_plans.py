@@ -1,8 +1,12 @@
 """Plan shape: one pairing for all rules, pruned scans, no Python in the plan."""
 
 import re
+from dataclasses import replace
 
+from fundcheck.operators.rules import RuleSet, declared_rules
+from fundcheck.operators.validate import violations
 from fundcheck.plans import files, profiling, validation
+from fundcheck.sources.tables import payment_extracts
 
 
 def _physical(df) -> str:
@@ -62,3 +66,14 @@ def test_single_checks_test_the_target_before_the_shuffle(spark, sf0001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
     below = plan[plan.rindex("Exchange"):]
     assert "split_part" in below or "element_at" in below or "StringSplitSQL" in below, plan
+
+
+def test_target_filter_has_one_test_for_each_rule(spark, sf0001):
+    """The filter before the shuffle must not grow with the square of the catalog."""
+    for copies in (1, 6):
+        rules = RuleSet("many", tuple(replace(r, number=r.number + 100 * n) for n in range(copies) for r in declared_rules()))
+        source, target = payment_extracts(spark, sf0001)
+        plan = violations(source, target, rules)._jdf.queryExecution().optimizedPlan().toString()
+        tests = [line for line in plan.splitlines() if "Filter" in line and "_char10_" in line and "AccountFunding" in line]
+        assert len(tests) == 1 and "CASE WHEN" not in tests[0]
+        assert 11 <= tests[0].count("AccountFunding#") <= 2 * len(rules)

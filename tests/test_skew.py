@@ -5,6 +5,8 @@ The payment rows here are made up for the tests.
 
 import time
 
+from pyspark.sql.functions import spark_partition_id
+
 from fundcheck.operators import validate as v
 from fundcheck.operators.pairing import collapse, replicate
 from fundcheck.operators.profile import column_diffs
@@ -53,3 +55,10 @@ def test_sampling_copies_draws_instead_of_enumerating(spark):
     n = 4_000_000
     assert abs(row.sampled_in_scope - 0.1 * n) <= 4 * (0.09 * n) ** 0.5
     assert row.sampled_flagged == row.sampled_in_scope and row.est_rate == 1.0
+
+
+def test_copies_of_one_row_are_written_by_many_tasks(spark):
+    df = spark.createDataFrame([("a", 500_000), ("b", 1)], "k string, _copies long")
+    tasks = replicate(df).groupBy("k", spark_partition_id().alias("task")).count().where("k = 'a'").collect()
+    assert sum(t["count"] for t in tasks) == 500_000
+    assert len(tasks) == 8 and max(t["count"] for t in tasks) < 120_000
