@@ -134,14 +134,35 @@ def _target_side(target: DataFrame, rules: RuleSet, keys: Sequence[str],
     return side(target, cols, keys, where)
 
 
+def scope_rules(rules: RuleSet, mask: str = "_scope") -> Column:
+    """Array of the rules that the mask column names."""
+    cases = [f"CASE WHEN {in_rule_sql(i, mask)} THEN CAST({r.number} AS INT) END" for i, r in enumerate(rules)]
+    return F.expr(f"array_compact(array({', '.join(cases)}))")
+
+
+def _key_scopes(rules: RuleSet, keys: Sequence[str]) -> RuleSet:
+    """``rules`` with those scope conditions only that test key columns, which
+    are equal on both sides of a pair."""
+    return RuleSet(rules.name, tuple(
+        replace(r, scope=tuple(c for c in r.scope if c.column in keys)) for r in rules))
+
+
+def failing_rules(rules: RuleSet, keys: Sequence[str] = KEY) -> Column:
+    """Array of the rules that would flag a target row if it paired with a source
+    row in their scope.  Rules whose scope the row's own key excludes are left
+    out."""
+    cases = [f"CASE WHEN {r.scope_sql()} AND {flag_sql(r, r.field)} THEN CAST({r.number} AS INT) END"
+             for r in _key_scopes(rules, keys)]
+    return F.expr(f"array_compact(array({', '.join(cases)}))")
+
+
 def _within_reach(target: DataFrame, rules: RuleSet, keys: Sequence[str]) -> DataFrame:
     """Target rows that some rule could flag, whatever they pair with.
 
     Key columns are equal on both sides of a pair, so the scope conditions on
     them select target rows too; together with the code test they leave few
     rows to shuffle.  Each rule is one test."""
-    on_keys = RuleSet(rules.name, tuple(
-        replace(r, scope=tuple(c for c in r.scope if c.column in keys)) for r in rules))
+    on_keys = _key_scopes(rules, keys)
     tests = [f"({r.scope_test_sql()} AND {flag_sql(r, r.field)})" for r in on_keys]
     return _with_tested_values(target, on_keys).where(" OR ".join(tests) or "false").select(*target.columns)
 
