@@ -61,6 +61,16 @@ def report_lines(spark: SparkSession, summary: DataFrame, rules: RuleSet) -> Dat
     return head.unionByName(body)
 
 
+def parse_report(lines: DataFrame) -> DataFrame:
+    """The rule lines of a written report as its nine columns, rule number and
+    counts as numbers."""
+    parts = F.split("value", r"\|", len(REPORT_FIELDS))
+    fields = lines.select(*[F.rtrim(F.get(parts, F.lit(i))).alias(name) for i, (name, _) in enumerate(REPORT_FIELDS)])
+    kinds = {"Testcase_number": "int", **{name: "long" for name, _ in REPORT_FIELDS if name.endswith("_count") or name.endswith("_Count")}}
+    return fields.where(F.col("Testcase_number") != REPORT_FIELDS[0][0]).select(
+        *[F.col(name).cast(kinds.get(name, "string")).alias(name) for name, _ in REPORT_FIELDS])
+
+
 def error_records(flagged: DataFrame, rules: RuleSet) -> DataFrame:
     """One error record per violation: rule, key, both funding values, the
     segment found in the target and the tested field name."""

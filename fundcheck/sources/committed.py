@@ -37,6 +37,22 @@ def committed(spark: SparkSession, root: str) -> dict[int, str]:
     return out
 
 
+def new_version(spark: SparkSession, root: str) -> str:
+    """The folder for a version newer than all under ``root``, complete or not."""
+    p, fs, _ = _fs(spark, root)
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    taken = [int(m.group(1)) for m in map(_NAME.match, names) if m]
+    return f"{root.rstrip('/')}/batch={max(taken, default=0) + 1}"
+
+
+def version(spark: SparkSession, root: str, back: int = 0) -> str:
+    """The folder of the latest complete version, or the one ``back`` before it."""
+    done = committed(spark, root)
+    if len(done) <= back:
+        raise FileNotFoundError(f"{root} has {len(done)} complete versions")
+    return done[sorted(done)[-1 - back]]
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write ``df`` as batch ``batch_id`` under ``root`` unless that batch is
     already complete there."""

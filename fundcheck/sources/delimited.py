@@ -21,6 +21,7 @@ rejoined.  Tokenising is one JVM regular expression per line.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
@@ -56,16 +57,32 @@ class HeaderError(ValueError):
     """A delivered file whose header lacks a required column."""
 
 
-def _layouts(spark: SparkSession, path: str) -> list[list[str]]:
-    """The files at ``path``, those with one header line together."""
-    lines = spark.read.text(path).select(
-        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"))
-    first = lines.where("block = 0 AND trim(value) != ''").groupBy("file").agg(
-        F.min_by("value", "place").alias("header"))
-    # One short row for each file, as many as the reader lists itself.
-    found = first.groupBy("header").agg(F.array_sort(F.collect_list("file")).alias("files")).collect()
-    return sorted([unquote(f) for f in row.files] for row in found)
+def _first_line(spark: SparkSession, file: str) -> str:
+    """The first line of a file that is not blank, read from its start only."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    stream = path.getFileSystem(conf).open(path)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+        text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        lines = jvm.java.io.BufferedReader(text)
+        line = lines.readLine()
+        while line is not None and not line.strip(" "):
+            line = lines.readLine()
+        return line or ""
+    finally:
+        stream.close()
+
+
+def _layouts(spark: SparkSession, files: Sequence[str]) -> list[list[str]]:
+    """``files``, those with one header line together.  The headers are read as
+    Spark's own reader does it for one file: by the Spark driver, some at a time."""
+    with ThreadPoolExecutor(16) as pool:
+        headers = pool.map(lambda file: _first_line(spark, file), files)
+        together: dict[str, list[str]] = {}
+        for file, header in zip(files, headers):
+            together.setdefault(header, []).append(unquote(file))
+    return sorted(sorted(group) for group in together.values())
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = "\t", required: Sequence[str] = ()) -> DataFrame:
@@ -80,7 +97,8 @@ def read_delimited(spark: SparkSession, path: str, sep: str = "\t", required: Se
               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
               .option("mode", "PERMISSIVE"))
     whole = reader.csv(path)
-    layouts = _layouts(spark, path) if len(whole.inputFiles()) > 1 else []
+    files = list(whole.inputFiles())
+    layouts = _layouts(spark, files) if len(files) > 1 else []
     parts = [(files[0], reader.csv(files)) for files in layouts] or [(path, whole)]
     for file, part in parts:
         missing = [c for c in required if c not in part.columns]

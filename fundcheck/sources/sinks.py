@@ -1,28 +1,37 @@
-"""Writers for the fixed-width report and the error file.
-
-All writers are distributed Spark writes to a caller-given location, which
-must not exist yet: a writer never deletes or replaces what is already
-there, so each run writes a new location.  The report (one line per rule) is
-the only output reduced to one partition.
+"""Writers for the fixed-width report, the error file and other run outputs.
+
+A run publishes each output as a new version in the same place: a numbered
+folder that counts once Spark has completed it.  Readers take the latest one
+(:func:`read_report`, :func:`fundcheck.sources.committed.version`), so a new
+report replaces the previous one at once, and the previous one is still there to
+compare with.  Nothing is deleted.  The report (one line per rule) is the only
+output reduced to one partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundcheck.operators.report import ERROR_COLUMNS, ERROR_FILE_HEADER
+from fundcheck.sources import committed
 
 
 def write_report(lines: DataFrame, path: str) -> None:
-    """Write the report to ``path`` as one newline-terminated text file,
-    header first.  The report has one line per rule, so one partition."""
+    """Publish the report at ``path`` as one newline-terminated text file, header
+    first.  The report has one line per rule, so one partition."""
     (lines.repartition(1).sortWithinPartitions("line_no").select("line")
-     .write.mode("errorifexists").text(path))
+     .write.mode("errorifexists").text(committed.new_version(lines.sparkSession, path)))
+
+
+def read_report(spark: SparkSession, path: str, back: int = 0) -> DataFrame:
+    """The lines (``value``) of the latest report at ``path``, or of the one
+    ``back`` before it."""
+    return spark.read.text(committed.version(spark, path, back))
 
 
 def write_errors(records: DataFrame, path: str, sep: str = "|") -> None:
-    """Write the delimited error file to ``path``, header line first.
+    """Publish the delimited error file at ``path``, header line first.
 
     The header names ``AccountFunding`` twice, which no writer header can
     carry, so it is written as the first record of the first part file; data
@@ -36,4 +45,4 @@ def write_errors(records: DataFrame, path: str, sep: str = "|") -> None:
      .option("sep", sep).option("header", "false").option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("emptyValue", "").option("nullValue", "")
-     .csv(path))
+     .csv(committed.new_version(spark, path)))

@@ -82,7 +82,8 @@ def test_csv_reader_round_trip(spark, tmp_path):
     assert r[0].TransactionCategory is None
 
 
-def _read_text(folder):
+def _read_text(place):
+    folder = max((f for f in place.iterdir() if f.is_dir()), key=lambda f: int(f.name.removeprefix("batch=")))
     parts = sorted(p for p in os.listdir(folder) if p.startswith("part-"))
     return "".join(open(os.path.join(folder, p)).read() for p in parts)
 
@@ -159,3 +160,38 @@ def test_command_line_reads_folders_with_several_layouts(spark, tmp_path):
         main(["--source", str(tmp_path / "source"), "--target", str(tmp_path / "target"),
               "--out", str(tmp_path / "run2")])
     assert not (tmp_path / "run2").exists()
+
+
+def test_second_run_replaces_the_report(spark, tmp_path):
+    from fundcheck.operators.history import changed_fields
+    from fundcheck.sources.sinks import read_report
+
+    rules, place = declared_rules(), str(tmp_path / "report")
+    source = frame(spark, [payment(code="TXN001ZPYN000001A", ttype="D")])
+    for codes in (("R04",), ("X99", "R04")):
+        target = frame(spark, [payment(code="TXN001ZPYN000001A", funding=f"F.D.{c}.01") for c in codes])
+        write_report(rpt.report_lines(spark, v.summarize(source, target, rules), rules), place)
+    latest = rpt.parse_report(read_report(spark, place))
+    assert read_report(spark, place).count() == 12 and latest.count() == 11
+    assert latest.where("Testcase_number = 3").first() == v.summarize(source, target, rules).where("Testcase_number = 3").first()
+    before = rpt.parse_report(read_report(spark, place, back=1))
+    runs = before.withColumn("run", F.lit(1)).union(latest.withColumn("run", F.lit(2)))
+    changed = {r.Testcase_number: r for r in changed_fields(runs, "run").collect()}
+    assert len(changed) == 11 and changed[3].previous_Test_Status == "Pass" and changed[3].Test_Status == "Fail"
+    assert changed[3].changed == ["Total_Records_Count", "Failed_record_count", "Test_Status"]
+    with pytest.raises(FileNotFoundError):
+        read_report(spark, place, back=2)
+
+
+def test_each_delivered_file_is_scanned_once(spark, tmp_path):
+    import gzip
+
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "a b%.tsv").write_text("\n" + HEADER + "\nP1\n")
+    with gzip.open(folder / "b.tsv.gz", "wt") as file:
+        file.write(SWAPPED + "\n002\tP2\n")
+    found = dl.read_delimited(spark, str(folder))
+    assert sorted((r.PayeeID, r.PaymentID) for r in found.collect()) == [("P1", None), ("P2", "002")]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan csv") == 2 and "FileScan text" not in plan
