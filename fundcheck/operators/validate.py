@@ -378,6 +378,23 @@ def scope_coverage(source: DataFrame, target: DataFrame, rules: RuleSet,
     return rows.drop("rule_name")
 
 
+def flagged_by_file(source: DataFrame, target: DataFrame, rules: RuleSet, file: str = "file_name",
+                    keys: Sequence[str] = KEY) -> DataFrame:
+    """``file`` and ``flagged``: for every file of either side, how many flagged
+    pairs hold one of its rows, repeats counted.
+
+    Rows are counted for each key, rule and file first; a file's flagged pairs
+    then are its count times that of all files of the other side."""
+    in_scope = with_scope(source.where(key_present(keys)), rules).select(
+        *keys, file, F.explode(scope_rules(rules)).alias("rule_no"), F.lit(True).alias("_source"))
+    failing = target.where(key_present(keys)).select(
+        *keys, file, F.explode(failing_rules(rules, keys)).alias("rule_no"), F.lit(False).alias("_source"))
+    counts = in_scope.union(failing).groupBy(*keys, "rule_no", "_source", file).agg(F.count(F.lit(1)).alias("_n"))
+    other = lambda side: F.sum(F.when(F.col("_source") == side, F.col("_n"))).over(Window.partitionBy(*keys, "rule_no"))
+    facing = counts.select(file, "_n", F.when(F.col("_source"), other(False)).otherwise(other(True)).alias("_facing"))
+    return facing.where("_facing is not null").groupBy(file).agg(F.sum(F.expr("_n * _facing")).alias("flagged"))
+
+
 def reconcile(source: DataFrame, target: DataFrame, rules: RuleSet,
               keys: Sequence[str] = KEY) -> DataFrame:
     """One row reconciling the extracts: rows, pairs, unmatched, NULL funding,

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from fundcheck.operators import report as rpt
 from fundcheck.operators import validate as v
+from fundcheck.operators.joins import bounded_broadcast
 from fundcheck.operators.rules import RuleSet, as_run_rules, declared_rules
+from fundcheck.session import run_dir
+from fundcheck.sources import committed
 from fundcheck.sources import delimited as dl
 from fundcheck.sources.sinks import write_errors, write_report
 from fundcheck.sources.tables import read_table
@@ -16,6 +19,9 @@ from fundcheck.sources.tables import read_table
 AS_RUN = as_run_rules()
 DECLARED = declared_rules()
 
+#: Columns of a parsed record.
+RECORD = "feed string, file_name string, line_no long, " + ", ".join(f"{c} string" for c in dl.PAYMENT_FIELDS)
+
 
 def _lines(spark, base_dir):
     return read_table(spark, base_dir, "extract_lines")
@@ -68,8 +74,9 @@ def validate_delivered_files(spark: SparkSession, source_path: str, target_path:
     """Run a validation over delivered tab-separated files and write the
     report to ``<out_dir>/report`` and the error file to ``<out_dir>/errors``.
 
-    Returns the summary.  ``out_dir`` is a new location for this run.  A file
-    that lacks a column the rules need is refused before anything is written."""
+    Returns the summary.  A later run to the same ``out_dir`` publishes new
+    versions.  A file that lacks a column the rules need is refused before
+    anything is written."""
     rules = rules or DECLARED
     source = dl.read_delimited(spark, source_path, required=dl.REQUIRED_FIELDS)
     target = dl.read_delimited(spark, target_path, required=dl.REQUIRED_FIELDS)
@@ -80,14 +87,50 @@ def validate_delivered_files(spark: SparkSession, source_path: str, target_path:
     return summary
 
 
-def ingest_delivered_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> None:
-    """Parse landed lines and write source and target records to their own
-    tables and malformed lines to a quarantine folder, under ``out_dir``.
-    Quarantined records stay out of the record tables."""
-    parsed = dl.parse_lines(lines)
-    bad = dl.quarantined(parsed)
-    good = parsed.where(~F.col("open_quote") & (F.col("n_fields") == F.col("n_header")))
-    root = out_dir.rstrip("/")
-    for feed in ("source", "target"):
-        dl.records(good.where(F.col("feed") == feed)).write.mode("errorifexists").parquet(f"{root}/{feed}")
-    bad.write.mode("errorifexists").parquet(f"{root}/quarantine")
+def run_delivery(lines: DataFrame, out_dir: str, rules: RuleSet | None = None) -> DataFrame:
+    """Validate delivered lines and account for every file.
+
+    Files whose header lacks a required column are rejected, and malformed lines
+    are quarantined.  The rest is validated.  Under ``out_dir``, the run publishes
+    a new version of
+
+    * ``records``: every record, parsed once, in the folders ``state=validated``,
+      ``state=rejected`` and ``state=quarantined``,
+    * ``report`` and ``errors``: the report and the error file,
+    * ``files``: the account, which is also returned.  For each file: ``feed``,
+      ``file_name``, ``missing`` (columns), ``accepted``, ``records``,
+      ``quarantined``, ``validated`` and ``flagged``, the flagged pairs that hold one
+      of its records.
+
+    The account comes last, so a run that was cut off has none and is repeated
+    as a whole.
+    """
+    spark, root, rules = lines.sparkSession, out_dir.rstrip("/"), rules or DECLARED
+    files = dl.files_accepted(lines)
+    accepted, _ = bounded_broadcast(files.select("file_name", "accepted"), F.length("file_name") + 16)
+    state = F.when(dl.fault().isNotNull(), "quarantined").when(F.col("accepted"), "validated").otherwise("rejected")
+    place = committed.new_version(spark, f"{root}/records")
+    (dl.parse_lines(lines).join(accepted, "file_name").select(
+        "feed", "file_name", "line_no", *dl.PAYMENT_FIELDS, "line", dl.fault().alias("reason"), state.alias("state"))
+     .write.mode("errorifexists").partitionBy("state").parquet(place))
+    records = spark.read.schema(f"{RECORD}, line string, reason string, state string").parquet(place)
+
+    valid = records.where("state = 'validated'")
+    source, target = valid.where("feed = 'source'"), valid.where("feed = 'target'")
+    write_report(rpt.report_lines(spark, v.summarize(source, target, rules), rules), f"{root}/report")
+    write_errors(rpt.error_records(v.violations(source, target, rules), rules), f"{root}/errors")
+
+    counts = records.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(F.col("state") == "quarantined").alias("quarantined"),
+        F.count_if(F.col("state") == "validated").alias("validated"))
+    number = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+    account = files.join(counts, "file_name", "left").join(v.flagged_by_file(source, target, rules), "file_name", "left")
+    place = committed.new_version(spark, f"{root}/files")
+    account.select("feed", "file_name", "missing", "accepted", *map(
+        number, ("records", "quarantined", "validated", "flagged"))).write.mode("errorifexists").parquet(place)
+    return spark.read.parquet(place)
+
+
+def delivery_validation_run(spark, base_dir):
+    """A whole delivery run over the landed lines, with an account of every file."""
+    return run_delivery(_lines(spark, base_dir), run_dir(spark, "delivery"))

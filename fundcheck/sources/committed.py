@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,7 +54,7 @@ def version(spark: SparkSession, root: str, back: int = 0) -> str:
     return done[sorted(done)[-1 - back]]
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as batch ``batch_id`` under ``root`` unless that batch is
     already complete there."""
     spark = df.sparkSession
@@ -63,7 +64,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     p, fs, _ = _fs(spark, folder)
     if fs.exists(p):
         folder = f"{folder}.{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(folder)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(folder)
 
 
 def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:

@@ -173,16 +173,29 @@ def records(parsed: DataFrame, fields: Sequence[str] = PAYMENT_FIELDS) -> DataFr
     return parsed.select("feed", "file_name", "line_no", *fields)
 
 
+def fault() -> Column:
+    """What is wrong with a record of :func:`parse_lines`; NULL if nothing is."""
+    return (F.when(F.col("open_quote"), F.lit("open_quote"))
+            .when(F.col("n_fields") < F.col("n_header"), F.lit("too_few"))
+            .when(F.col("n_fields") > F.col("n_header"), F.lit("too_many")))
+
+
 def quarantined(parsed: DataFrame) -> DataFrame:
     """Records with an open quote or a field count unlike their header's."""
-    reason = (F.when(F.col("open_quote"), F.lit("open_quote"))
-              .when(F.col("n_fields") < F.col("n_header"), F.lit("too_few"))
-              .when(F.col("n_fields") > F.col("n_header"), F.lit("too_many")))
     return parsed.select("feed", "file_name", "line_no", "line", F.col("n_fields").cast("int"),
-                         F.col("n_header").cast("int"), reason.alias("reason")).where(
+                         F.col("n_header").cast("int"), fault().alias("reason")).where(
         F.col("reason").isNotNull())
 
 
+def files_accepted(lines: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
+    """Every file with the ``missing`` required columns, all of them if it has no
+    first line, and whether it is ``accepted``, i.e. lacks none."""
+    header = F.coalesce("header", F.array().cast("array<string>"))
+    missing = F.filter(F.array(*[F.lit(n) for n in required]), lambda n: ~F.array_contains(header, n))
+    files = lines.select("feed", "file_name").distinct().join(headers(lines).drop("feed"), "file_name", "left")
+    return files.select("feed", "file_name", missing.alias("missing")).withColumn("accepted", F.size("missing") == 0)
+
+
 def header_check(lines: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
     """Per file: its header, the required names it lacks, its data record
     count and whether it may be validated."""
