@@ -13,6 +13,7 @@ from fundcheck.session import run_dir
 from fundcheck.sources import committed
 from fundcheck.sources.tables import read_stream, read_table
 from fundcheck.streaming import jobs
+from fundcheck.streaming.current import current_target, current_target_stream
 
 DECLARED = declared_rules()
 
@@ -60,6 +61,14 @@ def stream_unmatched_targets(spark, base_dir):
     return spark.read.parquet(f"{run}/out")
 
 
+def stream_current_target(spark, base_dir):
+    """The current target with its violations, merged load by load."""
+    run = run_dir(spark, "stream_current_target")
+    current_target_stream(_target_stream(spark, base_dir), read_table(spark, base_dir, "payment"), DECLARED,
+                          run, f"{run}/checkpoint")
+    return current_target(spark, run)
+
+
 def stream_file_ingest(spark, base_dir):
     """Delivered files parsed and appended per feed as they land."""
     run = run_dir(spark, "stream_file_ingest")
