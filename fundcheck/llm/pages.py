@@ -35,9 +35,12 @@ LOOSE = frozenset("dd dt li p tbody td tfoot th thead tr option".split())
 INLINE = frozenset("""a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q rp rt ruby s samp small span
 strike strong sub sup time tt u var wbr""".split())
 #: Elements that never hold article text.
-OUTSIDE = frozenset("""aside audio button canvas dialog footer form head iframe menu nav noscript object script select
+OUTSIDE = frozenset("""aside audio button canvas dialog footer head iframe menu nav noscript object script select
 style svg template textarea title video""".split())
-#: Parts of a class, id or role that name something other than the article.
+#: Parts of a class, id or role that name what readers wrote.
+READER_PARTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?:$|[\s_-]|\d)", re.IGNORECASE)
+#: Parts that name something other than the article, or what it stands beside: an
+#: element with such a name may also be a wrapper of the whole page.
 OTHER_PARTS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|dialog|disqus|"
     r"foot|footer|form|gdpr|header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|"
@@ -57,6 +60,17 @@ class Block:
     in_article: bool
     outside: bool
     heading: bool
+    named: int  # the innermost element around it whose name speaks against it
+
+
+@dataclass
+class Open:
+    """An open element and what it makes of the text in it."""
+
+    tag: str = ""
+    outside: bool = False
+    in_article: bool = False
+    named: int = 0
 
 
 class Blocks(HTMLParser):
@@ -65,38 +79,48 @@ class Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.found: list[Block] = []
-        self.open: list[tuple[str, bool, bool]] = []  # tag, outside the article, inside it
+        self.open = [Open()]
+        self.places: dict[str, list[int]] = {}  # of open elements, by tag
+        self.walls = [0]  # places of those that inline tags don't reach across
+        self.parents = [0]  # of elements whose names speak against them
         self.parts: list[str] = []
         self.linked, self.links, self.heading = 0, 0, False
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, outside, inside = self.open[-1] if self.open else ("", False, False)
-            self.found.append(Block(text, self.linked, inside, outside, self.heading))
+            top = self.open[-1]
+            self.found.append(Block(text, self.linked, top.in_article, top.outside, self.heading, top.named))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.parts.append(" ")
-        _, outside, inside = self.open[-1] if self.open else ("", False, False)
-        inline = tag in INLINE
+        top, inline = self.open[-1], tag in INLINE
         named = {k: v or "" for k, v in attrs}
-        other = (tag in OUTSIDE or tag == "header" and not inside or "hidden" in named
-                 or re.search(r"display\s*:\s*none", named.get("style", "")) is not None
-                 or tag not in ("html", "body", "article", "main")
-                 and any(OTHER_PARTS.search(named.get(k, "")) for k in ("class", "id", "role")))
-        if not inline and tag != "br" or other and not outside:
+        names = [] if tag in ("html", "body", "article", "main") else [named.get(k, "") for k in ("class", "id", "role")]
+        outside = (tag in OUTSIDE or "hidden" in named or any(map(READER_PARTS.search, names))
+                   or re.search(r"display\s*:\s*none", named.get("style", "")) is not None)
+        doubtful = not outside and (tag == "form" or tag == "header" and not top.in_article
+                                    or any(map(OTHER_PARTS.search, names)))
+        if not inline and tag != "br" or (outside or doubtful) and not top.outside:
             self.end_block()
         if tag in VOID:
             return
         if tag == "a":
             self.links += 1
-        if tag in LOOSE and not other:
+        if tag in LOOSE and not outside and not doubtful:
             return
         if tag[0] == "h" and tag[1:].isdigit():
             self.heading = True
-        self.open.append((tag, outside or other, inside or tag in ("article", "main") or named.get("role") == "main"))
+        if doubtful:
+            self.parents.append(top.named)
+        self.places.setdefault(tag, []).append(len(self.open))
+        if not inline:
+            self.walls.append(len(self.open))
+        self.open.append(Open(tag, top.outside or outside,
+                              top.in_article or tag in ("article", "main") or named.get("role") == "main",
+                              len(self.parents) - 1 if doubtful else top.named))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -106,27 +130,49 @@ class Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.links = max(0, self.links - 1)
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if tag not in INLINE and tag not in VOID or at is not None and self.open[at][1] != (at and self.open[at - 1][1]):
+        at = self.places[tag][-1] if self.places.get(tag) else 0
+        own, above = self.open[at], self.open[max(0, at - 1)]
+        if tag not in INLINE and tag not in VOID or (own.outside, own.named) != (above.outside, above.named):
             self.end_block()
-        if at is not None and (tag not in INLINE or all(x[0] in INLINE for x in self.open[at:])):
-            del self.open[at:]
+        if at and (tag not in INLINE or at > self.walls[-1]):
+            while len(self.open) > at:
+                self.places[self.open.pop().tag].pop()
+            while self.walls[-1] >= at:
+                self.walls.pop()
         if tag[0] == "h" and tag[1:].isdigit():
             self.heading = False
 
+    def wrappers(self) -> list[bool]:
+        """For each element whose name speaks against it, whether it holds more
+        than half of the page's running text and so wraps the article."""
+        prose = [0] * len(self.parents)
+        for block in self.found:
+            if not block.outside and len(block.text) >= SHORT and _stop_share(block) >= SOME_STOPS:
+                prose[block.named] += len(block.text)
+        for element in range(len(prose) - 1, 0, -1):
+            prose[self.parents[element]] += prose[element]
+        wraps = [True]
+        for element, parent in enumerate(self.parents[1:], 1):
+            wraps.append(wraps[parent] and 2 * prose[element] > prose[0])
+        return wraps
+
     def handle_data(self, data: str) -> None:
         self.parts.append(data)
         if self.links:
             self.linked += len(data.strip())
 
 
+def _stop_share(block: Block) -> float:
+    words = block.text.lower().split()
+    return sum(w.strip(".,;:!?()\"'") in STOP_WORDS for w in words) / len(words)
+
+
 def _decide(block: Block) -> bool | None:
     """Whether a block is main text; None if it is too short to tell."""
     size = len(block.text)
     if block.outside or block.linked > MOST_LINKS * size:
         return False
-    words = block.text.lower().split()
-    stops = sum(w.strip(".,;:!?()\"'") in STOP_WORDS for w in words) / len(words)
+    stops = _stop_share(block)
     if block.in_article:
         return True if size >= SHORT or stops >= SOME_STOPS else None
     if size < SHORT:
@@ -147,7 +193,9 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    blocks = parser.found
+    blocks, wraps = parser.found, parser.wrappers()
+    for block in blocks:
+        block.outside |= not wraps[block.named]
     framed = any(b.in_article and not b.outside for b in blocks)
     labels = [False if framed and not b.in_article else _decide(b) for b in blocks]
     # What its place in the page rules out says nothing about its neighbours.

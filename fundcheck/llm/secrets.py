@@ -14,6 +14,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import accumulate
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
@@ -92,12 +93,16 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     then by kind.  Novel strings never overlap a known form."""
     found = [(m.start(), m.end(), kind) for kind, (pattern, group, least) in KINDS.items()
              for m in pattern.finditer(text) if len(m[group]) >= least]
-    known, words = list(found), [m.span() for m in SENSITIVE.finditer(text)]
+    # Known spans by start, and how far they reach up to each.
+    starts = sorted(start for start, _, _ in found)
+    reach = list(accumulate((end for _, end, _ in sorted(found)), max))
+    words = [m.span() for m in SENSITIVE.finditer(text)]
     word_ends = [end for _, end in words]
     for m in CANDIDATE.finditer(text) if words else ():
         start, end = m.span()
         k = bisect_left(word_ends, start - NEAR)  # the first word that does not end too early
-        if k == len(words) or words[k][0] > end + NEAR or any(start < b and a < end for a, b, _ in known):
+        before = bisect_left(starts, end)
+        if k == len(words) or words[k][0] > end + NEAR or before and reach[before - 1] > start:
             continue
         if novelty(m[0], text[max(0, start - AROUND):start] + text[end:end + AROUND]) >= NOVELTY:
             found.append((start, end, NOVEL))

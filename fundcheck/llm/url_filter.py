@@ -13,9 +13,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundcheck.llm.tables import saved
+
 #: A segment is variable if it has a digit or more characters than this.
 LONGEST_NAME = 40
 #: A host's segments at one depth that are rarer than this share of its URLs
@@ -42,7 +44,7 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 def match_rules(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]) -> tuple[Column, Column]:
     """The text and the verdict of the longest rule (verdict, host, path) that
     fits; null if none does.  A rule fits its host and all subdomains, for
-    paths that start with its own."""
+    paths that start with its own.  Of equally long rules the last one wins."""
     text = verdict = F.lit(None).cast("string")
     for what, rule_host, rule_path in sorted(rules, key=lambda r: len(r[1] + r[2])):
         fits = ((host == rule_host) | host.endswith("." + rule_host)) & path.startswith(rule_path)
@@ -59,38 +61,43 @@ def _segments(path: Column) -> Column:
 
 
 def template_shares(urls: DataFrame) -> DataFrame:
-    """``host``, ``segments`` and ``blocked_share`` of every template, from
-    rows of ``host``, ``segments`` and ``label`` (allow, block or null)."""
+    """``host``, ``segments``, ``template`` and ``blocked_share`` of every path,
+    from rows of ``host``, ``segments`` and ``label`` (allow, block or null).
+
+    Paths are taken apart into one row for each segment.  A branch of the tree is
+    told by the combined hashes of the segments down to it, so the work grows
+    with the number of segments, however long a single URL is."""
+    key = ["host", "path_key"]
     paths = urls.groupBy("host", "segments").agg(
         F.count(F.lit(1)).alias("urls"), F.count("label").alias("labelled"),
-        F.count_if(F.col("label") == BLOCK).alias("blocked"))
+        F.count_if(F.col("label") == BLOCK).alias("blocked")).withColumn("path_key", F.md5(F.concat_ws("/", "segments")))
+    paths = saved(paths)
+    steps = paths.select(*key, "urls", "labelled", "blocked", F.posexplode("segments").alias("depth", "segment"))
     # Rare segments of a host become wildcards as well.
-    steps = paths.select("*", F.posexplode_outer("segments").alias("depth", "segment"))
     names = steps.groupBy("host", "depth", "segment").agg(F.sum("urls").alias("seen"))
     depths = names.groupBy("host", "depth").agg(F.sum("seen").alias("all"))
-    common = (names.join(depths, ["host", "depth"]).where(F.col("seen") >= RAREST_NAME * F.col("all"))
-              .groupBy("host").agg(F.collect_set(F.struct("depth", "segment")).alias("common")))
-    known = lambda s, i: F.array_contains("common", F.struct(i.alias("depth"), s.alias("segment")))
-    paths = paths.join(common, "host", "left").select(
-        "host", "segments", "labelled", "blocked",
-        F.transform("segments", lambda s, i: F.when(known(s, i), s).otherwise("*")).alias("template"))
-    # The tree: each template counts in all its prefixes, the host included.
-    prefix = F.transform(F.sequence(F.lit(0), F.size("template")),
-                         lambda n: F.struct(n.alias("depth"), F.slice("template", 1, n).alias("branch")))
-    totals = paths.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"),
-                                                   F.sum("blocked").alias("blocked"))
-    branches = totals.select("host", "template", "labelled", "blocked", F.inline(prefix))
-    nodes = branches.groupBy("host", "depth", "branch").agg(F.sum("labelled").alias("n"),
-                                                            F.sum("blocked").alias("bad"))
-    overall = totals.agg(((F.coalesce(F.sum("blocked"), F.lit(0)) + 1)
-                          / (F.coalesce(F.sum("labelled"), F.lit(0)) + 4)).alias("prior"))
-    chains = branches.select("host", "template", "depth", "branch").join(nodes, ["host", "depth", "branch"]).groupBy(
-        "host", "template").agg(F.array_sort(F.collect_list(F.struct("depth", "n", "bad"))).alias("chain"))
+    common = names.join(depths, ["host", "depth"]).where(F.col("seen") >= RAREST_NAME * F.col("all")).select(
+        "host", "depth", "segment", F.col("segment").alias("name"))
+    named = steps.join(common, ["host", "depth", "segment"], "left").withColumn("name", F.coalesce("name", F.lit("*")))
+    down = Window.partitionBy(*key).orderBy("depth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = ["labelled", "blocked"]
+    below = named.select(*key, *counts, (F.col("depth") + 1).alias("depth"), "name",
+                         F.bit_xor(F.xxhash64("depth", "name")).over(down).alias("branch"))
+    # The tree: each path counts in all branches above it, the host included.
+    top = paths.select(*key, *counts, F.lit(0).alias("depth"), F.lit(None).cast("string").alias("name"),
+                       F.lit(0).cast("long").alias("branch"))
+    branches = saved(below.union(top))
+    nodes = branches.groupBy("host", "depth", "branch").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("bad"))
+    overall = paths.agg(((F.coalesce(F.sum("blocked"), F.lit(0)) + 1)
+                         / (F.coalesce(F.sum("labelled"), F.lit(0)) + 4)).alias("prior"))
+    chains = branches.join(nodes, ["host", "depth", "branch"]).groupBy(*key).agg(
+        F.array_sort(F.collect_list(F.struct("depth", "n", "bad", "name"))).alias("chain"))
     differs = lambda above, x: F.abs(x.bad - x.n * above) > CLEARLY * F.sqrt(x.n * above * (1 - above))
     share = F.aggregate("chain", F.col("prior"), lambda above, x: F.when(
         differs(above, x), (x.bad + SMOOTHING * above) / (x.n + SMOOTHING)).otherwise(above))
-    shares = chains.withColumn("prior", overall.scalar()).select("host", "template", share.alias("blocked_share"))
-    return paths.select("host", "segments", "template").join(shares, ["host", "template"])
+    shares = chains.withColumn("prior", overall.scalar()).select(
+        *key, share.alias("blocked_share"), F.array_compact(F.col("chain.name")).alias("template"))
+    return paths.select(*key, "segments").join(shares, key).drop("path_key")
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], id_col: str = "page_id",
