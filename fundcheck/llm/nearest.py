@@ -7,7 +7,8 @@ merged.
 
 An extra component gives all stored vectors of a shard one length, so that the
 largest inner product with a query is also its smallest distance, which the
-graph needs.
+graph needs.  Vectors are dealt to shards by their length, within a factor of two:
+beside a far longer one, the others would all seem alike.
 """
 
 from __future__ import annotations
@@ -36,6 +37,14 @@ def _usable(vector: Column) -> Column:
     return vector.isNotNull() & ~F.exists(vector, bad) & F.exists(vector, lambda x: x != 0)
 
 
+def _of_one_length(vectors: np.ndarray) -> np.ndarray:
+    """``vectors`` over the greatest length, with a component that makes each 1 long."""
+    lengths = np.linalg.norm(vectors, axis=1)
+    scaled = vectors / lengths.max()
+    rest = np.maximum(1 - np.einsum("ij,ij->i", scaled, scaled), 0)
+    return np.hstack([scaled, np.sqrt(rest)[:, None]]).astype(np.float32)
+
+
 def _layer_links(points: np.ndarray, members: np.ndarray, links: int) -> np.ndarray:
     """Neighbours (-1 where there are fewer) of each of ``members``: of its
     nearest, those that are nearer to it than to a neighbour already chosen,
@@ -77,8 +86,7 @@ def build_shard(ids: np.ndarray, vectors: np.ndarray) -> pd.DataFrame:
     vectors, place = np.unique(vectors, axis=0, return_inverse=True)
     order = np.lexsort((ids, place.ravel()))
     groups = np.split(ids[order], np.cumsum(np.bincount(place.ravel()))[:-1])
-    squares = np.einsum("ij,ij->i", vectors, vectors)
-    points = np.hstack([vectors, np.sqrt(squares.max() - squares)[:, None]]).astype(np.float32)
+    points = _of_one_length(vectors)
     height = np.random.default_rng(len(ids)).exponential(1 / np.log(LINKS / 2), len(vectors)).astype(int)
     neighbours = list(_layer_links(points, np.arange(len(points)), LINKS))
     for layer in range(1, height.max() + 1):
@@ -132,8 +140,7 @@ def search_shard(index: pd.DataFrame, query_ids: np.ndarray, queries: np.ndarray
     query finds in one shard; never the query's own row."""
     index = index.sort_values("node")
     vectors, groups = np.stack(index["vector"]).astype(float), index["ids"].to_numpy()
-    squares = np.einsum("ij,ij->i", vectors, vectors)
-    points = np.hstack([vectors, np.sqrt(squares.max() - squares)[:, None]]).astype(np.float32)
+    points = _of_one_length(vectors)
     reach = np.array([(len(x) - LINKS) // (LINKS // 2) for x in index["neighbours"]])
     tables = []
     for layer in range(reach.max() + 1):
@@ -145,7 +152,8 @@ def search_shard(index: pd.DataFrame, query_ids: np.ndarray, queries: np.ndarray
     summit, found = np.flatnonzero(reach == reach.max())[None, :UPPER_BEAM], []
     for start in range(0, len(queries), TOGETHER):
         exact = queries[start:start + TOGETHER]
-        walkers = np.hstack([exact, np.zeros((len(exact), 1))]).astype(np.float32)
+        walkers = exact / np.linalg.norm(exact, axis=1)[:, None]
+        walkers = np.hstack([walkers, np.zeros((len(exact), 1))]).astype(np.float32)
         nodes = np.repeat(summit, len(exact), axis=0)
         for layer in range(reach.max(), -1, -1):
             nodes = _walk(points, tables[layer], walkers, nodes, UPPER_BEAM if layer else max(BEAM, 2 * count))
@@ -176,11 +184,18 @@ def nearest(vectors: DataFrame, is_query: Column, count: int, id_col: str = "vec
     lengths = rows.groupBy(F.size("vector").alias("length")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if("is_query").alias("queries"))
     most = lengths.orderBy(F.desc("rows"), "length").first()
-    n, queries, length = (most.rows, most.queries, most.length) if most else (0, 0, 0)
+    queries, length = (most.queries, most.length) if most else (0, 0)
     rows = rows.where(F.size("vector") == length)
-    shards, blocks = max(1, -(-n // shard_rows)), max(1, -(-queries // QUERY_ROWS))
-
-    deal = lambda pieces: F.pmod(F.xxhash64("vec_id"), F.lit(pieces)).cast("int")
+    # Shards for each power of two that a length is nearest to; there are few.
+    power = F.rint(F.log2(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)) / 2)
+    rows = rows.withColumn("power", power)
+    pieces = {r.power: -(-r["count"] // shard_rows) for r in rows.groupBy("power").count().orderBy("power").collect()}
+    first = dict(zip(pieces, np.cumsum([0, *pieces.values()]).tolist()))
+    shards, blocks = max(1, sum(pieces.values())), max(1, -(-queries // QUERY_ROWS))
+
+    deal = lambda pieces: F.pmod(F.xxhash64("vec_id"), pieces).cast("int")
+    of_power = lambda numbers: F.create_map(*[F.lit(x) for item in numbers.items() for x in item])[F.col("power")]
+    shard = (of_power(first) + deal(of_power(pieces))).cast("int") if pieces else F.lit(0)
     every = lambda pieces: F.explode(F.sequence(F.lit(0), F.lit(pieces - 1)))
 
     def build(group: pd.DataFrame) -> pd.DataFrame:
@@ -192,9 +207,9 @@ def nearest(vectors: DataFrame, is_query: Column, count: int, id_col: str = "vec
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         return search_shard(index, walkers["vec_id"].to_numpy(), np.stack(walkers["vector"]), count)
 
-    index = rows.select("vec_id", "vector", deal(shards).alias("shard")).groupBy("shard").applyInPandas(
+    index = rows.select("vec_id", "vector", shard.alias("shard")).groupBy("shard").applyInPandas(
         build, "shard int, node int, ids array<long>, vector array<double>, neighbours array<int>")
-    walkers = rows.where("is_query").select("vec_id", "vector", deal(blocks).alias("block"),
+    walkers = rows.where("is_query").select("vec_id", "vector", deal(F.lit(blocks)).alias("block"),
                                             every(shards).alias("shard"))
     found = walkers.groupBy("shard", "block").cogroup(
         index.select("*", every(blocks).alias("block")).groupBy("shard", "block")).applyInPandas(
