@@ -13,10 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundcheck.operators.pairing import KEY, PAYMENT_COLUMNS, key_present
+from fundcheck.operators.rules import RuleSet
+from fundcheck.operators.validate import failing_rules, scope_rules, with_scope
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str] = KEY, time_column: str = "loaded_at",
@@ -35,6 +37,39 @@ def merge_load(current: DataFrame, load: DataFrame, keys: Sequence[str] = KEY,
     return latest_rows(current.select(*columns).unionByName(load.select(*columns)), keys, time_column, columns)
 
 
+def with_flags(state: DataFrame, source: DataFrame, rules: RuleSet, keys: Sequence[str] = KEY) -> DataFrame:
+    """``state`` with ``paired`` (whether a source row has the key), ``flagged``, the
+    number of violations that a row gives rise to, and the ``rules`` it violates.
+
+    Source rows are counted for each key and rule, so no pair is built."""
+    per_rule = (with_scope(source.where(key_present(keys)), rules)
+                .select(*keys, F.explode_outer(scope_rules(rules)).alias("rule"))
+                .groupBy(*keys, "rule").agg(F.count(F.lit(1)).alias("n")))
+    counts = per_rule.groupBy(*keys).agg(F.map_from_entries(F.collect_list(
+        F.when(F.col("rule").isNotNull(), F.struct("rule", "n")))).alias("_sources"))
+    hits = F.filter(failing_rules(rules, keys), lambda r: F.coalesce(F.map_contains_key("_sources", r), F.lit(False)))
+    return (state.join(counts, list(keys), "left").withColumn("paired", F.col("_sources").isNotNull())
+            .withColumn("rules", F.array_sort(hits))
+            .withColumn("flagged", F.aggregate("rules", F.lit(0).cast("long"), lambda n, r: n + F.col("_sources")[r]))
+            .drop("_sources"))
+
+
+def release_decisions(source: DataFrame, target: DataFrame, rules: RuleSet, keys: Sequence[str] = KEY,
+                      columns: Sequence[str] = PAYMENT_COLUMNS) -> DataFrame:
+    """The current target rows, and those without a complete key, with ``released``
+    and the ``reasons`` for which a row is held back: ``no_key``, ``no_source``,
+    ``several_versions`` (another current row has the key), ``no_funding`` and
+    ``wrong_code``, in this order."""
+    state = latest_rows(target, keys, columns=columns)
+    several = F.count(F.lit(1)).over(Window.partitionBy(*keys)) > 1
+    judged = with_flags(state, source, rules, keys).select(*columns, F.array_compact(F.array(
+        F.when(~F.col("paired"), "no_source"), F.when(several, "several_versions"),
+        F.when(F.col("AccountFunding").isNull(), "no_funding"), F.when(F.col("flagged") > 0, "wrong_code"))).alias("reasons"))
+    keyless = target.where(~key_present(keys)).select(*columns).distinct().select("*", F.array_compact(F.array(
+        F.lit("no_key"), F.when(F.col("AccountFunding").isNull(), "no_funding"))).alias("reasons"))
+    return judged.union(keyless).select(*columns, (F.size("reasons") == 0).alias("released"), "reasons")
+
+
 class CurrentStateTable:
     """A current-state table kept as numbered versions under ``path``.
 

@@ -10,11 +10,14 @@ output reduced to one partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundcheck.operators.report import ERROR_COLUMNS, ERROR_FILE_HEADER
 from fundcheck.sources import committed
+from fundcheck.sources.delimited import PAYMENT_FIELDS
 
 
 def write_report(lines: DataFrame, path: str) -> None:
@@ -46,3 +49,15 @@ def write_errors(records: DataFrame, path: str, sep: str = "|") -> None:
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("emptyValue", "").option("nullValue", "")
      .csv(committed.new_version(spark, path)))
+
+
+def write_release(decisions: DataFrame, path: str, columns: Sequence[str] = PAYMENT_FIELDS) -> None:
+    """Publish released payments under ``<path>/released``, as tab-separated files
+    with a header and the delivered ``columns``, and held ones with their reasons
+    as a table under ``<path>/held``."""
+    spark, root = decisions.sparkSession, path.rstrip("/")
+    decisions.where("not released").write.mode("errorifexists").parquet(committed.new_version(spark, f"{root}/held"))
+    (decisions.where("released").select(*columns).write.mode("errorifexists")
+     .option("sep", "\t").option("header", "true").option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .option("emptyValue", "").csv(committed.new_version(spark, f"{root}/released")))

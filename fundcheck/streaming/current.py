@@ -20,14 +20,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundcheck.operators.current import latest_rows
+from fundcheck.operators.current import latest_rows, with_flags
 from fundcheck.operators.pairing import KEY, PAYMENT_COLUMNS, key_present
 from fundcheck.operators.rules import RuleSet
 from fundcheck.operators.validate import (
     VIOLATION_COLUMNS,
     any_rule_sql,
-    failing_rules,
-    scope_rules,
     violations,
     with_scope,
 )
@@ -81,16 +79,6 @@ def current_violations(spark: SparkSession, root: str, keys: Sequence[str] = KEY
     return _stored(spark, f"{root}/violations", VIOLATIONS).join(touch, [*keys, "touched"]).select(*VIOLATION_COLUMNS)
 
 
-def _flags(state: DataFrame, source: DataFrame, rules: RuleSet, keys: Sequence[str]) -> DataFrame:
-    """``state`` with ``flagged`` and ``rules``, from counts of source rows."""
-    counts = (with_scope(source, rules).select(*keys, F.explode(scope_rules(rules)).alias("rule"))
-              .groupBy(*keys, "rule").agg(F.count(F.lit(1)).alias("n"))
-              .groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("rule", "n"))).alias("_sources")))
-    hits = F.filter(failing_rules(rules, keys), lambda r: F.coalesce(F.map_contains_key("_sources", r), F.lit(False)))
-    return state.join(counts, list(keys), "left").withColumn("rules", F.array_sort(hits)).withColumn(
-        "flagged", F.aggregate("rules", F.lit(0).cast("long"), lambda n, r: n + F.col("_sources")[r])).drop("_sources")
-
-
 def current_target_stream(target_stream: DataFrame, source: DataFrame, rules: RuleSet, root: str, checkpoint: str,
                           keys: Sequence[str] = KEY) -> None:
     """Merge all rows that have arrived into the current target under ``root``.
@@ -113,7 +101,7 @@ def current_target_stream(target_stream: DataFrame, source: DataFrame, rules: Ru
         sources = own(static)
         marks = [F.lit(batch_id).cast("long").alias("touched"), _bucket(keys)]
         found = violations(sources, state, rules, keys).select(*VIOLATION_COLUMNS, *marks)
-        flagged = _flags(state, sources, rules, keys).select(*PAYMENT_COLUMNS, "flagged", "rules", *marks)
+        flagged = with_flags(state, sources, rules, keys).select(*PAYMENT_COLUMNS, "flagged", "rules", *marks)
         if batch_id and batch_id % FULL_EVERY == 0:
             last = _last_touch(stored, keys).join(touched, list(keys), "left_anti")
             flagged = flagged.unionByName(stored.join(last, [*keys, "touched"], "left_semi"))
