@@ -162,12 +162,15 @@ def failures_by_file(source: DataFrame, target: DataFrame, rules: RuleSet,
 def amount_at_risk(source: DataFrame, target: DataFrame, rules: RuleSet,
                    keys: Sequence[str] = KEY) -> DataFrame:
     """Per rule: flagged pairs, total parsed source amount of those pairs and
-    flagged pairs whose amount does not parse."""
+    flagged pairs whose amount does not parse.  A total is NULL if it, or an amount
+    in it, has more than 18 digits before the point."""
     priced = source.withColumn("_amount", parse_amount("PaymentAmount"))
     extra = []
     for i in range(len(rules)):
         scoped = in_rule_sql(i)
-        extra += [sql_agg(f"sum(CASE WHEN {scoped} THEN _amount END)", f"a_{i}"),
+        extra += [sql_agg(f"sum(CASE WHEN {scoped} THEN TRY_CAST(_amount AS DECIMAL(20,2)) END)", f"a_{i}"),
+                  sql_agg(f"count_if({scoped} AND _amount IS NOT NULL AND TRY_CAST(_amount AS DECIMAL(20,2)) IS NULL)",
+                          f"b_{i}"),
                   sql_agg(f"count_if({scoped} AND _amount IS NULL)", f"u_{i}")]
     src = source_profile(priced, rules, keys, scoped_only=True, extra_aggs=extra)
     tgt = target_profile(target, rules, keys, present_only=True)
@@ -175,7 +178,8 @@ def amount_at_risk(source: DataFrame, target: DataFrame, rules: RuleSet,
     aggs = []
     for i in range(len(rules)):
         aggs += [total(f"s_{i} * f_{i}", f"flagged_{i}"),
-                 sql_agg(f"CAST(coalesce(sum(a_{i} * f_{i}), 0) AS DECIMAL(20,2))", f"amount_{i}"),
+                 sql_agg(f"CASE WHEN coalesce(sum(b_{i} * f_{i}), 0) = 0 "
+                         f"THEN TRY_CAST(coalesce(sum(a_{i} * f_{i}), 0) AS DECIMAL(20,2)) END", f"amount_{i}"),
                  total(f"u_{i} * f_{i}", f"unparsed_{i}")]
     one = joined.agg(*aggs)
     return one.select(F.inline(_explode_rules(rules, {

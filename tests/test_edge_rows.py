@@ -113,3 +113,15 @@ def test_corrections_replace_segment_three(spark):
     got = {r.PaymentID: r.corrected_funding
            for r in corrections(v.violations(src, tgt, declared_rules()), declared_rules()).collect()}
     assert got == {"1": "F.D.R04.01", "2": "F.D.R04", "3": "F..R04", "4": "F.D.R04.01.SUB1.SUB2"}
+
+
+def test_amounts_too_large_for_a_total_do_not_stop_the_job(spark):
+    from fundcheck.operators.profile import amount_at_risk
+
+    found = {}
+    for amount in ("1234567890123456789", "9" * 36, "12.50"):
+        source = frame(spark, [payment(code="TXN001ZPYN000001A", ttype="D", amount=amount)])
+        target = frame(spark, [payment(code="TXN001ZPYN000001A", funding="F.D.X99.01")] * 2)
+        found[amount] = amount_at_risk(source, target, declared_rules()).where("rule_no = 3").first()
+    assert {len(a): (r.flagged, r.amount and str(r.amount), r.unparsed) for a, r in found.items()} == {
+        19: (2, None, 0), 36: (2, None, 0), 5: (2, "25.00", 0)}
