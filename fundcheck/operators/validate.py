@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from fundcheck.operators.pairing import KEY, key_present, pair_collapsed, replicate, side
+from fundcheck.operators.pairing import COPIES, KEY, key_present, pair_collapsed, replicate, side
 from fundcheck.operators.rules import Rule, RuleSet, derived_columns, quote_name, quote_text
 
 EVIDENCE = (
@@ -171,10 +171,10 @@ def _tested(rule: Rule) -> str:
     return "target_funding" if rule.field == "AccountFunding" else f"_field_{rule.field}"
 
 
-def rule_hits(rules: RuleSet, rule_type: str = "int", tested=None) -> Column:
+def rule_hits(rules: RuleSet, rule_type: str = "int", tested=None, mask: str = "_scope") -> Column:
     """Array of rule numbers a pair violates (source scope and target code)."""
     tested = tested or _tested
-    cases = [f"CASE WHEN {in_rule_sql(i)} AND {flag_sql(r, tested(r))} THEN CAST({r.number} AS {rule_type}) END"
+    cases = [f"CASE WHEN {in_rule_sql(i, mask)} AND {flag_sql(r, tested(r))} THEN CAST({r.number} AS {rule_type}) END"
              for i, r in enumerate(rules)]
     return F.expr(f"array_compact(array({', '.join(cases)}))")
 
@@ -439,3 +439,28 @@ def compare_rule_sets(source: DataFrame, target: DataFrame, first: RuleSet, seco
         f"b_{i} - ab_{i} AS ob_{i}" for i in range(len(first))]),
         first, {"failed_as_run": "a", "failed_declared": "b", "only_as_run": "oa", "only_declared": "ob"})
     return rows.drop("rule_name")
+
+
+def catalog_changes(source: DataFrame, target: DataFrame, before: RuleSet, after: RuleSet,
+                    keys: Sequence[str] = KEY) -> DataFrame:
+    """Pairs that other rules flag under the catalog ``after`` than under ``before``,
+    repeats kept: the key, ``target_funding``, the rule numbers ``failed_before`` and
+    ``failed_after``, and ``contradiction``: ``after`` has rules for the pair that
+    expect different codes, so that none could pass.
+
+    Only rules that differ between the catalogs can change a pair, so rows out of
+    their reach leave both sides before the join."""
+    unnamed = [{replace(r, name="") for r in rules} for rules in (before, after)]
+    changed = sorted(unnamed[0] ^ unnamed[1], key=repr)
+    reach = RuleSet("changed", tuple(replace(r, number=i) for i, r in enumerate(changed)))
+    near = with_scope(source.where(key_present(keys)), reach, "_near").where(any_rule_sql("_near"))
+    codes = F.array(*[F.when(F.expr(in_rule_sql(i, "_after")), F.lit(r.code)) for i, r in enumerate(after)])
+    s = side(with_scope(with_scope(near, before, "_before"), after, "_after"), {
+        "_before": F.col("_before"), "_after": F.col("_after"),
+        "contradiction": F.size(F.array_distinct(F.array_compact(codes))) > 1}, keys)
+    t = _target_side(target, reach, keys).drop("TransactionCategory", "TransactionType")
+    failed = lambda rules, mask: F.array_sort(rule_hits(rules, "bigint", mask=mask).cast("array<bigint>"))
+    pairs = pair_collapsed(s, t, keys).select(
+        *keys, "target_funding", failed(before, "_before").alias("failed_before"),
+        failed(after, "_after").alias("failed_after"), "contradiction", COPIES)
+    return replicate(pairs.where("failed_before <> failed_after"))

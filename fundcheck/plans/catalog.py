@@ -38,6 +38,13 @@ def rule_table_validation(spark, base_dir):
     return v.violations(source, target, rules, rule_type="long")
 
 
+def try_catalog(spark: SparkSession, base_dir: str, proposed: DataFrame) -> DataFrame:
+    """What would change if the catalog table ``proposed`` replaced the present one
+    (see :func:`fundcheck.operators.validate.catalog_changes`)."""
+    source, target = payment_extracts(spark, base_dir)
+    return v.catalog_changes(source, target, catalog_rules(spark, base_dir), rules_from_table(proposed))
+
+
 def rule_overlap_check(spark, base_dir):
     """Pairs of catalog rules whose scopes some transaction could meet at
     once.  The catalog is configuration of bounded size, checked as such."""

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from fundcheck.operators import report as rpt
 from fundcheck.operators import validate as v
+from fundcheck.operators.assign import assign_codes
 from fundcheck.operators.joins import bounded_broadcast
 from fundcheck.operators.rules import RuleSet, as_run_rules, declared_rules
+from fundcheck.plans.catalog import catalog_rules
 from fundcheck.session import run_dir
 from fundcheck.sources import committed
 from fundcheck.sources import delimited as dl
-from fundcheck.sources.sinks import write_errors, write_report
+from fundcheck.sources.sinks import write_deliveries, write_errors, write_report
 from fundcheck.sources.tables import read_table
 
 AS_RUN = as_run_rules()
@@ -134,3 +136,24 @@ def run_delivery(lines: DataFrame, out_dir: str, rules: RuleSet | None = None) -
 def delivery_validation_run(spark, base_dir):
     """A whole delivery run over the landed lines, with an account of every file."""
     return run_delivery(_lines(spark, base_dir), run_dir(spark, "delivery"))
+
+
+def assign_delivered_codes(lines: DataFrame, out_dir: str, rules: RuleSet) -> DataFrame:
+    """Put the rules' funding codes into all delivered records in ``lines``.
+
+    Under ``out_dir``, publishes a new version of ``records``, which is also returned
+    (the record with ``rule_no``), and of ``files``: a target file for each file of
+    ``lines``, also for those without a record."""
+    spark, root = lines.sparkSession, out_dir.rstrip("/")
+    place = committed.new_version(spark, f"{root}/records")
+    assign_codes(dl.records(dl.parse_lines(lines)).drop("feed"), rules).write.mode("errorifexists").parquet(place)
+    records = spark.read.parquet(place)
+    write_deliveries(records, lines.select("file_name").distinct(), f"{root}/files")
+    return records
+
+
+def assign_funding_codes(spark, base_dir):
+    """The upstream step itself: every delivered source record with the catalog's
+    funding code, also written as target files to replace a faulty delivery."""
+    lines = _lines(spark, base_dir).where("feed = 'source'")
+    return assign_delivered_codes(lines, run_dir(spark, "assigned"), catalog_rules(spark, base_dir))

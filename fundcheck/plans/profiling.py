@@ -5,6 +5,7 @@ from __future__ import annotations
 from fundcheck.operators import profile as prof
 from fundcheck.operators import validate as v
 from fundcheck.operators.current import latest_rows
+from fundcheck.operators.hotspots import hotspots, judged_groups
 from fundcheck.operators.pairing import PAYMENT_COLUMNS, unmatched
 from fundcheck.operators.rules import declared_rules
 from fundcheck.sources.tables import payment_extracts, read_table
@@ -30,6 +31,11 @@ def failures_by_payee_top(spark, base_dir, top: int = 20):
     return prof.failures_by_payee(source, target, DECLARED, top)
 
 
+def violation_hotspots(spark, base_dir, top: int = 100):
+    """What the payments that fail most above the usual rate have in common."""
+    return hotspots(judged_groups(*payment_extracts(spark, base_dir), DECLARED), top=top)
+
+
 def daily_failure_trend(spark, base_dir):
     """Per payment date and rule: pairs in scope and flagged."""
     source, target = payment_extracts(spark, base_dir)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundcheck.operators.report import ERROR_COLUMNS, ERROR_FILE_HEADER
@@ -61,3 +61,28 @@ def write_release(decisions: DataFrame, path: str, columns: Sequence[str] = PAYM
      .option("sep", "\t").option("header", "true").option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("emptyValue", "").csv(committed.new_version(spark, f"{root}/released")))
+
+
+def delimited_line(columns: Sequence[str], sep: str = "\t") -> Column:
+    """The columns as one line that :func:`fundcheck.sources.delimited.parse_lines`
+    reads back to the same values.  Only values that need it are quoted."""
+    def text(name: str) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(F.col(name), F.lit('"'), F.lit('""')), F.lit('"'))
+        unsafe = F.col(name).startswith('"') | F.col(name).contains(sep) | F.col(name).contains("\r")
+        return F.coalesce(F.when(unsafe, quoted).otherwise(F.col(name)), F.lit(""))
+
+    return F.concat_ws(sep, *[text(c) for c in columns])
+
+
+def write_deliveries(records: DataFrame, files: DataFrame, path: str, columns: Sequence[str] = PAYMENT_FIELDS) -> None:
+    """Publish ``records`` at ``path`` as delivered files: for each ``file_name`` in
+    ``files`` a folder ``file_name=...`` with one tab-separated file, header first and
+    then its records by ``line_no``.
+
+    One file has one writer, as in any delivery; its records are sorted on disk
+    where they exceed the memory."""
+    name = F.coalesce("file_name", F.lit("")).alias("file_name")
+    heads = files.select(name, F.lit(-1).cast("long").alias("line_no"), F.lit("\t".join(columns)).alias("line"))
+    lines = heads.union(records.select(name, "line_no", delimited_line(columns).alias("line")))
+    (lines.repartition("file_name").sortWithinPartitions("file_name", "line_no").select("file_name", "line")
+     .write.mode("errorifexists").partitionBy("file_name").text(committed.new_version(records.sparkSession, path)))
