@@ -9,21 +9,22 @@ intervals.  The words on either side also show whether a phrase only ever occurs
 inside a longer one.  Counts of all shards are then summed.
 
 A phrase is frequent only if each pair of words in it is, and a pair only if both
-words are.  Words are therefore counted first, pairs of frequent words next, and
-longer phrases last, in texts cut where a pair is too rare.  What is frequent
-reaches the shards as a bitmap of fixed size: where it errs, it lets a rare
-phrase through, which the summed count then rejects.
+words are.  Words are therefore counted first, pairs of frequent words next, then
+phrases of up to three words in texts cut where a pair is too rare, and longer
+ones last, in texts cut where three words are too rare.  What is frequent reaches the shards as a bitmap of fixed size: where it errs, it lets a rare phrase
+through, which the summed count then rejects.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.broadcast import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundcheck.llm.batches import text_slices
@@ -70,8 +71,9 @@ def in_bitmap(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def pair_numbers(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return first ^ (second >> 9)
+def phrase_number(words: Column, length: int) -> Column:
+    """The number that stands for a phrase in a bitmap (see ``Shard.often``)."""
+    return reduce(Column.bitwiseXOR, [F.shiftright(words[i], 9 * i) for i in range(length)])
 
 
 def extended_phrases(text: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -134,16 +136,31 @@ class Shard:
         piece = np.searchsorted(np.flatnonzero(ends[self.words.data]), self.words.starts) + self.text
         self.begins = np.concatenate([[True], piece[1:] != piece[:-1]]) if len(piece) else np.zeros(0, bool)
 
-    def joined(self, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The text as symbols from 1, parted by 0 wherever ``near`` is false for
-        a word and the one before it, and the word of each symbol.  Words that
-        are parted from both neighbours are left out."""
-        near = near & ~self.begins
-        used = near | np.append(near[1:], False)
-        ids, symbols = np.unique(self.ids[used], return_inverse=True)
-        part = ~near[used]
-        text = np.zeros(len(symbols) + int(part.sum()) + 1, np.int64)
-        text[np.arange(len(symbols)) + np.cumsum(part)] = symbols + 1
+    def often(self, frequent: np.ndarray, length: int) -> np.ndarray:
+        """Whether the ``length`` words that end with each word lie in one piece
+        and the bitmap holds them."""
+        number, whole = np.zeros(len(self.ids), np.int64), np.ones(len(self.ids), bool)
+        for i in range(length):
+            back = length - 1 - i
+            number[back:] ^= self.ids[:len(self.ids) - back] >> 9 * i
+            whole[:back] = False
+            if i:
+                whole[back:] &= ~self.begins[:len(self.ids) - back]
+        return whole & in_bitmap(frequent, number)
+
+    def stretches(self, often: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The text as symbols from 1, and the word of each symbol.  It holds the
+        stretches in which all ``length`` words in a row are ``often``, parted by 0.
+        Two stretches may share fewer words than that, so every phrase of at least
+        ``length`` words is there as often as in the text."""
+        first = np.flatnonzero(often & ~np.append(False, often[:-1]))
+        last = np.flatnonzero(often & ~np.append(often[1:], False))
+        sizes = last - first + length + 1  # with the 0 before
+        place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        word = np.repeat(first - length, sizes) + place
+        ids, symbols = np.unique(self.ids[word[place > 0]], return_inverse=True)
+        text = np.zeros(len(place) + 1, np.int64)
+        text[:-1][place > 0] = symbols + 1
         return text, ids
 
 
@@ -171,26 +188,29 @@ def count_pairs(texts: DataFrame, frequent: Broadcast) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, 1, SHARD_BYTES):
             shard = Shard(part)
-            often = in_bitmap(frequent.value, shard.ids)
-            text, ids = shard.joined(often & np.concatenate([[False], often[:-1]])[:len(often)])
+            often = in_bitmap(frequent.value, shard.ids) if len(shard.ids) else np.zeros(0, bool)
+            text, ids = shard.stretches(often & np.append(False, often)[:len(often)] & ~shard.begins, 2)
             for phrases, n, _, _ in extended_phrases(text, 2) if len(ids) else ():
                 yield _columns("a b n", *ids[phrases - 1].T, n)
 
     return texts.mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
-def count_phrases(texts: DataFrame, frequent: Broadcast, longest: int) -> DataFrame:
-    """``words`` (ids) and ``n`` of phrases whose pairs are all frequent, and
-    whether one word precedes, or follows, all occurrences (``inside``)."""
+def count_phrases(texts: DataFrame, frequent: Broadcast, known: int, upto: int, longest: int) -> DataFrame:
+    """``words`` (ids) and ``n`` of phrases of up to ``upto`` words in which all
+    ``known`` words in a row are ``frequent``, and whether one word precedes, or
+    follows, all occurrences (``inside``).  Phrases of ``known`` words are left out,
+    but for pairs, whose neighbours were not looked at before."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, 1, SHARD_BYTES):
             shard = Shard(part)
-            near = np.zeros(len(shard.ids), bool)
-            near[1:] = in_bitmap(frequent.value, pair_numbers(shard.ids[:-1], shard.ids[1:]))
-            text, ids = shard.joined(near)
-            for phrases, n, *beside in extended_phrases(text, max(3, longest)) if len(ids) else ():
-                if phrases.shape[1] > longest:
-                    return
+            text, ids = shard.stretches(shard.often(frequent.value, known), known)
+            for phrases, n, *beside in extended_phrases(text, max(3, min(upto + 1, longest))) if len(ids) else ():
+                length = phrases.shape[1]
+                if length > upto:
+                    break
+                if length < known or length == known > 2:
+                    continue
                 sides = []
                 for symbols in beside:
                     one = ids[np.maximum(symbols, 1) - 1]
@@ -223,9 +243,12 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     words = saved(count_words(texts))
     often = words.where(F.col("n") >= least)
     pairs = count_pairs(texts, spark.sparkContext.broadcast(bitmap(often.select("id")))).where(F.col("n") >= least)
-    number = F.col("a").bitwiseXOR(F.shiftright("b", 9))
-    found = saved(count_phrases(texts, spark.sparkContext.broadcast(bitmap(pairs.select(number))), longest)
-                  .where(F.col("n") >= least))
+    marks = spark.sparkContext.broadcast(bitmap(pairs.select(phrase_number(F.array("a", "b"), 2))))
+    found = saved(count_phrases(texts, marks, 2, min(3, longest), longest).where(F.col("n") >= least))
+    if longest > 3:
+        triples = found.where(F.size("words") == 3).select(phrase_number(F.col("words"), 3))
+        marks = spark.sparkContext.broadcast(bitmap(triples))
+        found = found.union(saved(count_phrases(texts, marks, 3, longest, longest).where(F.col("n") >= least)))
 
     parts = found.select("words", "n").union(often.select(F.array("id"), "n"))
     cuts = found.where("not inside").select(
