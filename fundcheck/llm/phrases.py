@@ -190,7 +190,7 @@ def count_phrases(texts: DataFrame, frequent: Broadcast, longest: int) -> DataFr
             text, ids = shard.joined(near)
             for phrases, n, *beside in extended_phrases(text, max(3, longest)) if len(ids) else ():
                 if phrases.shape[1] > longest:
-                    return
+                    break
                 sides = []
                 for symbols in beside:
                     one = ids[np.maximum(symbols, 1) - 1]
