@@ -52,11 +52,16 @@ def _bucket(keys: Sequence[str]) -> Column:
     return F.pmod(F.hash(*keys), F.lit(BUCKETS)).alias("bucket")
 
 
-def _stored(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
-    """Rows of the batches since the last full copy, replaced ones included."""
+def _since_full(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
+    """Folders of the batches since the last full copy."""
     done = {i: f for i, f in committed.committed(spark, root).items() if before is None or i < before}
     since = max(done, default=0) // FULL_EVERY * FULL_EVERY
-    folders = [f for i, f in done.items() if i >= since]
+    return [f for i, f in done.items() if i >= since]
+
+
+def _stored(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of the batches since the last full copy, replaced ones included."""
+    folders = _since_full(spark, root, before)
     none = spark.createDataFrame([], schema)
     rows = spark.read.schema(schema).option("basePath", root).parquet(*folders) if folders else none
     return rows.select(*none.columns)
@@ -70,7 +75,9 @@ def current_target(spark: SparkSession, root: str, keys: Sequence[str] = KEY) ->
     """The current target rows, each with ``flagged``, the number of violations
     that it gives rise to, and the ``rules`` that it violates."""
     state = _stored(spark, f"{root}/state", STATE)
-    return state.join(_last_touch(state, keys), [*keys, "touched"]).select(*PAYMENT_COLUMNS, "flagged", "rules")
+    if len(_since_full(spark, f"{root}/state")) > 1:  # one batch alone holds no replaced rows
+        state = state.join(_last_touch(state, keys), [*keys, "touched"])
+    return state.select(*PAYMENT_COLUMNS, "flagged", "rules")
 
 
 def current_violations(spark: SparkSession, root: str, keys: Sequence[str] = KEY) -> DataFrame:
@@ -92,23 +99,23 @@ def current_target_stream(target_stream: DataFrame, source: DataFrame, rules: Ru
     static = spark.read.schema(scoped.schema).parquet(committed.committed(spark, f"{root}/source")[0])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        load = batch.where(key_present(keys)).select(*PAYMENT_COLUMNS).distinct().persist()
-        touched = load.select(*keys, _bucket(keys)).distinct()
-        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]  # BUCKETS numbers at most
-        own = lambda df, how="left_semi": df.where(F.col("bucket").isin(buckets)).join(touched, [*keys, "bucket"], how)
+        load = batch.where(key_present(keys)).select(*PAYMENT_COLUMNS)
+        buckets = [r.bucket for r in load.select(_bucket(keys)).distinct().collect()]  # BUCKETS numbers at most
+        own = lambda df, touched: df.where(F.col("bucket").isin(buckets)).join(touched.select(*keys), list(keys), "left_semi")
         stored = _stored(spark, f"{root}/state", STATE, batch_id)
-        state = latest_rows(own(stored).select(*PAYMENT_COLUMNS).union(load), keys)
-        sources = own(static)
+        merged = own(stored, load).select(*PAYMENT_COLUMNS).union(load)
+        state = latest_rows(merged, keys).persist()  # holds every touched key, and no other
+        sources = own(static, state)
         marks = [F.lit(batch_id).cast("long").alias("touched"), _bucket(keys)]
         found = violations(sources, state, rules, keys).select(*VIOLATION_COLUMNS, *marks)
         flagged = with_flags(state, sources, rules, keys).select(*PAYMENT_COLUMNS, "flagged", "rules", *marks)
         if batch_id and batch_id % FULL_EVERY == 0:
-            last = _last_touch(stored, keys).join(touched, list(keys), "left_anti")
+            last = _last_touch(stored, keys).join(state.select(*keys), list(keys), "left_anti")
             flagged = flagged.unionByName(stored.join(last, [*keys, "touched"], "left_semi"))
             found = found.unionByName(_stored(spark, f"{root}/violations", VIOLATIONS, batch_id)
                                 .join(last, [*keys, "touched"], "left_semi"))
         committed.write_batch(found.hint("rebalance", "bucket"), f"{root}/violations", batch_id, ["bucket"])
         committed.write_batch(flagged.hint("rebalance", "bucket"), f"{root}/state", batch_id, ["bucket"])
-        load.unpersist()
+        state.unpersist()
 
     run_available(target_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
