@@ -29,6 +29,7 @@ def tables(spark, tmp_path_factory):
 @pytest.mark.parametrize("job, rows", [
     ("stream_current_target", 4),
     ("stream_unmatched_targets", 1),
+    ("stream_running_summary", 11),
 ])
 def test_all_that_has_arrived_is_one_batch(spark, tables, tmp_path, monkeypatch, job, rows):
     monkeypatch.setattr(streams, "run_dir", lambda spark, name: str(tmp_path / name))
