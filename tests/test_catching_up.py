@@ -30,6 +30,7 @@ def tables(spark, tmp_path_factory):
     ("stream_current_target", 4),
     ("stream_unmatched_targets", 1),
     ("stream_running_summary", 11),
+    ("stream_daily_failure_windows", 1),
 ])
 def test_all_that_has_arrived_is_one_batch(spark, tables, tmp_path, monkeypatch, job, rows):
     monkeypatch.setattr(streams, "run_dir", lambda spark, name: str(tmp_path / name))
