@@ -31,8 +31,18 @@ def tables(spark, tmp_path_factory):
     ("stream_unmatched_targets", 1),
     ("stream_running_summary", 11),
     ("stream_daily_failure_windows", 1),
+    ("stream_target_dedup", 4),
 ])
 def test_all_that_has_arrived_is_one_batch(spark, tables, tmp_path, monkeypatch, job, rows):
     monkeypatch.setattr(streams, "run_dir", lambda spark, name: str(tmp_path / name))
     assert getattr(streams, job)(spark, tables).count() == rows
     assert [n for n in os.listdir(tmp_path / job / "checkpoint" / "commits") if n.isdigit()] == ["0"]
+
+
+def test_rows_seen_are_kept_on_disk(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "run_dir", lambda spark, name: str(tmp_path / name))
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    streams.stream_target_dedup(spark, tables)
+    assert list((tmp_path / "stream_target_dedup" / "checkpoint" / "state").rglob("*.zip"))  # in memory: only .delta
+    assert spark.conf.get(provider) == before
