@@ -415,25 +415,26 @@ def compare_rule_sets(source: DataFrame, target: DataFrame, first: RuleSet, seco
                       keys: Sequence[str] = KEY) -> DataFrame:
     """Per rule number: flagged pairs under each set and under one only.
 
-    Pairs flagged by both are ``|S in both scopes| * |T failing both tests|``
-    per key, so the one-sided counts need no pair either."""
+    Both sides are reduced to rows that some rule could flag and to what the
+    rules test there.  Equal rows are counted before they are paired, so no task
+    holds counters for each key and rule."""
     numbers = [r.number for r in first]
     if numbers != [r.number for r in second]:
         raise ValueError("rule sets must number their rules alike")
+    unnamed = {replace(r, number=0, name="") for rules in (first, second) for r in rules}
+    reach = RuleSet("either", tuple(replace(r, number=i) for i, r in enumerate(sorted(unnamed, key=repr))))
     scoped = with_scope(with_scope(source.where(key_present(keys)), first, "_sa"), second, "_sb")
-    src_cols, tgt_cols, aggs = [], [], []
+    s = side(scoped.where(f"{any_rule_sql('_sa')} OR {any_rule_sql('_sb')}"),
+             {"_sa": F.col("_sa"), "_sb": F.col("_sb")}, keys)
+    t = side(_within_reach(target.where(key_present(keys)), reach, keys),
+             {_tested(r): F.col(r.field) for r in reach}, keys)
+    aggs = []
     for i, (a, b) in enumerate(zip(first, second)):
-        sa, sb = in_rule_sql(i, "_sa"), in_rule_sql(i, "_sb")
-        fa, fb = flag_sql(a, a.field), flag_sql(b, b.field)
-        src_cols += [sql_agg(f"count_if({sa})", f"sa_{i}"), sql_agg(f"count_if({sb})", f"sb_{i}"),
-                     sql_agg(f"count_if({sa} AND {sb})", f"sab_{i}")]
-        tgt_cols += [sql_agg(f"count_if({fa})", f"fa_{i}"), sql_agg(f"count_if({fb})", f"fb_{i}"),
-                     sql_agg(f"count_if({fa} AND {fb})", f"fab_{i}")]
-        aggs += [total(f"sa_{i} * fa_{i}", f"a_{i}"), total(f"sb_{i} * fb_{i}", f"b_{i}"),
-                 total(f"sab_{i} * fab_{i}", f"ab_{i}")]
-    src = scoped.where(f"{any_rule_sql('_sa')} OR {any_rule_sql('_sb')}").groupBy(*keys).agg(*src_cols)
-    tgt = target.where(key_present(keys)).groupBy(*keys).agg(*tgt_cols)
-    totals = src.join(tgt, list(keys), "inner").agg(*aggs)
+        fa = f"{in_rule_sql(i, '_sa')} AND {flag_sql(a, _tested(a))}"
+        fb = f"{in_rule_sql(i, '_sb')} AND {flag_sql(b, _tested(b))}"
+        aggs += [total(f"CASE WHEN {test} THEN {COPIES} END", f"{name}_{i}")
+                 for name, test in (("a", fa), ("b", fb), ("ab", f"{fa} AND {fb}"))]
+    totals = pair_collapsed(s, t, keys).agg(*aggs)
     rows = _per_rule_rows(totals.selectExpr("*", *[
         f"a_{i} - ab_{i} AS oa_{i}" for i in range(len(first))] + [
         f"b_{i} - ab_{i} AS ob_{i}" for i in range(len(first))]),
