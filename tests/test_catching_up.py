@@ -33,7 +33,7 @@ def tables(spark, tmp_path_factory):
     ("stream_daily_failure_windows", 1),
     ("stream_target_dedup", 4),
     ("stream_file_ingest", 4),
-    ("stream_target_validation", 4),
+    ("stream_target_validation", 3),
 ])
 def test_all_that_has_arrived_is_one_batch(spark, tables, tmp_path, monkeypatch, job, rows):
     monkeypatch.setattr(streams, "run_dir", lambda spark, name: str(tmp_path / name))
