@@ -8,17 +8,20 @@ them gives all phrases that are one word longer, with their counts and their
 intervals.  The words on either side also show whether a phrase only ever occurs
 inside a longer one.  Counts of all shards are then summed.
 
-A phrase is frequent only if each pair of words in it is, and a pair only if both
-words are.  Words are therefore counted first, pairs of frequent words next, and
-longer phrases last, in texts cut where a pair is too rare.  What is frequent
-reaches the shards as a bitmap of fixed size: where it errs, it lets a rare
-phrase through, which the summed count then rejects.
+A phrase is frequent only if every shorter phrase in it is.  Words are therefore
+counted first, then pairs of frequent words, then three words whose pairs are
+frequent.  Phrases of all lengths are counted last: pairs in texts cut where a pair
+is too rare, longer ones in texts cut where three words in a row are.  Pairs and threes are only counted to tell
+which are rare, so a 32-bit number stands for each, and what is frequent reaches
+the shards as a bitmap of fixed size: where these err, they let a rare phrase
+through, which the last count then rejects.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from hashlib import blake2b
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +49,7 @@ UNKNOWN = "und"
 #: Bytes of text in a shard.
 SHARD_BYTES = 4 << 20
 
-#: Bits in a bitmap of frequent words or pairs (8 MB).
+#: Bits in a bitmap of frequent phrases (8 MB).
 BITMAP_BITS = 1 << 26
 BUCKET_BITS = 1 << 15  # what one bitmap aggregate holds
 
@@ -55,7 +58,7 @@ LOWEST, HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
 def bitmap(numbers: DataFrame) -> np.ndarray:
-    """The bits of the one long column of ``numbers``, modulo BITMAP_BITS."""
+    """The bits of the one column of ``numbers``, modulo BITMAP_BITS."""
     bit = numbers.toDF("number").select((F.col("number").bitwiseAND(BITMAP_BITS - 1)).alias("bit"))
     parts = bit.groupBy(F.expr(f"bit div {BUCKET_BITS}").alias("bucket")).agg(
         F.bitmap_construct_agg(F.col("bit") % BUCKET_BITS).alias("bits"))
@@ -70,18 +73,24 @@ def in_bitmap(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def pair_numbers(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return first ^ (second >> 9)
+def phrase_numbers(words: Sequence[np.ndarray]) -> np.ndarray:
+    """A 32-bit number for each phrase, from the ids of its first words, of its
+    second ones and so on."""
+    number = words[0]
+    for place, word in enumerate(words[1:], 1):
+        number = number ^ (word >> 9 * place)
+    return number.astype(np.int32)
 
 
-def extended_phrases(text: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, ...]]:
+def extended_phrases(text: np.ndarray, longest: int, sides: bool = True) -> Iterator[tuple[np.ndarray, ...]]:
     """Phrases of 2 to ``longest`` symbols in ``text``, length by length: their
     symbols, their counts, and the symbol that precedes and that follows all
     occurrences of each, 0 if there is no such symbol.  Zeros in ``text`` part
-    pieces and stand at both ends."""
+    pieces and stand at both ends.  Without ``sides``, those symbols are not
+    looked for."""
     ahead = FMIndex(text, longest)
     before, most = text[ahead.suffixes - 1], int(text.max())
-    back = FMIndex(text[::-1], longest) if longest > 2 else None
+    back = FMIndex(text[::-1], longest) if sides else None
     after = text[::-1][back.suffixes - 1] if back else None
     phrases = np.arange(1, most + 1)[:, None]
     low, high = ahead.firsts[1:-1], ahead.firsts[2:]
@@ -111,7 +120,7 @@ def extended_phrases(text: np.ndarray, longest: int) -> Iterator[tuple[np.ndarra
         if not len(group):
             return
         phrases = np.concatenate([symbol[:, None], phrases[group]], axis=1)
-        if length + 1 < longest or longest > 2:
+        if sides or length + 1 < longest:
             low, high = ahead.extend(symbol, low[group], high[group])
         else:
             yield phrases, counts, None, None
@@ -134,16 +143,37 @@ class Shard:
         piece = np.searchsorted(np.flatnonzero(ends[self.words.data]), self.words.starts) + self.text
         self.begins = np.concatenate([[True], piece[1:] != piece[:-1]]) if len(piece) else np.zeros(0, bool)
 
-    def joined(self, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The text as symbols from 1, parted by 0 wherever ``near`` is false for
-        a word and the one before it, and the word of each symbol.  Words that
-        are parted from both neighbours are left out."""
-        near = near & ~self.begins
-        used = near | np.append(near[1:], False)
-        ids, symbols = np.unique(self.ids[used], return_inverse=True)
-        part = ~near[used]
-        text = np.zeros(len(symbols) + int(part.sum()) + 1, np.int64)
-        text[np.arange(len(symbols)) + np.cumsum(part)] = symbols + 1
+    def joined(self, frequent: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The text as symbols from 1, and the word of each symbol.  ``frequent``
+        are the bitmaps of words, and of pairs and threes if they are known.
+
+        Stretches of frequent pairs are left, or of frequent threes if those are
+        known, parted by 0.  Words that two stretches share are there twice, so
+        each phrase of that length or more is there as often as in the text."""
+        def held(length: int) -> np.ndarray:
+            ends = len(self.ids) - length + 1
+            numbers = phrase_numbers([self.ids[i:i + ends] for i in range(length)])
+            return np.append(np.zeros(length - 1, bool), in_bitmap(frequent[length - 1], numbers))
+
+        if len(self.ids) < len(frequent):
+            return np.zeros(1, np.int64), self.ids[:0]
+        often = held(1)
+        near = often & np.append(False, often[:-1]) & ~self.begins
+        if len(frequent) > 1:
+            near &= held(2)
+        linked = near & np.append(False, near[:-1])
+        if len(frequent) > 2:
+            linked &= held(3)
+            near = linked | np.append(linked[1:], False)
+        second = np.flatnonzero(near)
+        parted = ~linked[second]
+        after = np.cumsum(np.where(parted, 3, 1))
+        word = np.full(int(after[-1]) + 1 if len(after) else 1, -1)
+        word[after - 1] = second
+        word[after[parted] - 2] = second[parted] - 1
+        ids, symbols = np.unique(self.ids[word[word >= 0]], return_inverse=True)
+        text = np.zeros(len(word), np.int64)
+        text[word >= 0] = symbols + 1
         return text, ids
 
 
@@ -166,31 +196,40 @@ def count_words(texts: DataFrame) -> DataFrame:
         F.min("id").alias("id"), F.sum("n").alias("n"))
 
 
-def count_pairs(texts: DataFrame, frequent: Broadcast) -> DataFrame:
-    """``a``, ``b`` and ``n`` of neighbouring words that are both frequent."""
+def frequent_phrases(texts: DataFrame, frequent: Sequence[Broadcast], least: int) -> Broadcast:
+    """The bitmap of phrases that occur ``least`` times or more and are one word
+    longer than those of the last bitmap in ``frequent``."""
+    length = len(frequent) + 1
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, 1, SHARD_BYTES):
-            shard = Shard(part)
-            often = in_bitmap(frequent.value, shard.ids)
-            text, ids = shard.joined(often & np.concatenate([[False], often[:-1]])[:len(often)])
-            for phrases, n, _, _ in extended_phrases(text, 2) if len(ids) else ():
-                yield _columns("a b n", *ids[phrases - 1].T, n)
+            text, ids = Shard(part).joined([f.value for f in frequent])
+            for phrases, n, *_ in extended_phrases(text, length, sides=False) if len(ids) else ():
+                if phrases.shape[1] == length:
+                    yield _columns("number n", phrase_numbers(ids[phrases - 1].T), n)
+
+    counts = texts.mapInArrow(count, "number int, n long").groupBy("number").agg(F.sum("n").alias("n"))
+    return texts.sparkSession.sparkContext.broadcast(bitmap(counts.where(F.col("n") >= least).select("number")))
+
 
-    return texts.mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+def count_phrases(texts: DataFrame, frequent: Sequence[Broadcast], longest: int) -> DataFrame:
+    """``words`` (ids) and ``n`` of phrases whose pairs and threes are all
+    frequent, and whether one word precedes, or follows, all occurrences
+    (``inside``)."""
+    def pairs(shard: Shard) -> Iterator[tuple[np.ndarray, ...]]:
+        text, ids = shard.joined([f.value for f in frequent[:2]])
+        for phrases, *rest in islice(extended_phrases(text, min(3, longest)), 1) if len(ids) else ():
+            yield phrases, ids, *rest
 
+    def longer(shard: Shard) -> Iterator[tuple[np.ndarray, ...]]:
+        text, ids = shard.joined([f.value for f in frequent])
+        for phrases, *rest in islice(extended_phrases(text, longest), 1, None) if len(ids) else ():
+            yield phrases, ids, *rest
 
-def count_phrases(texts: DataFrame, frequent: Broadcast, longest: int) -> DataFrame:
-    """``words`` (ids) and ``n`` of phrases whose pairs are all frequent, and
-    whether one word precedes, or follows, all occurrences (``inside``)."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, 1, SHARD_BYTES):
             shard = Shard(part)
-            near = np.zeros(len(shard.ids), bool)
-            near[1:] = in_bitmap(frequent.value, pair_numbers(shard.ids[:-1], shard.ids[1:]))
-            text, ids = shard.joined(near)
-            for phrases, n, *beside in extended_phrases(text, max(3, longest)) if len(ids) else ():
-                if phrases.shape[1] > longest:
-                    break
+            for phrases, ids, n, *beside in chain(pairs(shard), longer(shard)):
                 sides = []
                 for symbols in beside:
                     one = ids[np.maximum(symbols, 1) - 1]
@@ -222,10 +261,10 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     texts = docs.select(F.coalesce(lang_col, F.lit(UNKNOWN)).alias("lang"), F.col(text_col).alias("text"))
     words = saved(count_words(texts))
     often = words.where(F.col("n") >= least)
-    pairs = count_pairs(texts, spark.sparkContext.broadcast(bitmap(often.select("id")))).where(F.col("n") >= least)
-    number = F.col("a").bitwiseXOR(F.shiftright("b", 9))
-    found = saved(count_phrases(texts, spark.sparkContext.broadcast(bitmap(pairs.select(number))), longest)
-                  .where(F.col("n") >= least))
+    frequent = [spark.sparkContext.broadcast(bitmap(often.select("id")))]
+    while len(frequent) < min(3, longest):
+        frequent.append(frequent_phrases(texts, frequent, least))
+    found = saved(count_phrases(texts, frequent, longest).where(F.col("n") >= least))
 
     parts = found.select("words", "n").union(often.select(F.array("id"), "n"))
     cuts = found.where("not inside").select(

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from fundcheck.llm import phrases
@@ -56,5 +58,22 @@ def test_collocations_match_plain_counts(spark, rows, longest, least, listed):
     assert want and sorted(map(tuple, got.collect())) == want
 
 
+def test_texts_are_cut_where_three_words_are_rare():
+    shard = phrases.Shard(pa.record_batch({"lang": ["en"], "text": ["a b c d"]}))
+    a, b, c, d = shard.ids
+
+    def bits(*numbers):
+        out = np.zeros(phrases.BITMAP_BITS // 8, np.uint8)
+        for number in numbers:
+            place = int(phrases.phrase_numbers([np.array([x]) for x in number])[0]) & (phrases.BITMAP_BITS - 1)
+            out[place >> 3] |= 1 << (place & 7)
+        return out
+
+    frequent = [bits([a], [b], [c], [d]), bits([a, b], [b, c], [c, d]), bits([a, b, c])]
+    for known, want in (2, [0, a, b, c, d, 0]), (3, [0, a, b, c, 0]):
+        text, ids = shard.joined(frequent[:known])
+        assert [ids[x - 1] if x else 0 for x in text] == want
+
+
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
