@@ -15,11 +15,19 @@ is too rare, longer ones in texts cut where three words in a row are.  Pairs and
 which are rare, so a 32-bit number stands for each, and what is frequent reaches
 the shards as a bitmap of fixed size: where these err, they let a rare phrase
 through, which the last count then rejects.
+
+A phrase that starts or ends with a word that occurs ``c`` times scores at most
+``1000 * n / c``, where its language has ``n`` words: the part without that word
+occurs at least as often as the phrase.  Once a language's list is full, its last
+score thus tells which words are too common to start or end a listed phrase.
+The last count therefore begins with phrases between rarer words, and takes in
+more common ones only for languages whose list could still change.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from hashlib import blake2b
 from itertools import chain, islice
 
@@ -39,6 +47,11 @@ MOST_WORDS = 5
 LEAST_COUNT = 100
 LISTED = 2000
 
+#: Occurrences of the words that listed phrases are first sought between, for each
+#: phrase to list and each time it has to occur; and how they grow if that is too few.
+FIRST_ENDS = 32
+MORE_ENDS = 8
+
 #: Characters that part pieces, which no phrase crosses; blanks part words.
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 BLANKS = b" \t"
@@ -212,10 +225,10 @@ def frequent_phrases(texts: DataFrame, frequent: Sequence[Broadcast], least: int
     return texts.sparkSession.sparkContext.broadcast(bitmap(counts.where(F.col("n") >= least).select("number")))
 
 
-def count_phrases(texts: DataFrame, frequent: Sequence[Broadcast], longest: int) -> DataFrame:
+def count_phrases(texts: DataFrame, frequent: Sequence[Broadcast], ends: Broadcast, longest: int) -> DataFrame:
     """``words`` (ids) and ``n`` of phrases whose pairs and threes are all
-    frequent, and whether one word precedes, or follows, all occurrences
-    (``inside``)."""
+    frequent and that start or end with a word of the bitmap ``ends``, and
+    whether one word precedes, or follows, all occurrences (``inside``)."""
     def pairs(shard: Shard) -> Iterator[tuple[np.ndarray, ...]]:
         text, ids = shard.joined([f.value for f in frequent[:2]])
         for phrases, *rest in islice(extended_phrases(text, min(3, longest)), 1) if len(ids) else ():
@@ -230,8 +243,9 @@ def count_phrases(texts: DataFrame, frequent: Sequence[Broadcast], longest: int)
         for part in text_slices(batches, 1, SHARD_BYTES):
             shard = Shard(part)
             for phrases, ids, n, *beside in chain(pairs(shard), longer(shard)):
-                sides = []
-                for symbols in beside:
+                sides, sought = [], in_bitmap(ends.value, ids)[phrases[:, [0, -1]] - 1].any(axis=1)
+                phrases, n = phrases[sought], n[sought]
+                for symbols in (side[sought] for side in beside):
                     one = ids[np.maximum(symbols, 1) - 1]
                     sides += [np.where(symbols > 0, one, LOWEST), np.where(symbols > 0, one, HIGHEST)]
                 offsets = np.arange(len(phrases) + 1, dtype=np.int32) * phrases.shape[1]
@@ -245,6 +259,34 @@ def count_phrases(texts: DataFrame, frequent: Sequence[Broadcast], longest: int)
         "inside", F.col("inside") & (F.size("words") < longest))
 
 
+def rare_words(often: DataFrame, occurrences: int) -> DataFrame:
+    """For each ``lang``, a count (``rare``) such that the words up to it occur about
+    ``occurrences`` times together, or all words do if that is less."""
+    levels = often.groupBy("lang", F.floor(4 * F.log2("n")).alias("level")).agg(
+        F.sum("n").alias("n"), F.max("n").alias("most"))
+    rarer = F.sum("n").over(Window.partitionBy("lang").orderBy("level")) - F.col("n")
+    return levels.withColumn("rarer", rarer).where(F.col("rarer") < occurrences).groupBy("lang").agg(
+        F.max("most").alias("rare"))
+
+
+def strongest(found: DataFrame, often: DataFrame, ends: DataFrame, listed: int) -> DataFrame:
+    """The phrases of ``found`` between two words of ``ends`` that can be among the
+    ``listed`` strongest of their language, with their scores."""
+    parts = found.select("words", "n").union(often.select(F.array("id"), "n"))
+    cuts = (found.where("not inside").withColumnRenamed("n", "a")
+            .join(ends.select(F.col("id").alias("leading"), "lang", "total"), F.get("words", F.lit(0)) == F.col("leading"))
+            .join(ends.select(F.col("id").alias("trailing")), F.element_at("words", -1) == F.col("trailing"))
+            .select("lang", "words", "a", "total", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("cut")))
+    cuts = cuts.select("*", F.expr("slice(words, 1, cut) as first"), F.expr("slice(words, cut + 1, size(words)) as rest"))
+    scored = cuts.join(parts.toDF("first", "l"), "first").join(parts.toDF("rest", "r"), "rest")
+    exact = "1000 * cast(a as decimal(19, 0)) * cast(total as decimal(19, 0))"
+    scored = scored.withColumn("score", F.expr(f"{exact} div (cast(l as decimal(19, 0)) * cast(r as decimal(19, 0)))"))
+    lowest = scored.groupBy("lang", "words", "a", F.col("total").alias("n")).agg(
+        F.min(F.struct("score", "cut", "l", "r")).alias("cut")).select("lang", "words", "a", "n", "cut.*")
+    rank = F.rank().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a")))
+    return lowest.withColumn("rank", rank).where(F.col("rank") <= listed)
+
+
 def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", longest: int = MOST_WORDS,
                  least: int = LEAST_COUNT, listed: int = LISTED) -> DataFrame:
     """The ``listed`` strongest phrases of each language: ``lang``, ``rank``,
@@ -264,27 +306,30 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     frequent = [spark.sparkContext.broadcast(bitmap(often.select("id")))]
     while len(frequent) < min(3, longest):
         frequent.append(frequent_phrases(texts, frequent, least))
-    found = saved(count_phrases(texts, frequent, longest).where(F.col("n") >= least))
 
-    parts = found.select("words", "n").union(often.select(F.array("id"), "n"))
-    cuts = found.where("not inside").select(
-        "words", F.col("n").alias("a"), F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("cut"))
-    cuts = cuts.select("*", F.expr("slice(words, 1, cut) as first"), F.expr("slice(words, cut + 1, size(words)) as rest"))
-    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    scored = (cuts.join(parts.toDF("first", "l"), "first").join(parts.toDF("rest", "r"), "rest")
-              .join(often.select(F.col("id").alias("leading"), "lang"), F.get("words", F.lit(0)) == F.col("leading"))
-              .join(totals, "lang"))
-    exact = "1000 * cast(a as decimal(19, 0)) * cast(total as decimal(19, 0))"
-    scored = scored.withColumn("score", F.expr(f"{exact} div (cast(l as decimal(19, 0)) * cast(r as decimal(19, 0)))"))
-    lowest = scored.groupBy("lang", "words", "a", F.col("total").alias("n")).agg(
-        F.min(F.struct("score", "cut", "l", "r")).alias("cut")).select("lang", "words", "a", "n", "cut.*")
+    best, occurrences = [], FIRST_ENDS * listed * least
+    sought = words.groupBy("lang").agg(F.sum("n").alias("total"), F.max("n").alias("most"), F.lit(None).cast("long").alias("enough"))
+    while True:
+        limits = saved(sought.join(rare_words(often, occurrences), "lang").select(
+            "lang", "total", "most", F.least("enough", "rare").alias("limit")))
+        ends = often.join(limits, "lang").where(F.col("n") <= F.col("limit")).select("id", "lang", "total")
+        allowed = spark.sparkContext.broadcast(bitmap(ends.select("id")))
+        found = saved(count_phrases(texts, frequent, allowed, longest).where(F.col("n") >= least))
+        best.append(saved(strongest(found, often, ends, listed)))
+        # More common words than `enough` can't start or end a phrase as strong as the last one listed.
+        last = best[-1].groupBy("lang").agg(F.count(F.lit(1)).alias("phrases"), F.min("score").alias("score"))
+        sought = limits.join(last, "lang", "left").withColumn(
+            "enough", F.when(F.col("phrases") >= listed, F.expr("1000 * total div nullif(score, 0)"))).where(
+            (F.col("limit") < F.col("most")) & (F.col("enough").isNull() | (F.col("enough") > F.col("limit"))))
+        if sought.isEmpty():
+            break
+        best[-1] = best[-1].join(sought, "lang", "left_anti")
+        occurrences *= MORE_ENDS
 
     # Only phrases that can be listed are spelt out.
-    order = [F.desc("score"), F.desc("a")]
-    near = lowest.withColumn("rank", F.rank().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= listed)
-    spelt = near.select("*", F.posexplode("words").alias("place", "id")).join(often.select("id", "word"), "id").groupBy(
-        "lang", "words", "a", "l", "r", "n", "score").agg(F.array_join(F.transform(
+    spelt = reduce(DataFrame.union, best).select("*", F.posexplode("words").alias("place", "id")).join(
+        often.select("id", "word"), "id").groupBy("lang", "words", "a", "l", "r", "n", "score").agg(F.array_join(F.transform(
             F.array_sort(F.collect_list(F.struct("place", "word"))), lambda x: x["word"]), " ").alias("phrase"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order, "phrase"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
     return spelt.withColumn("rank", rank.cast("long")).where(F.col("rank") <= listed).select(
         "lang", "rank", "phrase", "a", "l", "r", "n", "score")

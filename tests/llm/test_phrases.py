@@ -75,5 +75,17 @@ def test_texts_are_cut_where_three_words_are_rare():
         assert [ids[x - 1] if x else 0 for x in text] == want
 
 
+@pytest.mark.parametrize("between, counted", [(" ", [20]), (" . ", [0, 100])])
+def test_phrases_of_common_words_are_counted_only_if_rarer_ones_are_too_few(spark, monkeypatch, between, counted):
+    draw = random.Random(5)
+    rows = [("en", " . ".join(f"left{i}{between}right{i} . " + " . ".join(
+        f"common{draw.randint(0, 9)} common{draw.randint(0, 9)}" for _ in range(100)) for i in range(20))) for _ in range(40)]
+    kept = []
+    monkeypatch.setattr(phrases, "saved", lambda df, save=phrases.saved: kept.append(save(df)) or kept[-1])
+    got = phrases.collocations(spark.createDataFrame(rows, "lang string, text string"), least=10, listed=5)
+    assert sorted(map(tuple, got.collect())) == strongest(rows, 5, 10, 5)
+    assert [df.count() for df in kept if "inside" in df.columns] == counted
+
+
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
