@@ -1,9 +1,11 @@
 """Byte-level BPE over Arrow batches: encoding with offsets, exact decoding.
 
 The vocabulary is a rank file: one token per line, base64 of its bytes and its
-rank, which is also its id and its merge priority.  The ``tokenizers`` library
-works on characters, so every byte has a printable stand-in character
-(:func:`byte_characters`); a token is the string of its bytes' stand-ins.
+rank, which is also its id and its merge priority.  Ids come from ``tiktoken``,
+which merges the bytes of every word by these ranks.  Offsets need the
+``tokenizers`` library.  It works on characters, so every byte has a printable
+stand-in character (:func:`byte_characters`); a token is the string of its bytes'
+stand-ins.
 
 Decoding maps each id back to its bytes and joins them.  A character of
 several bytes may be split over tokens, so only the joined bytes are valid
@@ -18,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,11 +29,10 @@ from fundcheck.llm.batches import text_slices
 #: The split pattern that rank files of this family are made for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Words whose ids each worker remembers; beyond them it starts anew.
-REMEMBERED_WORDS = 100_000
-
-#: New words that are encoded in one call.
-WORDS_A_CALL = 512
+#: Characters of white space in a row from which on they are encoded apart from
+#: their text: ``tiktoken`` fails where the split pattern has to go back in a
+#: million of them.
+LONG_BLANK = 100_000
 
 #: Bytes of text, or of ids, in one slice: as single words they take ten times
 #: the memory.
@@ -84,37 +86,26 @@ def _tokenizer(description: str):
     return Tokenizer.from_str(description)
 
 
-class WordIds(dict):
-    """Ids (as bytes) by word, a word being one match of the split pattern.
-    Texts repeat their words, so each is encoded once and then looked up."""
+def rank_encoding(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    """The ``tiktoken`` encoding of a rank vocabulary."""
+    from tiktoken import Encoding
 
-    def __init__(self, description: str):
-        import regex
-        from tokenizers import Tokenizer, pre_tokenizers
+    return Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
-        self.words = regex.compile(SPLIT_PATTERN).findall
-        self.tokenizer = Tokenizer.from_str(description)
-        self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [self.words(t) for t in texts]
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        new = list(set().union(*split).difference(self))
-        for at in range(0, len(new), WORDS_A_CALL):
-            words = new[at:at + WORDS_A_CALL]
-            e = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(e.ids, IDS_TYPE).tobytes()
-            ends = np.cumsum(np.bincount(e.word_ids, minlength=len(words))) * IDS_TYPE.itemsize
-            start = 0
-            for word, end in zip(words, ends.tolist()):
-                self[word], start = ids[start:end], end
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+@lru_cache(1)
+def _long_blanks():
+    import regex
 
+    return regex.compile(rf"((?<!\s)\s{{{LONG_BLANK},}}(?!\S))")
 
-@lru_cache(1)
-def _word_ids(description: str) -> WordIds:
-    return WordIds(description)
+
+def text_ids(text: str, encoding: Broadcast, blanks: Broadcast) -> bytes:
+    """The ids of a whole text.  Long runs of white space, each a single match of
+    the split pattern, are encoded with ``blanks``."""
+    parts = _long_blanks().split(text) if len(text) >= LONG_BLANK else [text]
+    return b"".join(np.array((blanks if i % 2 else encoding).value.encode_ordinary(part), IDS_TYPE).tobytes()
+                    for i, part in enumerate(parts))
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text",
@@ -127,8 +118,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     With ``decoded``, the ids are decoded again as in :func:`decode`, by the same
     workers.
     """
-    spark = docs.sparkSession
-    description = spark.sparkContext.broadcast(build_tokenizer(ranks))
+    share = docs.sparkSession.sparkContext.broadcast
+    if offsets:
+        description = share(build_tokenizer(ranks))
+    else:
+        encoding, blanks = share(rank_encoding(ranks)), share(rank_encoding(ranks, r"\s+"))
     id_type = docs.schema[id_col].dataType.simpleString()
     schema = f"`{id_col}` {id_type}, n_tokens long, token_ids binary"
     names = [id_col, "n_tokens", "token_ids"]
@@ -142,7 +136,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
                 encodings = _tokenizer(description.value).encode_batch(texts, add_special_tokens=False)
                 ids = [np.array(e.ids, IDS_TYPE).tobytes() for e in encodings]
             else:
-                ids = _word_ids(description.value).encode(texts)
+                ids = [text_ids(t, encoding, blanks) for t in texts]
             out = [part.column(0), pa.array([len(x) // IDS_TYPE.itemsize for x in ids], pa.int64()),
                    pa.array(ids, pa.binary())]
             if offsets:
