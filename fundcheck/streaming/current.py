@@ -2,7 +2,8 @@
 
 Every batch of the stream touches some payment keys.  Only their stored rows are
 read, merged with the load and validated against their source rows; the result is
-written as one more batch of the state.  What is current for a key is what the last
+written as one more batch of the state.  Only the rows that fail are paired with
+their source rows once more, for the table of violations.  What is current for a key is what the last
 batch that touched it wrote.  Every so often a batch also carries over all other
 keys, so a reader never needs more than the batches since then.
 
@@ -62,7 +63,7 @@ def _since_full(spark: SparkSession, root: str, before: int | None = None) -> li
 def _stored(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
     """Rows of the batches since the last full copy, replaced ones included."""
     folders = _since_full(spark, root, before)
-    none = spark.createDataFrame([], schema)
+    none = spark.createDataFrame([], schema).where("false")  # known to be empty when a query is planned
     rows = spark.read.schema(schema).option("basePath", root).parquet(*folders) if folders else none
     return rows.select(*none.columns)
 
@@ -100,15 +101,18 @@ def current_target_stream(target_stream: DataFrame, source: DataFrame, rules: Ru
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         load = batch.where(key_present(keys)).select(*PAYMENT_COLUMNS)
-        buckets = [r.bucket for r in load.select(_bucket(keys)).distinct().collect()]  # BUCKETS numbers at most
+        buckets = list(range(BUCKETS))  # the first load is all that has arrived until then
+        if batch_id:
+            buckets = [r.bucket for r in load.select(_bucket(keys)).distinct().collect()]  # BUCKETS numbers at most
         own = lambda df, touched: df.where(F.col("bucket").isin(buckets)).join(touched.select(*keys), list(keys), "left_semi")
         stored = _stored(spark, f"{root}/state", STATE, batch_id)
         merged = own(stored, load).select(*PAYMENT_COLUMNS).union(load)
-        state = latest_rows(merged, keys).persist()  # holds every touched key, and no other
-        sources = own(static, state)
         marks = [F.lit(batch_id).cast("long").alias("touched"), _bucket(keys)]
-        found = violations(sources, state, rules, keys).select(*VIOLATION_COLUMNS, *marks)
-        flagged = with_flags(state, sources, rules, keys).select(*PAYMENT_COLUMNS, "flagged", "rules", *marks)
+        state = with_flags(latest_rows(merged, keys), own(static, load), rules, keys).select(
+            *PAYMENT_COLUMNS, "flagged", "rules", *marks).persist()  # holds every touched key, and no other
+        failing = state.where("flagged > 0")
+        found = violations(own(static, failing), failing, rules, keys).select(*VIOLATION_COLUMNS, *marks)
+        flagged = state
         if batch_id and batch_id % FULL_EVERY == 0:
             last = _last_touch(stored, keys).join(state.select(*keys), list(keys), "left_anti")
             flagged = flagged.unionByName(stored.join(last, [*keys, "touched"], "left_semi"))

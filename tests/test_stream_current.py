@@ -50,3 +50,32 @@ def test_any_split_gives_the_batch_result(spark, tmp_path, monkeypatch):
         assert normalise(map(tuple, current.current_violations(spark, root).collect())) == normalise(map(tuple, want))
         assert len(want) == sum(r.flagged for r in found) > 0
         assert all((r.flagged > 0) == bool(r.rules) for r in found)
+
+
+def test_violations_are_looked_up_for_failing_rows_only(spark, tmp_path, monkeypatch):
+    judged = []
+
+    def recorded(sources, state, *more):
+        judged.append((sources.count(), sorted(r.PaymentID for r in state.collect())))
+        return violations(sources, state, *more)
+
+    monkeypatch.setattr(current, "violations", recorded)
+    key = dict(code="TXN001ZPYN000001A", ttype="D")  # expects R04
+    source = frame(spark, [payment(pid=p, **key) for p in ("1", "2", "2", "3", "4")])
+    load = [payment(pid="1", funding="F.D.R04.01", **key), payment(pid="3", funding=None, **key),
+            payment(pid="5", funding="F.D.X99.01", **key), payment(payee=None, funding="F.D.X99.01", **key)]
+    load += [payment(pid="2", funding="F.D.X99.01", **key)] * 2  # a repeated row
+    arrived, root = f"{tmp_path}/in", f"{tmp_path}/out"
+    frame(spark, load).coalesce(1).write.parquet(arrived)
+    stream = spark.readStream.schema(SCHEMA).parquet(stream_path(spark, arrived))
+    current.current_target_stream(stream, source, DECLARED, root, f"{tmp_path}/checkpoint")
+    assert judged == [(2, ["2"])]
+    assert {(r.PaymentID, r.flagged, *r.rules) for r in current.current_target(spark, root).collect()} == {
+        ("1", 0), ("2", 2, 3), ("3", 0), ("5", 0)}
+    assert current.current_violations(spark, root).count() == 2
+
+
+def test_an_empty_state_is_not_joined(spark, tmp_path):
+    load = frame(spark, [payment()])
+    joined = current._stored(spark, f"{tmp_path}/none", current.STATE).join(load.select("PayeeID"), "PayeeID", "left_semi")
+    assert "Join" not in joined._jdf.queryExecution().optimizedPlan().toString()
