violation_hotspots: count only sets of attributes that can reach the report

Symptom: The search for what failing payments have in common shuffled several times more than it read, and its largest task used the most memory there.
Evidence: Over 1.04 million target rows it shuffled 284 MB. 105 MB were counts for all 31 sets of attributes, though sets of four or five have almost one combination for each row and too few failures to be reported. 52 MB were target rows grouped before the join and then shuffled again for it.
Fix: Groups with failures show which sets of attributes have a combination with enough of them, and only those sets are counted over all groups. Target rows go to the join as they are, since source rows are counted for each key and rule before.
Effect: at 1 GB of input CPU 645 -> 500 s, shuffle 2.94 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 621 -> 336 MB; at 6 GB of input CPU 3660 -> 1736 s, shuffle 15.05 -> 8.38 GB, spill 3.05 -> 0.00 GB, read 2.39 -> 2.39 GB, longest task 140 -> 14 s, peak JVM execution memory of a task 2013 -> 541 MB; with hot keys, at 1 GB of input CPU 545 -> 445 s, shuffle 2.55 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 520 -> 327 MB.

@@ -4,7 +4,8 @@ Judged pairs are counted for each combination of a few attributes.  A
 combination's *excess* is how many more of its pairs fail than would at the
 overall rate.  Every subset of the attributes is a candidate, which multiplies
 the groups; but a combination cannot have more failures than each of its single
-values, so values with too few to reach the report drop out before that.
+values, so values with too few to reach the report drop out before that.  So do the
+sets of attributes under which no combination has enough.
 """
 
 from __future__ import annotations
@@ -29,17 +30,18 @@ def judged_groups(source: DataFrame, target: DataFrame, rules: RuleSet, keys: Se
     """``judged`` and ``flagged`` pairs for each combination of all
     :data:`ATTRIBUTES`, repeats counted.
 
-    Judged are pairs in a rule's scope with a target funding.  Both sides are
-    counted for each key before they meet, so repeated rows form no pairs."""
+    Judged are pairs in a rule's scope with a target funding.  Source rows are
+    counted for each key and rule first, so a target row meets one row for each rule
+    however often its key repeats, and needs no count of its own before the join."""
     scoped = (with_scope(source.where(key_present(keys)), rules).select(*keys, F.explode(scope_rules(rules)).alias("rule_no"))
               .groupBy(*keys, "rule_no").agg(F.count(F.lit(1)).alias("_s")))
     coded = target.where(key_present(keys) & F.col(FUNDING_COLUMN).isNotNull()).select(
-        *keys, "source_file", segment(FUNDING_COLUMN, 1).alias("fund"), segment(FUNDING_COLUMN, 2).alias("department"),
-        failing_rules(rules, keys).alias("_failing"))
-    coded = coded.groupBy(*coded.columns).agg(F.count(F.lit(1)).alias("_t"))
-    pairs = F.col("_s") * F.col("_t")
-    return scoped.join(coded, list(keys)).groupBy(*ATTRIBUTES).agg(
-        F.sum(pairs).alias("judged"), F.sum(F.when(F.array_contains("_failing", F.col("rule_no")), pairs).otherwise(0)).alias("flagged"))
+        *dict.fromkeys([*keys, "source_file", *[r.field for r in rules], FUNDING_COLUMN]))
+    fails = F.array_contains(failing_rules(rules, keys), F.col("rule_no"))
+    pairs = coded.join(scoped, list(keys)).select(
+        "rule_no", "PayeeID", "source_file", segment(FUNDING_COLUMN, 1).alias("fund"), segment(FUNDING_COLUMN, 2).alias("department"),
+        "_s", F.when(fails, F.col("_s")).otherwise(0).alias("_f"))
+    return pairs.groupBy(*ATTRIBUTES).agg(F.sum("_s").alias("judged"), F.sum("_f").alias("flagged"))
 
 
 def hotspots(groups: DataFrame, attributes: Sequence[str] = ATTRIBUTES, top: int = 100) -> DataFrame:
@@ -72,16 +74,27 @@ def hotspots(groups: DataFrame, attributes: Sequence[str] = ATTRIBUTES, top: int
         values = able.where(F.col(a).isNotNull()).select(a, F.lit(True).alias("_able"))
         groups = groups.join(F.broadcast(values) if small else values, a, "left").withColumn(
             a, F.when(F.col("_able"), F.col(a))).drop("_able")
-    open_or_given = [F.grouping(a).alias(f"_open_{a}") for a in attributes]
-    found = groups.groupBy(*attributes).agg(*sums).cube(*attributes).agg(*sums, *open_or_given)
-    for a in attributes:
-        found = found.where((F.col(f"_open_{a}") == 1) | F.col(a).isNotNull())
-    found = found.select(F.struct(*attributes).alias("_values"), "judged", "flagged", excess).where(
-        F.col("_excess") >= least).checkpoint()
+    subsets = [kept for size in range(1, len(attributes) + 1) for kept in combinations(attributes, size)]
+    is_open = [F.grouping(a).alias(f"_open_{a}") for a in attributes]
+
+    def counted(rows: DataFrame, subsets: Sequence[Sequence[str]]) -> DataFrame:
+        each = rows.groupBy(*attributes).agg(*sums).groupingSets(subsets, *attributes).agg(*sums, *is_open)
+        for a in attributes:
+            each = each.where((F.col(f"_open_{a}") == 1) | F.col(a).isNotNull())
+        return each
+
+    # The groups with failures hold all failures of a combination, so they tell which
+    # sets of attributes have one that can reach the report.  Only these are counted
+    # over all groups: sets of many attributes have the most combinations, each with few failures.
+    reaching = counted(groups.where("flagged > 0"), subsets).where(most >= least)
+    given = [tuple(a for a in attributes if not r[f"_open_{a}"])
+             for r in reaching.select(*[f"_open_{a}" for a in attributes]).distinct().collect()]
+    found = counted(groups, given or subsets[:1]).select(
+        F.struct(*attributes).alias("_values"), "judged", "flagged", excess).where(F.col("_excess") >= least).checkpoint()
 
     types = dict(groups.dtypes)
     wider = F.array(*[F.struct(*[(F.col(f"_values.{a}") if a in kept else F.lit(None).cast(types[a])).alias(a) for a in attributes])
-                      for size in range(1, len(attributes)) for kept in combinations(attributes, size)])
+                      for kept in subsets if len(kept) < len(attributes)])
     narrowed = found.select("_values", "_excess", F.explode(F.array_distinct(wider)).alias("_wider")).where("_wider <> _values")
     others = found.select(F.col("_values").alias("_wider"), F.col("_excess").alias("_other"))
     explained = narrowed.join(others, "_wider").where("_other >= _excess").select("_values").distinct()

@@ -72,6 +72,18 @@ def test_repeated_pairs_count_and_null_funding_does_not(spark):
         assert hotspots(judged_groups(frame(spark, source), frame(spark, rows), DECLARED)).isEmpty()
 
 
+def test_sets_of_attributes_without_a_common_failure_are_not_counted(spark, monkeypatch):
+    groups = [(rule, f"P{i}", file, "F", f"D{i % 7}", 4, 4 if file == "bad" and i % 2 else 0)
+              for i, (rule, file) in enumerate([(1, "bad"), (2, "bad"), (1, "good"), (2, "good"), (3, "good")] * 12)]
+    table = spark.createDataFrame(groups, "rule_no int, PayeeID string, source_file string, fund string, department string, "
+                                  "judged long, flagged long")
+    counted, grouping_sets = [], type(table).groupingSets
+    monkeypatch.setattr(type(table), "groupingSets", lambda df, sets, *columns: counted.append(
+        {tuple(x) for x in sets}) or grouping_sets(df, sets, *columns))
+    assert [tuple(r) for r in hotspots(table, top=3).collect()] == plain_hotspots(groups, 3)
+    assert len(counted) == 3 and ("source_file", "fund") in counted[-1] and ATTRIBUTES not in counted[-1]
+
+
 def test_unusual_loads(spark):
     day = lambda n: dt.datetime(2026, 3, n, 23, 59)
     source = [payment(pid=str(i), loaded_at=day(28), **KEY3) for i in range(4)]

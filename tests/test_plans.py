@@ -3,6 +3,7 @@
 import re
 from dataclasses import replace
 
+from fundcheck.operators.hotspots import judged_groups
 from fundcheck.operators.rules import RuleSet, declared_rules
 from fundcheck.operators.validate import violations
 from fundcheck.plans import files, profiling, validation
@@ -68,6 +69,18 @@ def test_single_checks_test_the_target_before_the_shuffle(spark, sf0001):
     assert "split_part" in below or "element_at" in below or "StringSplitSQL" in below, plan
 
 
+def test_hotspots_shuffle_target_rows_once_before_the_join(spark, sf0001):
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        groups = judged_groups(*payment_extracts(spark, sf0001), declared_rules())
+        plan = groups._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    target = min(plan.split("SortMergeJoin")[1].split("FileScan")[:2], key=lambda side: side.count("Exchange"))
+    assert target.count("Exchange hashpartitioning(PayeeID") == 1, plan
+
+
 def test_target_filter_has_one_test_for_each_rule(spark, sf0001):
     """The filter before the shuffle must not grow with the square of the catalog."""
     for copies in (1, 6):
