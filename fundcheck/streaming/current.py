@@ -110,6 +110,7 @@ def current_target_stream(target_stream: DataFrame, source: DataFrame, rules: Ru
         marks = [F.lit(batch_id).cast("long").alias("touched"), _bucket(keys)]
         state = with_flags(latest_rows(merged, keys), own(static, load), rules, keys).select(
             *PAYMENT_COLUMNS, "flagged", "rules", *marks).persist()  # holds every touched key, and no other
+        state.count()  # the join below reads the state on both sides, and each would compute it at the same time
         failing = state.where("flagged > 0")
         found = violations(own(static, failing), failing, rules, keys).select(*VIOLATION_COLUMNS, *marks)
         flagged = state

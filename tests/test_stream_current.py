@@ -75,6 +75,22 @@ def test_violations_are_looked_up_for_failing_rows_only(spark, tmp_path, monkeyp
     assert current.current_violations(spark, root).count() == 2
 
 
+def test_the_merged_rows_are_kept_before_they_are_joined_with_themselves(spark, tmp_path, monkeypatch):
+    kept = []
+
+    def recorded(sources, state, *more):
+        kept.extend(x.numCachedPartitions() for x in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+        return violations(sources, state, *more)
+
+    monkeypatch.setattr(current, "violations", recorded)
+    spark.catalog.clearCache()
+    rows, arrived = frame(spark, [payment(), payment(pid="2")]), f"{tmp_path}/in"
+    rows.coalesce(1).write.parquet(arrived)
+    stream = spark.readStream.schema(SCHEMA).parquet(stream_path(spark, arrived))
+    current.current_target_stream(stream, rows, DECLARED, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert sum(kept) > 0
+
+
 def test_an_empty_state_is_not_joined(spark, tmp_path):
     load = frame(spark, [payment()])
     joined = current._stored(spark, f"{tmp_path}/none", current.STATE).join(load.select("PayeeID"), "PayeeID", "left_semi")
